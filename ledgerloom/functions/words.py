@@ -34,7 +34,7 @@ def is_complete(word: Column) -> Column:
 
 def is_number(word: Column) -> Column:
     """Whether the word is complete and hexadecimal. The conversions below expect such words."""
-    return word.rlike(rf"\A[0-9a-f]{{{WORD_LENGTH}}}\z")
+    return (F.octet_length(word) == WORD_LENGTH) & F.isnotnull(F.unhex(word))
 
 
 def to_address(word: Column) -> Column:

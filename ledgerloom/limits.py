@@ -13,4 +13,4 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task joins or sorts before the key is split up."""
-    return int(spark.conf.get(TASK_ROWS, str(500_000)))
+    return int(spark.conf.get(TASK_ROWS, str(250_000)))

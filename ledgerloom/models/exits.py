@@ -70,7 +70,7 @@ def predict_exits(
     else:
         model = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, seed=seed).fit(training)
         scored = model.transform(current).withColumn("exit_score", vector_to_array("probability")[1])
-    return scored.select(*WALLET, "cutoff_balance", "exited", "exit_score")
+    return scored.select("token", "address", "cutoff_balance", "exited", "exit_score")
 
 
 def backtest_cutoff(last_day: date | None, horizon_days: int = HORIZON_DAYS) -> date:

@@ -18,12 +18,13 @@ FEATURES = ("in_tx_count", "out_tx_count", "active_days", "span_days")
 def wallet_rhythm(transfers: DataFrame) -> DataFrame:
     """For each token and non-null address: transfers in and out, active days, and days from the first to the last."""
     entries = ledger_entries(transfers).where("address IS NOT NULL")
-    return entries.groupBy(*WALLET).agg(
+    rhythm = entries.groupBy(*WALLET).agg(
         F.expr("count_if(side = 'credit') AS in_tx_count"),
         F.expr("count_if(side = 'debit') AS out_tx_count"),
         F.expr("count(DISTINCT date_utc) AS active_days"),
         F.expr("datediff(max(date_utc), min(date_utc)) AS span_days"),
     )
+    return rhythm.select("token", "address", *FEATURES)
 
 
 def segment_wallets(transfers: DataFrame, segments: int = SEGMENTS, seeds: tuple[int, ...] = (0, 1, 2)) -> DataFrame:
@@ -33,12 +34,11 @@ def segment_wallets(transfers: DataFrame, segments: int = SEGMENTS, seeds: tuple
     their frequency as weight. That gives the same optimum for far less work. The best of the seeds' fits is kept.
     """
     wallets = materialize(wallet_rhythm(transfers))
-    if wallets.isEmpty():
-        return wallets.withColumn("segment", F.lit(0))
-
     moments = wallets.selectExpr(
         *(f"struct(avg(log1p({name})), stddev_pop(log1p({name}))) AS {name}" for name in FEATURES)
     ).first()
+    if not any(spread for _, spread in moments):
+        return wallets.withColumn("segment", F.lit(0))
     scaled = {f"{name}_z": (F.log1p(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments)}
 
     def as_points(rows: DataFrame) -> DataFrame:

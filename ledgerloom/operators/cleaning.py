@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -10,7 +10,8 @@ from ledgerloom.functions import validity
 from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators.registry import listed
 
-TRANSACTION = ("token", "tx_hash")
+# The hash leads because Spark sorts by a short prefix of the first key, and only compares whole rows where that ties.
+TRANSACTION = ("tx_hash", "token")
 
 # What decides which copy of a transaction came first. Rows from before loads were stamped sort ahead of all others.
 ARRIVAL_ORDER = ("loaded_at", "ingest_seq", "page_id", "pos")
@@ -74,19 +75,15 @@ def normalize(bronze: DataFrame) -> DataFrame:
     )
 
 
-def earliest(columns: Sequence[str]) -> Column:
-    """An aggregate: these columns of the copy that arrived first, as a struct."""
-    return F.min_by(F.struct(*columns), "arrival")
-
-
 def dedup_transactions(calls: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The first copy of each normalized transaction, with all or some columns and the number of ``copies``.
 
     Each task reduces its own copies before the shuffle, so a transaction may be repeated any number of times.
     """
     columns = columns or [name for name in calls.columns if name not in TRANSACTION]
-    firsts = calls.groupBy(*TRANSACTION).agg(earliest(columns).alias("first"), F.count("*").alias("copies"))
-    return firsts.select(*TRANSACTION, "first.*", "copies")
+    first = F.expr(f"min_by(struct({', '.join(columns)}), arrival) AS first")
+    firsts = calls.groupBy(*TRANSACTION).agg(first, F.expr("count(*) AS copies"))
+    return firsts.select("token", "tx_hash", "first.*", "copies")
 
 
 def unique_calls(bronze: DataFrame, tokens: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

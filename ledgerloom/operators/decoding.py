@@ -4,7 +4,9 @@ Every operator expects ``function_name`` and ``input`` in lower case. Each takes
 ``common_signatures``. It changes no result: it lets the usual signatures be parsed once instead of once for each call.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,20 +94,7 @@ def decode_arguments(args: DataFrame) -> DataFrame:
 
 def with_decoded_params(calls: DataFrame, common: DataFrame | None = None) -> DataFrame:
     """Add all arguments as the JSON object ``decoded_params``. A repeated name keeps its first place and last value."""
-
-    def members(params: Column) -> Column:
-        def member(name: Column) -> Column:
-            return signatures.last_named(params, name).withField("key", json_string(name))
-
-        return F.transform(F.array_distinct(params["param_name"]), member)
-
-    def pair(member: Column) -> Column:
-        value = bind(words.word_at("input", member["pos"]), lambda word: arguments.argument_json(word, member["kind"]))
-        return F.concat(member["key"], F.lit(": "), value)
-
-    pairs = F.when(arguments.has_arguments(), F.array_join(F.transform("layout", pair), ", ")).otherwise("")
-    described = _per_signature(calls, common, bind(signatures.parameters(), members))
-    return described.withColumn("decoded_params", F.concat(F.lit("{"), pairs, F.lit("}"))).drop("layout")
+    return _per_signature(calls, common, _json_members()).withColumn("decoded_params", _json_object()).drop("layout")
 
 
 def extract_fields(calls: DataFrame, names: FieldNames = STANDARD_NAMES, common: DataFrame | None = None) -> DataFrame:
@@ -113,30 +102,7 @@ def extract_fields(calls: DataFrame, names: FieldNames = STANDARD_NAMES, common:
 
     Only the few wanted words are read. One that is cut or unreadable counts as missing, and the next name is tried.
     """
-
-    def slots(params: Column) -> Column:
-        return F.struct(
-            signatures.slots_named(params, names.sender, "address").alias("sender"),
-            signatures.slots_named(params, names.receiver, "address").alias("receiver"),
-            signatures.slots_named(params, names.amount, "integer").alias("amount"),
-            F.filter(params, lambda param: param["kind"].isin(*arguments.NUMERIC_KINDS))["pos"].alias("numeric"),
-            F.size(params).alias("size"),
-        )
-
-    def first_word(field: str, usable) -> Column:
-        tries = range(len(getattr(names, field)))
-        candidates = (words.word_at("input", F.expr(f"get(layout.{field}, {index})")) for index in tries)
-        return F.coalesce(*(F.when(usable(word), word) for word in candidates))
-
-    is_cut = F.length("input") < F.col("layout.size") * words.WORD_LENGTH + words.SELECTOR_LENGTH
-    is_garbled = F.exists("layout.numeric", lambda slot: ~words.is_number(words.word_at("input", slot)))
-    fields = {
-        "decoded_from": words.to_address(first_word("sender", words.is_complete)),
-        "decoded_to": words.to_address(first_word("receiver", words.is_complete)),
-        "amount_word": first_word("amount", words.is_number),
-        "flaw": F.when(arguments.has_arguments(), F.when(is_cut, "short").when(is_garbled, "invalid")),
-    }
-    return _per_signature(calls, common, bind(signatures.parameters(), slots)).withColumns(fields).drop("layout")
+    return _per_signature(calls, common, _field_slots(names)).withColumns(_field_values(names)).drop("layout")
 
 
 def resolve_parties(transfers: DataFrame) -> DataFrame:
@@ -204,3 +170,66 @@ def _per_signature(calls: DataFrame, common: DataFrame | None, layout: Column) -
         return calls.withColumn("layout", layout)
     known = F.broadcast(common.withColumn("layout", layout))
     return calls.join(known, "function_name", "left").withColumn("layout", F.coalesce("layout", layout))
+
+
+# The expressions below take hundreds of calls to the JVM to build, and are immutable, so each is built only once.
+
+
+@cache
+def _field_slots(names: FieldNames) -> Column:
+    """A layout: where a signature keeps each field, which of its words must be numbers, and how many it has."""
+
+    def slots(params: Column) -> Column:
+        return F.struct(
+            signatures.slots_named(params, names.sender, "address").alias("sender"),
+            signatures.slots_named(params, names.receiver, "address").alias("receiver"),
+            signatures.slots_named(params, names.amount, "integer").alias("amount"),
+            F.filter(params, lambda param: param["kind"].isin(*arguments.NUMERIC_KINDS))["pos"].alias("numeric"),
+            F.size(params).alias("size"),
+        )
+
+    return bind(signatures.parameters(), slots)
+
+
+@cache
+def _field_values(names: FieldNames) -> dict[str, Column]:
+    """What a call's input holds in the slots of ``_field_slots``."""
+
+    def first_word(field: str, usable: Callable[[Column], Column]) -> Column:
+        tries = range(len(getattr(names, field)))
+        candidates = (words.word_at("input", F.expr(f"get(layout.{field}, {index})")) for index in tries)
+        return F.coalesce(*(F.when(usable(word), word) for word in candidates))
+
+    is_cut = F.length("input") < F.col("layout.size") * words.WORD_LENGTH + words.SELECTOR_LENGTH
+    is_garbled = F.exists("layout.numeric", lambda slot: ~words.is_number(words.word_at("input", slot)))
+    return {
+        "decoded_from": words.to_address(first_word("sender", words.is_complete)),
+        "decoded_to": words.to_address(first_word("receiver", words.is_complete)),
+        "amount_word": first_word("amount", words.is_number),
+        "flaw": F.when(arguments.has_arguments(), F.when(is_cut, "short").when(is_garbled, "invalid")),
+    }
+
+
+@cache
+def _json_members() -> Column:
+    """A layout: the parameters that count, each with its name as a JSON ``key``."""
+
+    def members(params: Column) -> Column:
+        def member(name: Column) -> Column:
+            return signatures.last_named(params, name).withField("key", json_string(name))
+
+        return F.transform(F.array_distinct(params["param_name"]), member)
+
+    return bind(signatures.parameters(), members)
+
+
+@cache
+def _json_object() -> Column:
+    """A call's arguments for the members of ``_json_members``, as JSON text."""
+
+    def pair(member: Column) -> Column:
+        value = bind(words.word_at("input", member["pos"]), lambda word: arguments.argument_json(word, member["kind"]))
+        return F.concat(member["key"], F.lit(": "), value)
+
+    pairs = F.when(arguments.has_arguments(), F.array_join(F.transform("layout", pair), ", ")).otherwise("")
+    return F.concat(F.lit("{"), pairs, F.lit("}"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import exact_sum, whole_tokens
 from ledgerloom.operators.flows import real_moves
-from ledgerloom.operators.network import named_components
+from ledgerloom.operators.network import linked_groups
 from ledgerloom.operators.registry import with_units
 from ledgerloom.operators.wallets import wallet_totals
-from ledgerloom.scaling.graphs import Graph, union_all
+from ledgerloom.scaling.graphs import union_all
 from ledgerloom.scaling.joins import lookup
 from ledgerloom.sources.scratch import materialize
 
@@ -99,7 +99,7 @@ def resolve_owners(transfers: DataFrame, tokens: DataFrame, rules: OwnershipRule
         .groupBy("address")
         .agg(F.expr("array_join(sort_array(collect_set(evidence)), ',') AS evidence"))
     )
-    linked = named_components(Graph.of(links.drop("evidence").distinct())).join(evidence, "address")
+    linked = linked_groups(links).join(evidence, "address")
     wallets = materialize(
         totals.join(linked, "address", "left").selectExpr(
             "token",

@@ -7,7 +7,7 @@ from ledgerloom.functions.amounts import exact_sum, whole_tokens
 from ledgerloom.functions.calendar import SECONDS_PER_DAY, month_label, utc_date
 from ledgerloom.operators.ledger import WALLET_DAY, with_opening_class
 from ledgerloom.operators.registry import with_units
-from ledgerloom.scaling.joins import lookup
+from ledgerloom.scaling.joins import equi_join, lookup
 from ledgerloom.sources.scratch import materialize
 
 # The search for returns works in stretches of time this many times as long as the longest wait.
@@ -59,19 +59,24 @@ def delegated_callers(transfers: DataFrame) -> DataFrame:
 
 def class_flows(transfers: DataFrame, ledger: DataFrame, tokens: DataFrame) -> DataFrame:
     """Monthly transfers and volume between wealth classes, by the class in which each party began the day."""
-    openings = materialize(with_opening_class(ledger).select(*WALLET_DAY, "opening_class"))
+    # Wallets' first days are a large part of any ledger. They are left out, and recognised by finding no match.
+    openings = with_opening_class(ledger).where("opening_class != 'New'")
+    openings = materialize(openings.select(*WALLET_DAY, "opening_class"))
 
-    def with_class(rows: DataFrame, party: str) -> DataFrame:
-        classes = openings.withColumnsRenamed({"address": f"{party}_addr", "opening_class": f"{party}_class"})
-        return lookup(rows, classes, ["token", f"{party}_addr", "date_utc"], null_safe=True)
+    def party_day(party: str) -> list[str]:
+        return [f"{party}_addr", "token", "date_utc"]
 
-    totals = F.sum("tx_count").alias("tx_count"), exact_sum("amount_raw").alias("amount_raw")
     moves = transfers.withColumn("date_utc", utc_date()).selectExpr(
         "token", "date_utc", "from_addr", "to_addr", "1L AS tx_count", "coalesce(amount_raw, 0) AS amount_raw"
     )
+    totals = F.sum("tx_count").alias("tx_count"), exact_sum("amount_raw").alias("amount_raw")
+    sent = lookup(moves, openings.toDF(*party_day("from"), "from_class"), party_day("from"), "left", null_safe=True)
     # Once senders are reduced to their class, a receiver has at most five rows a day and the second join has no skew.
-    received = with_class(moves, "from").groupBy("token", "date_utc", "to_addr", "from_class").agg(*totals)
-    flows = with_class(received, "to").groupBy("token", month_label().alias("month"), "from_class", "to_class")
+    received = sent.groupBy(*party_day("to"), "from_class").agg(*totals)
+    classed = equi_join(received, openings.toDF(*party_day("to"), "to_class"), party_day("to"), "left", null_safe=True)
+    flows = classed.fillna("New", ["from_class", "to_class"]).groupBy(
+        "token", month_label().alias("month"), "from_class", "to_class"
+    )
     return with_units(flows.agg(*totals), tokens).select(
         "token", "month", "from_class", "to_class", "tx_count", whole_tokens("amount_raw").alias("volume")
     )
@@ -84,8 +89,9 @@ def round_trips(transfers: DataFrame, max_wait_s: int = SECONDS_PER_DAY) -> Data
     read backwards in time, remembering the last seen in each direction. Time is cut into stretches that each also
     see the start of the next, so two bots that trade one amount for years still spread over many tasks.
     """
-    route = ["token", "low", "high", "amount_raw"]
+    route = ["low", "high", "token", "amount_raw"]
     moves = real_moves(transfers).select("token", "tx_hash", "epoch_s", "from_addr", "to_addr", "amount_raw")
+    moves = materialize(_sent_both_ways(moves).distinct())
     seconds = (
         moves.selectExpr("*", "least(from_addr, to_addr) AS low", "greatest(from_addr, to_addr) AS high")
         .groupBy(*route, "epoch_s")
@@ -115,5 +121,14 @@ def round_trips(transfers: DataFrame, max_wait_s: int = SECONDS_PER_DAY) -> Data
         .where(f"sent IS NOT NULL AND answer.time - epoch_s <= {max_wait_s}")
         .selectExpr("* EXCEPT (sent, answer)", "answer.hash AS return_hash", "answer.time - epoch_s AS seconds_later")
     )
-    returned = lookup(moves, materialize(answered), ["token", "epoch_s", "from_addr", "to_addr", "amount_raw"])
-    return returned.select(*moves.columns, "return_hash", "seconds_later").distinct()
+    returned = lookup(moves, answered, ["epoch_s", "token", "from_addr", "to_addr", "amount_raw"])
+    return returned.select(*moves.columns, "return_hash", "seconds_later")
+
+
+def _sent_both_ways(moves: DataFrame) -> DataFrame:
+    """The few moves whose amount ever travels the other way too. A hash collision can only let one too many pass."""
+    route = F.expr("xxhash64(token, least(from_addr, to_addr), greatest(from_addr, to_addr), amount_raw)")
+    routed = moves.withColumn("route", route)
+    both_ways = F.expr("bool_or(from_addr < to_addr) AND bool_or(from_addr > to_addr) AS both_ways")
+    routes = materialize(routed.groupBy("route").agg(both_ways).where("both_ways"))
+    return lookup(routed, routes, ["route"], "left_semi").drop("route")

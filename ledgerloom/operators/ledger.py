@@ -13,7 +13,8 @@ from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, with_class_bounds
 from ledgerloom.scaling.joins import broadcast_if_small, equi_join
 
-WALLET = ("token", "address")
+# The address leads because Spark sorts by a short prefix of the first key, and only compares whole rows where that ties.
+WALLET = ("address", "token")
 WALLET_DAY = (*WALLET, "date_utc")
 
 
@@ -36,9 +37,17 @@ def ledger_entries(transfers: DataFrame) -> DataFrame:
     return sides.select("token", "tx_hash", "side", "address", "date_utc", delta.alias("delta_raw"))
 
 
-def daily_changes(transfers: DataFrame) -> DataFrame:
-    """Each wallet's net ``change_raw`` on every day with an entry, also where that is zero."""
-    return ledger_entries(transfers).groupBy(*WALLET_DAY).agg(exact_sum("delta_raw").alias("change_raw"))
+def of_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
+    """The rows that belong to some wallets."""
+    return equi_join(rows, wallets.select(*WALLET), WALLET, "left_semi", null_safe=True)
+
+
+def daily_changes(transfers: DataFrame, wallets: DataFrame | None = None) -> DataFrame:
+    """The net ``change_raw`` of all or some wallets on every day with an entry, also where that is zero."""
+    entries = ledger_entries(transfers)
+    if wallets is not None:
+        entries = of_wallets(entries, wallets)
+    return entries.groupBy(*WALLET_DAY).agg(exact_sum("delta_raw").alias("change_raw"))
 
 
 def running_balances(changes: DataFrame) -> DataFrame:
@@ -94,8 +103,7 @@ def restate(ledger: DataFrame, changes: DataFrame, tokens: DataFrame, bounds: We
 
     A revised change is the day's whole net, not an addition to it, so applying it a second time does no harm.
     """
-    wallets = broadcast_if_small(changes.select(*WALLET).distinct())
-    stored = equi_join(ledger, wallets, WALLET, "left_semi", null_safe=True)
+    stored = of_wallets(ledger, broadcast_if_small(changes.select(*WALLET).distinct()))
     merged = (
         stored.selectExpr(*WALLET_DAY, "change_raw", "false AS revised")
         .unionByName(changes.selectExpr(*WALLET_DAY, "change_raw", "true AS revised"))

@@ -1,43 +1,44 @@
 """The network of each token: addresses, linked by the transfers that move a positive amount between them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.flows import real_moves
 from ledgerloom.operators.ledger import WALLET
 from ledgerloom.scaling import graphs
 from ledgerloom.scaling.joins import lookup
+from ledgerloom.scaling.numbering import Numbering
 from ledgerloom.sources.scratch import materialize
 
 DAMPING = 0.85
 INFLUENCE_ITERATIONS = 20
 
 
-def transfer_graph(transfers: DataFrame, *measures: Column) -> graphs.Graph:
-    """One edge for each token, sender and receiver, with some aggregates of their transfers."""
-    link = ["token", "from_addr", "to_addr"]
-    moves = real_moves(transfers)
-    links = moves.groupBy(*link).agg(*measures) if measures else moves.select(*link).distinct()
-    return graphs.Graph.of(links, within=["token"])
+def linked_groups(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Group the addresses that any chain of links connects. A ``component`` is named by its first address."""
+    numbering = Numbering.of_links(links, within)
+    groups = graphs.connected_components(numbering.edges(links)).withColumnRenamed("component", "group")
+    members = materialize(numbering.nodes.join(groups, "node"))
+    names = members.groupBy("group").agg(F.min("address").alias("component"), F.count("*").alias("component_size"))
+    return lookup(members, materialize(names), ["group"]).select(*within, "address", "component", "component_size")
 
 
 def transfer_components(transfers: DataFrame) -> DataFrame:
-    """Group each token's addresses that any chain of transfers links. A group is named by its first address."""
-    return named_components(transfer_graph(transfers)).select(*WALLET, "component", "component_size")
-
-
-def named_components(graph: graphs.Graph) -> DataFrame:
-    """The graph's nodes with the first address of their ``component`` and the ``component_size``."""
-    groups = graphs.connected_components(graph.edges).withColumnRenamed("component", "group")
-    members = materialize(graph.nodes.join(groups, "node"))
-    names = members.groupBy("group").agg(F.min("address").alias("component"), F.count("*").alias("component_size"))
-    return lookup(members, materialize(names), ["group"]).drop("group", "node")
+    """Group each token's addresses that any chain of transfers links, in whatever direction."""
+    return linked_groups(real_moves(transfers), within=["token"])
 
 
-def wallet_influence(transfers: DataFrame, damping: float = DAMPING, iterations: int = INFLUENCE_ITERATIONS) -> DataFrame:
+def wallet_influence(
+    transfers: DataFrame, damping: float = DAMPING, iterations: int = INFLUENCE_ITERATIONS
+) -> DataFrame:
     """Score each token's addresses by PageRank, with a sender's score following its volume. Scores add up to 1."""
-    graph = transfer_graph(transfers, F.expr("sum(double(amount_raw)) AS volume"))
-    return graphs.page_rank(graph, "token", "volume", damping, iterations).select(*WALLET, "score")
+    moves = real_moves(transfers)
+    numbering = Numbering.of_links(moves, within=["token"])
+    edges = numbering.edges(moves).groupBy("src", "dst", "token").agg(F.expr("sum(double(amount_raw)) AS weight"))
+    ranked = graphs.page_rank(numbering.nodes, materialize(edges), "token", damping, iterations)
+    return ranked.select("token", "address", "score")
 
 
 def funding_roots(transfers: DataFrame) -> DataFrame:
@@ -46,18 +47,19 @@ def funding_roots(transfers: DataFrame) -> DataFrame:
     A wallet that sent no later than it first received must have had tokens from elsewhere, and is a root itself.
     Funders therefore always lead to earlier blocks and never in a circle.
     """
-    graph = transfer_graph(transfers, F.expr("min(struct(block_number, tx_hash)) AS first"))
-    received = graph.edges.groupBy(F.col("dst").alias("node")).agg(F.expr("min(struct(first, src)) AS funding"))
-    sent = graph.edges.groupBy(F.col("src").alias("node")).agg(F.expr("min(first.block_number) AS first_sent"))
-    funders = materialize(
-        received.join(sent, "node", "left")
-        .where("first_sent IS NULL OR first_sent > funding.first.block_number")
-        .selectExpr("node", "funding.src AS parent")
+    sides = real_moves(transfers).selectExpr(
+        "token",
+        """stack(2, from_addr, block_number, NULL, to_addr, NULL, struct(block_number, tx_hash, from_addr))
+           AS (address, sent_in, receipt)""",
     )
-    traced = graphs.follow_to_roots(funders).join(funders, "node")
-    named = graph.with_address(graph.with_address(traced, "parent"), "root")
-    return graph.nodes.join(named, "node", "left").selectExpr(
-        *WALLET, "parent AS funder", "coalesce(root, address) AS root", "int(coalesce(depth, 0)) AS depth"
+    funder = "if(min(sent_in) <= min(receipt).block_number, NULL, min(receipt).from_addr) AS funder"
+    numbering = Numbering(sides.groupBy(*WALLET).agg(F.expr(funder)), within=["token"])
+
+    parents = numbering.with_number(numbering.nodes.where("funder IS NOT NULL"), "funder", "parent")
+    origins = numbering.nodes.where("funder IS NULL").selectExpr("node AS root", "address AS origin")
+    traced = lookup(graphs.follow_to_roots(parents), origins, ["root"])
+    return numbering.nodes.join(traced, "node", "left").selectExpr(
+        "token", "address", "funder", "coalesce(origin, address) AS root", "int(coalesce(depth, 0)) AS depth"
     )
 
 
@@ -66,11 +68,8 @@ def whale_distance(transfers: DataFrame, wallets: DataFrame) -> DataFrame:
 
     ``wallets`` has one row for each wallet, with its current wealth class.
     """
-    graph = transfer_graph(transfers)
-    whales = wallets.where("wealth_class = 'Whale' AND address IS NOT NULL").select(*WALLET)
-    whales = materialize(whales.join(graph.nodes, list(WALLET), "left"))
-    reached = graphs.nearest_sources(graph.edges, whales.where("node IS NOT NULL")).where("hops > 0")
-    others = graph.with_address(reached, "source").join(graph.nodes, "node")
-    return whales.selectExpr(*WALLET, "0 AS hops", "address AS nearest_whale").unionByName(
-        others.selectExpr(*WALLET, "int(hops) AS hops", "source AS nearest_whale")
-    )
+    numbering = Numbering(wallets.where("address IS NOT NULL").select(*WALLET, "wealth_class"), within=["token"])
+    edges = materialize(numbering.edges(real_moves(transfers)).select("src", "dst").distinct())
+    whales = numbering.nodes.where("wealth_class = 'Whale'").selectExpr("node", "address AS source")
+    reached = numbering.nodes.join(graphs.nearest_sources(edges, whales), "node")
+    return reached.selectExpr("token", "address", "int(hops) AS hops", "source AS nearest_whale")

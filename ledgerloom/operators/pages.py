@@ -1,9 +1,12 @@
 """Explorer responses: JSON objects with a ``status``, a ``message`` and, on success, an array as ``result``."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import utc_date
+from ledgerloom.functions.columns import bind
 from ledgerloom.operators.slicing import span_of
 from ledgerloom.scaling.ordering import totals_before
 from ledgerloom.schemas import EXPLORER_FIELDS
@@ -25,8 +28,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     that has records loses its ``body``, which would only repeat them.
     """
     # The second reading only happens for the few pages whose result is not an array.
-    with_other_result = _response("string").withField("result", F.lit(None).cast("array<string>"))
-    parsed = _computed_once(pages, "response", F.coalesce(_response("array<string>"), with_other_result))
+    parsed = _computed_once(pages, "response", F.coalesce(_response(has_array=True), _response(has_array=False)))
     outcome = (
         F.when(F.isnull("response"), "unreadable")
         .when((F.col("response.status") == SUCCESS_STATUS) & F.isnotnull("response.result"), "ok")
@@ -110,22 +112,27 @@ def block_coverage(classified: DataFrame) -> DataFrame:
     return ranges.where("number >= 0").drop("number")
 
 
-def _response(result_type: str) -> Column:
-    """The body as a struct, or null unless it is exactly one valid JSON object whose result has that type.
+@cache
+def _response(has_array: bool) -> Column:
+    """The body as a struct, or null unless it is exactly one valid JSON object.
+
+    With ``has_array`` its result must be an array or missing. Without, it may be anything and is left out.
 
     Spark's parser stops after the first value and would overlook anything behind it. So the body is parsed as the
     first of two array elements, and is accepted only if the second is the marker that was put after it.
     """
     marker = F.expr("string(octet_length(body))")
     wrapped = F.concat(F.lit('{"items":['), "body", F.lit(',{"status":"'), marker, F.lit('"}]}'))
+    result_type = "array<string>" if has_array else "string"
     schema = f"items array<struct<status:string,message:string,result:{result_type}>>, corrupt string"
 
-    def is_whole(parsed: Column) -> Column:
+    def accept(parsed: Column) -> Column:
         items = parsed["items"]
-        return parsed["corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["status"] == marker)
+        is_whole = parsed["corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["status"] == marker)
+        response = F.when(is_whole, F.get(items, 0))
+        return response if has_array else response.withField("result", F.lit(None).cast("array<string>"))
 
-    accepted = F.filter(F.array(F.from_json(wrapped, schema, _STRICT)), is_whole)
-    return F.get(F.get(accepted, 0)["items"], 0)
+    return bind(F.from_json(wrapped, schema, _STRICT), accept)
 
 
 def _record_fields(pages: DataFrame) -> DataFrame:

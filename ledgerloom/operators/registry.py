@@ -1,10 +1,11 @@
 """The registry of tracked tokens, and what follows from a token's supply and decimals."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -59,9 +60,13 @@ def with_units(rows: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def with_class_bounds(rows: DataFrame, tokens: DataFrame, bounds: WealthBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Add ``unit`` and the exact balances ``retail_from``, ``holder_from`` and ``whale_from``, in base units."""
+    return rows.join(broadcast_if_small(_units(tokens).select("token", "unit", *_class_starts(bounds))), "token")
+
+
+@cache
+def _class_starts(bounds: WealthBounds) -> list[Column]:
     supply, decimals = F.col("supply"), F.col("decimals")
-    starts = [share_of_supply(share, supply, decimals).alias(f"{name}_from") for name, share in vars(bounds).items()]
-    return rows.join(broadcast_if_small(_units(tokens).select("token", "unit", *starts)), "token")
+    return [share_of_supply(share, supply, decimals).alias(f"{name}_from") for name, share in asdict(bounds).items()]
 
 
 def _units(tokens: DataFrame) -> DataFrame:

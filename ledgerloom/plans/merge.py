@@ -9,8 +9,9 @@ from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, listed
 from ledgerloom.scaling.joins import lookup
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize, scratch_space
+from ledgerloom.sources.tables import Table
 
-MERGE_KEY = ("token", "hash_key")
+MERGE_KEY = ("hash_key", "token")
 
 
 def with_merge_key(transfers: DataFrame) -> DataFrame:
@@ -57,12 +58,14 @@ def refresh_ledger(
     with scratch_space(lake.spark):
         days = materialize(listed(arrivals, tokens).select("token", utc_date().alias("date_utc")).distinct())
         on_those_days = lookup(transfers.withColumn("date_utc", utc_date()), days, days.columns, "left_semi")
-        apply_daily_changes(materialize(ledger.daily_changes(on_those_days)), tokens, lake, bounds)
+        apply_daily_changes(materialize(ledger.daily_changes(on_those_days)), tokens, lake.ledger, bounds)
 
 
-def apply_daily_changes(changes: DataFrame, tokens: DataFrame, lake: Lake, bounds: WealthBounds = DEFAULT_BOUNDS) -> None:
-    """Put revised daily changes into the stored ledger, with all later balances and classes of the same wallets."""
-    lake.ledger.recover()
-    with scratch_space(lake.spark):
-        restated = materialize(ledger.restate(lake.ledger.read(), changes, tokens, bounds))
-        lake.ledger.upsert(restated, ledger.WALLET_DAY)
+def apply_daily_changes(
+    changes: DataFrame, tokens: DataFrame, stored: Table, bounds: WealthBounds = DEFAULT_BOUNDS
+) -> None:
+    """Put revised daily changes into a stored ledger, with all later balances and classes of the same wallets."""
+    stored.recover()
+    with scratch_space(stored.spark):
+        restated = ledger.restate(stored.read(), changes, tokens, bounds)
+        stored.upsert(materialize(restated) if stored.exists() else restated, ledger.WALLET_DAY)

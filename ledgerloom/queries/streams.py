@@ -55,7 +55,7 @@ def stream_wallet_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger's balances and wealth classes, after the transfers have streamed in out of time order."""
     lake = _replay_transfers(analytics.stream_ledger, spark, folder)
-    return lake.ledger.read().select("token", "address", "date_utc", "balance_raw", "wealth_class")
+    return lake.live_ledger.read().select("token", "address", "date_utc", "balance_raw", "wealth_class")
 
 
 def _replay_transfers(job, spark: SparkSession, folder: str) -> Lake:

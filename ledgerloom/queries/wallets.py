@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom import schemas
 from ledgerloom.operators import flows, holders, ledger, wallets
 from ledgerloom.plans.merge import refresh_ledger
 from ledgerloom.plans.profile import publish_profiles
@@ -33,7 +34,7 @@ def ledger_backfill_refresh(spark: SparkSession, folder: str) -> DataFrame:
     lake.ledger.replace(before)
     refresh_ledger(transfers, placed.where(is_backfilled), tokens, lake)
 
-    new = lake.ledger.read().select(*ledger.WALLET_DAY, "balance_raw")
+    new = lake.ledger.read().select("token", "address", "date_utc", "balance_raw")
     old = before.selectExpr(*ledger.WALLET_DAY, "balance_raw AS old_balance_raw")
     return equi_join(new, old, ledger.WALLET_DAY, "left", null_safe=True)
 
@@ -70,12 +71,15 @@ def top_holders(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_peak_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each token's 30 addresses with the highest end-of-day balance ever."""
-    return wallets.top_peak_balances(_ledger(spark, folder))
+    transfers, tokens = _transfers_and_tokens(spark, folder)
+    return wallets.top_peak_balances(_balances(transfers), tokens)
 
 
 def top_balance_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """The full balance history of those 30 addresses."""
-    return wallets.top_balance_histories(_ledger(spark, folder), Inputs(spark, folder).tokens())
+    """The full balance history of each token's 30 addresses with the highest peak."""
+    transfers, tokens = _transfers_and_tokens(spark, folder)
+    leaders = broadcast_if_small(wallets.peak_wallets(_balances(transfers)), bounded_by=tokens, times=wallets.TOP_PEAKS)
+    return ledger.classify(_balances(transfers, leaders), tokens).select(*schemas.BALANCE_HISTORIES)
 
 
 def daily_wealth_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +129,8 @@ def holding_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def negative_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The wallets that sent more than they were seen to receive."""
-    return wallets.negative_balances(_ledger(spark, folder))
+    transfers, tokens = _transfers_and_tokens(spark, folder)
+    return wallets.negative_balances(_balances(transfers), tokens)
 
 
 def wallet_counterparties(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,5 +154,9 @@ def _transfers_and_tokens(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return inputs.listed_transfers(), inputs.tokens()
 
 
+def _balances(transfers: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    return ledger.running_balances(ledger.daily_changes(transfers, only))
+
+
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.daily_ledger(*_transfers_and_tokens(spark, folder))

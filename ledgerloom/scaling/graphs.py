@@ -4,10 +4,8 @@ Every pass is stored in the shared checkpoint folder, so a lost executor costs p
 a node go through ``SkewedRows``, because a hub may have a large share of the edges.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,32 +14,6 @@ from ledgerloom.scaling.joins import SkewedRows, broadcast_if_small, lookup
 from ledgerloom.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Graph:
-    """``nodes`` gives each address its ``node`` number; ``edges`` has ``src``, ``dst`` and the links' other columns."""
-
-    nodes: DataFrame
-    edges: DataFrame
-
-    @classmethod
-    def of(cls, links: DataFrame, within: Sequence[str] = ()) -> "Graph":
-        """Number the ends of distinct links ``(from_addr, to_addr)``, separately for each value of ``within``.
-
-        Numbers rise with the address, so they can stand in for it in comparisons at a fraction of the shuffle size.
-        """
-        links = materialize(links)
-        ends = links.select(*within, F.explode(F.array("from_addr", "to_addr")).alias("address")).distinct()
-        nodes = materialize(ends.orderBy(*within, "address").withColumn("node", F.monotonically_increasing_id()))
-        for end, number in (("from_addr", "src"), ("to_addr", "dst")):
-            links = lookup(links, nodes.withColumnsRenamed({"address": end, "node": number}), [*within, end]).drop(end)
-        return cls(nodes, materialize(links))
-
-    def with_address(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the node numbers in a column by their addresses."""
-        addresses = self.nodes.selectExpr(f"node AS {column}", "address AS node_address")
-        return lookup(rows, addresses, [column], "left").drop(column).withColumnRenamed("node_address", column)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
@@ -50,30 +22,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``, where the component is named by any one of its nodes. Direction is ignored.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node follows the neighbour with the lowest
-    hash, or itself; nodes with the same leader are merged. Each pass shrinks the graph by a constant factor in
-    expectation, so even long chains need only a logarithmic number of ever smaller passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node takes two steps towards its
+    lowest-hashed neighbour, and nodes that end at the same leader are merged. Each pass shrinks the graph by a constant
+    factor in expectation, so even long chains need only a logarithmic number of ever smaller passes.
     """
     levels = []
-    for seed in count():
-        neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        lower = f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
-        leaders = materialize(
-            neighbours.selectExpr("node", f"{lower} AS leader")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
-        )
+    edges = materialize(_undirected(edges, "src", "dst"))
+    while not levels or not edges.isEmpty():
+        leaders = _leaders(edges, seed=len(levels))
         levels.append(leaders)
-        edges = edges.select("src", "dst")
         for end in ("src", "dst"):
             edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end])
-        edges = materialize(
-            edges.where("src_leader != dst_leader")
-            .selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
+        edges = materialize(_undirected(edges.where("src_leader != dst_leader"), "src_leader", "dst_leader"))
 
     components = levels.pop().toDF("node", "component")
     for leaders in reversed(levels):
@@ -82,6 +42,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
+    return edges.selectExpr(f"least({one}, {other}) AS src", f"greatest({one}, {other}) AS dst").distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    lower = f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
+    steps = materialize(
+        edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+        .selectExpr("node", f"{lower} AS step")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(step, xxhash64({seed}, step)) AS step"))
+    )
+    return materialize(lookup(steps, steps.toDF("step", "leader"), ["step"]).select("node", "leader"))
+
+
 def follow_to_roots(parents: DataFrame) -> DataFrame:
     """From ``(node, parent)`` to ``(node, root, depth)``: the ancestor without a parent, and the steps to it.
 
@@ -106,12 +81,12 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(node, hops, source)`` for every node that distinct edges lead to from a source ``(node)``, sources included.
+    """``(node, hops, source)`` for every node that distinct edges lead to from the sources ``(node, source)``.
 
     Ties go to the lowest source. A node with a single way in is as far as its predecessor plus one, so chains of such
     nodes are first folded into long edges; the search then takes one pass for each junction on a path, not each hop.
     """
-    sources = materialize(sources.selectExpr("node", "0L AS hops", "node AS source"))
+    sources = materialize(sources.selectExpr("node", "0L AS hops", "source"))
     edges = lookup(edges.select("src", "dst"), sources.selectExpr("node AS dst"), ["dst"], "left_anti")
     ways_in = edges.groupBy("dst").agg(F.expr("min(src) AS parent"), F.expr("count(*) AS ways"))
     chained = follow_to_roots(ways_in.where("ways = 1").selectExpr("dst AS node", "parent"))
@@ -122,7 +97,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         .groupBy(F.expr("coalesce(root, src) AS node"), "dst")
         .agg(F.expr("min(coalesce(depth, 0)) + 1 AS length"))
     )
-    junctions = _shortest_paths(SkewedRows(materialize(long_edges), ["node"]), sources)
+    with SkewedRows(materialize(long_edges), ["node"]) as outgoing:
+        junctions = _shortest_paths(outgoing, sources)
     along_chains = lookup(chained, junctions.withColumnRenamed("node", "root"), ["root"])
     return junctions.unionByName(along_chains.selectExpr("node", "hops + depth AS hops", "source"))
 
@@ -142,31 +118,28 @@ def _shortest_paths(edges: SkewedRows, sources: DataFrame) -> DataFrame:
     return best(union_all(improved))
 
 
-def page_rank(graph: Graph, within: str, weight: str, damping: float, iterations: int) -> DataFrame:
-    """Add to each node its weighted PageRank ``score`` among the nodes with the same ``within``.
+def page_rank(nodes: DataFrame, edges: DataFrame, within: str, damping: float, iterations: int) -> DataFrame:
+    """Add to each node its PageRank ``score`` among the nodes with the same ``within``. Edges have a ``weight``.
 
-    A node without outgoing edges spreads its score over all. Every iteration thus hands all nodes one equal share,
-    on top of what flows along edges. As flow is linear, a score is the sum over ``j`` of the share handed out ``j``
-    iterations before the end, times what reaches the node in ``j`` hops when every node starts with 1. So the loop
-    is a plain join and sum, and the shares are worked out afterwards from each hop's total.
+    A score is the node's inflow along edges plus an ``even`` share of all that did not flow: the damped part, and the
+    scores of nodes without outgoing edges. Each pass stores the inflows and, under a null node, their total.
     """
-    sent = materialize(graph.edges.groupBy("src").agg(F.sum(weight).alias("sent")))
-    shares = lookup(graph.edges, sent, ["src"]).selectExpr("src AS node", "dst", f"{damping}D * {weight} / sent AS part")
-    edges = SkewedRows(materialize(shares), ["node"])
-
-    hops = [graph.nodes.selectExpr(within, "node", "1D AS mass")]
-    for _ in range(iterations):
-        arrivals = edges.join(hops[-1]).groupBy(within, F.col("dst").alias("node"))
-        hops.append(materialize(arrivals.agg(F.expr("sum(mass * part) AS mass"))))
-    walks = union_all(masses.withColumn("hop", F.lit(hop)) for hop, masses in enumerate(hops))
-
-    totals = walks.groupBy(within, "hop").agg(F.sum("mass").alias("mass"))
-    totals = totals.groupBy(within).agg(F.expr("sort_array(collect_list(struct(hop, mass))).mass AS totals"))
-    # Newest share first: each makes up what the earlier ones, now a hop further on, lack to add up to 1.
-    handed_out = f"""aggregate(sequence(0, {iterations}), CAST(array() AS ARRAY<DOUBLE>), (earlier, iteration) ->
-        array_prepend(earlier, (1 - aggregate(
-            transform(earlier, (share, age) -> share * coalesce(get(totals, age + 1), 0)), 0D, (a, b) -> a + b
-        )) / totals[0]))"""
-    equal_shares = materialize(totals.selectExpr(within, f"{handed_out} AS handed_out"))
-    scores = lookup(walks, equal_shares, [within]).groupBy("node").agg(F.expr("sum(mass * handed_out[hop]) AS score"))
-    return graph.nodes.join(scores, "node")
+    sizes = materialize(nodes.groupBy(within).agg(F.expr("count(*) AS size")))
+    sent = materialize(edges.groupBy("src").agg(F.expr("sum(weight) AS sent")))
+    shares = lookup(lookup(edges, sizes, [within]), sent, ["src"]).selectExpr(
+        within, "size", "src AS node", "dst", f"{damping}D * weight / sent AS share"
+    )
+
+    def with_score(rows: SkewedRows, inflows: DataFrame) -> DataFrame:
+        received = rows.join(inflows.where("node IS NOT NULL").select("node", "inflow"), "left")
+        evens = inflows.where("node IS NULL").selectExpr(within, "(1 - inflow) / size AS even")
+        scored = received.join(broadcast_if_small(evens, bounded_by=sizes), within)
+        return scored.selectExpr("* EXCEPT (inflow, even)", "coalesce(inflow, 0) + even AS score")
+
+    inflows = sizes.selectExpr("*", "bigint(NULL) AS node", "0D AS inflow")
+    with SkewedRows(materialize(shares), ["node"]) as outgoing:
+        for _ in range(iterations):
+            receivers = with_score(outgoing, inflows).groupingSets([["dst", within], [within]], "dst", within)
+            totals = receivers.agg(F.expr("sum(score * share) AS inflow"), F.expr("max(size) AS size"))
+            inflows = materialize(totals.withColumnRenamed("dst", "node"))
+    return with_score(SkewedRows(nodes, ["node"]), inflows)

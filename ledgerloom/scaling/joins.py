@@ -1,33 +1,29 @@
 """Joins that broadcast only what is known to be small, and otherwise split the keys that are too busy for a task."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import limits
+from ledgerloom.scaling.actions import cached
 from ledgerloom.sources import files
 from ledgerloom.sources.scratch import materialize
 
 # Any key beyond the busiest 10,000 holds less than a ten-thousandth of the rows and is joined as it is.
 _MOST_SPLIT_KEYS = 10_000
+# Key frequencies are estimated from this many rows for each task's worth, which is right to about a tenth.
+_PROBES_PER_SHARD = 100
 
 
 def is_small(table: DataFrame, times: int = 1) -> bool:
     """Whether the files behind a table, taken that many times, fit in a broadcast.
 
-    The table must have no more rows than its files. One that is not read from files has no known size.
+    The table must have no more rows than its files: it may filter, aggregate or join on unique keys.
     """
-    spark = table.sparkSession
-    room = limits.broadcast_bytes(spark) // times
-    paths = table.inputFiles()
-    for path in paths:
-        room -= files.size(spark, unquote(path))
-        if room < 0:
-            return False
-    return bool(paths)
+    return files.input_bytes(table) * times <= limits.broadcast_bytes(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None, times: int = 1) -> DataFrame:
@@ -55,33 +51,52 @@ class SkewedRows:
 
     They are joined to tables with one or a few rows for a key. A small table is broadcast. For a large one, the rows
     of each busy key are dealt into shards of about one task's work, and the table's row is copied to every shard.
-    The busy keys are counted once, however many tables are joined.
+
+    Use it in a ``with`` block to join many tables in turn: the rows are then shuffled once and kept that way.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], null_safe: bool = False):
         self._rows = rows
         self._on = list(on)
         self._null_safe = null_safe
+        self._kept: ExitStack | None = None
+
+    def __enter__(self) -> "SkewedRows":
+        self._kept = ExitStack()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._kept.close()
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the rows to the table."""
         if is_small(table):
             return equi_join(self._rows, F.broadcast(table), self._on, how, self._null_safe)
-        # A row's input partition is the same when a task is retried, and also separates rows that are exact copies.
-        dealt = self._with_shard(self._rows, "pmod(spark_partition_id(), coalesce(shards, 1))")
         copied = self._with_shard(table, "explode(sequence(0, coalesce(shards, 1) - 1))")
-        return equi_join(dealt, copied, [*self._on, "shard"], how, self._null_safe).drop("shard")
+        return equi_join(self._dealt, copied, [*self._on, "shard"], how, self._null_safe).drop("shard")
 
-    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
-        marked = equi_join(rows, F.broadcast(self._busy_keys), self._on, "left", self._null_safe)
-        return marked.withColumn("shard", F.expr(shard)).drop("shards")
+    @cached_property
+    def _dealt(self) -> DataFrame:
+        # A row's input partition is the same when a task is retried, and also separates rows that are exact copies.
+        dealt = self._with_shard(self._rows, "pmod(spark_partition_id(), coalesce(shards, 1))")
+        if self._kept is None:
+            return dealt
+        keys = [*self._on, "shard"]
+        return self._kept.enter_context(cached(dealt.repartition(*keys).sortWithinPartitions(*keys)))
 
     @cached_property
     def _busy_keys(self) -> DataFrame:
+        """How many shards each busy key gets. An estimate will do: it decides where rows go, never whether."""
         task_rows = limits.task_rows(self._rows.sparkSession)
-        shards = self._rows.groupBy(*self._on).agg(F.expr(f"int(ceil(count(*) / {task_rows})) AS shards"))
+        probes = min(task_rows, _PROBES_PER_SHARD)
+        counts = self._rows.select(*self._on).sample(probes / task_rows, seed=0).groupBy(*self._on)
+        shards = counts.agg(F.expr(f"int(ceil(count(*) / {probes})) AS shards"))
         return materialize(shards.where("shards > 1").orderBy(F.desc("shards")).limit(_MOST_SPLIT_KEYS))
 
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        marked = equi_join(rows, F.broadcast(self._busy_keys), self._on, "left", self._null_safe)
+        return marked.withColumn("shard", F.expr(shard)).drop("shards")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -24,10 +24,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The size of a file in bytes."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a frame reads. This runs no job; a source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

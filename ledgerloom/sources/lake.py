@@ -68,6 +68,7 @@ class Lake:
         self.feed_cursors = Snapshots(spark, f"{self.root}/live/feed_cursors", schemas.FEED_CURSORS)
         self.live_monthly_metrics = Snapshots(spark, f"{self.root}/live/monthly_metrics", schemas.LIVE_MONTHLY_METRICS)
         self.live_wallet_stats = self._table("live/wallet_stats", schemas.LIVE_WALLET_STATS)
+        self.live_ledger = self._table("live/ledger", schemas.LEDGER, BY_TOKEN_AND_MONTH)
         self.daily_feed_counts = self._table("live/daily_feed_counts", schemas.DAILY_FEED_COUNTS, BY_MONTH)
 
     @classmethod

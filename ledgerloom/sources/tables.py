@@ -7,13 +7,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.scaling.joins import equi_join
+from ledgerloom.scaling.joins import broadcast_if_small, equi_join, is_small
 from ledgerloom.schemas import Schema, ddl
 from ledgerloom.sources import files
 
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
+# A write that reads less than this would be left to one or two tasks, and is spread over up to this many instead.
+_SMALL_WRITE_BYTES = 32 * 2**20
+_SMALL_WRITE_TASKS = 32
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -69,7 +73,9 @@ class Table:
         self.recover()
         if self.exists():
             stored = self.read_partitions(self.partitions_of(rows)).select(*keys)
-            rows = equi_join(rows, stored, keys, "left_anti", null_safe=True)
+            if is_small(rows):
+                stored = equi_join(stored, F.broadcast(rows.select(*keys)), keys, "left_semi", null_safe=True)
+            rows = equi_join(rows, stored.distinct(), keys, "left_anti", null_safe=True)
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -103,7 +109,8 @@ class Table:
         if not self.exists():
             self._overwrite(rows)
         elif partitions := self.partitions_of(rows):
-            kept = equi_join(self.read_partitions(partitions), rows.select(*keys), keys, "left_anti", null_safe=True)
+            replaced = broadcast_if_small(rows.select(*keys))
+            kept = equi_join(self.read_partitions(partitions), replaced, keys, "left_anti", null_safe=True)
             self.rewrite(kept.unionByName(rows.select(*self.schema)))
 
     def truncate(self, partition: Row) -> None:
@@ -127,14 +134,20 @@ class Table:
         return reader.format(self.format).options(**self.options, partitionOverwriteMode="static").schema(declared)
 
     def _load(self, reader) -> DataFrame:
-        return self._reader(reader).load(self.path).select(*self.schema)
+        return self._reader(reader).load(self.path).selectExpr(*self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema)
-        if self.partition_by:
-            # Rebalancing gives small partitions one file each and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.format(self.format).options(**self.options).partitionBy(*self.partition_by)
+        writer = self._grouped(rows.selectExpr(*self.schema)).write
+        return writer.format(self.format).options(**self.options).partitionBy(*self.partition_by)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a small partition gets one file, and a large one is split over many tasks."""
+        if not self.partition_by:
+            return rows
+        if files.input_bytes(rows) > _SMALL_WRITE_BYTES:
+            return rows.hint("rebalance", *self.partition_by)
+        # Here the time goes into opening files, which several tasks can do side by side.
+        return rows.repartition(min(self.spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS), *self.partition_by)
 
     def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)

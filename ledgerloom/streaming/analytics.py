@@ -1,6 +1,7 @@
 """Streams from transfers to monthly figures, wallet statistics and the ledger.
 
-None has a watermark: a transfer of any age is taken in, and corrects whatever it changes.
+None has a watermark: a transfer of any age is taken in, and corrects whatever it changes. Every row counts, so the
+source must only ever be appended to.
 """
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ def stream_ledger(
     """Keep the ledger current. State holds each wallet's daily net; a batch restates its wallets from those days on."""
 
     def store(changes: DataFrame, _: int) -> None:
-        apply_daily_changes(materialize(changes), tokens, lake, bounds)
+        apply_daily_changes(materialize(changes), tokens, lake.live_ledger, bounds)
 
     return start(ledger.daily_changes(listed(transfers, tokens)), store, lake, "ledger", interval)
 
