@@ -1,5 +1,7 @@
 """Arguments: a parameter's word, read according to the parameter's kind."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,9 @@ def argument_json(word: Column, declared: Column) -> Column:
         return bind(argument_text(word, kind), lambda text: F.when(bare, text).otherwise(json_string(text)))
 
     return bind(argument_kind(word, declared), render)
+
+
+def stored_integer(decoded_params: ColumnOrName, names: Sequence[str]) -> Column:
+    """The digits of the first of these members of a stored JSON object that is an integer, or null."""
+    members = (F.get_json_object(decoded_params, f"$['{name}']") for name in names)
+    return F.coalesce(*(F.regexp_substr(member, F.lit(r"\A[0-9]+\z")) for member in members))

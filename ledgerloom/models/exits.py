@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,17 +18,17 @@ TRAINING_CUTOFFS = 4
 
 # Aggregates over a wallet's ledger rows up to the cutoff, whose ``age`` is the number of days before it.
 _FEATURES = {
-    "days_idle": "min(age)",
-    "days_known": "max(age)",
-    "days_since_sale": "coalesce(min(if(daily_change < 0, age, NULL)), 9999)",
-    "days_since_entry": "coalesce(min(if(action_class = 'Just Joined', age, NULL)), 9999)",
-    "active_days": "count(age)",
-    "recent_days": "count_if(age < 30)",
+    "days_idle": "log1p(min(age))",
+    "days_known": "log1p(max(age))",
+    "days_without_sale": "log1p(coalesce(min(if(daily_change < 0, age, NULL)), max(age)))",
+    "active_days": "log1p(count(age))",
+    "active_once": "count(age) = 1",
+    "recent_days": "log1p(count_if(age < 30))",
     "selling_share": "count_if(age >= 0 AND daily_change < 0) / greatest(count(age), 1)",
-    "earlier_exits": "count_if(age >= 0 AND status_simple = 'Out')",
+    "days_out": "log1p(count_if(age >= 0 AND status_simple = 'Out'))",
     "share_of_peak": "try_divide(min_by(balance, age), max(if(age >= 0, balance, NULL)))",
-    "last_change": "try_divide(min_by(daily_change, age), min_by(balance, age))",
-    "share_of_supply": "try_divide(min_by(balance, age), max(supply))",
+    "last_change": "tanh(try_divide(min_by(daily_change, age), min_by(balance, age)))",
+    "share_of_supply": "ln(try_divide(min_by(balance, age), max(supply)))",
 }
 
 
@@ -50,13 +50,11 @@ def holders_on(ledger: DataFrame, tokens: DataFrame, cutoffs: list[date], horizo
     return wallets.where("holding").drop("holding")
 
 
-def predict_exits(
-    ledger: DataFrame, tokens: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, seed: int = 0
-) -> DataFrame:
+def predict_exits(ledger: DataFrame, tokens: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Give each holder on the cutoff day an ``exit_score``, the chance of holding only dust a horizon later.
 
-    The model learns from the holders of earlier days whose outcome was known by the cutoff, so nothing after that day
-    reaches a score. ``exited`` says what the ledger shows for the end of the horizon, to test the scores against.
+    A logistic regression learns from the holders of earlier days whose outcome was known by the cutoff, so nothing
+    after that day reaches a score. ``exited`` is what the ledger shows at the end of the horizon, to test against.
     """
     earlier = [cutoff - timedelta(horizon_days + step * horizon_days // 2) for step in range(TRAINING_CUTOFFS)]
     holders = materialize(holders_on(ledger, tokens, sorted({cutoff, *earlier}), horizon_days))
@@ -68,7 +66,7 @@ def predict_exits(
     if exit_rate in (None, 0.0, 1.0):
         scored = current.withColumn("exit_score", F.lit(0.5 if exit_rate is None else exit_rate))
     else:
-        model = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, seed=seed).fit(training)
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
         scored = model.transform(current).withColumn("exit_score", vector_to_array("probability")[1])
     return scored.select("token", "address", "cutoff_balance", "exited", "exit_score")
 

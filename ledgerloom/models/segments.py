@@ -1,6 +1,6 @@
 """Learn behavioural segments of wallets from how often and how long they are active."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ledger import WALLET, ledger_entries
-from ledgerloom.scaling.actions import cached, run_together
+from ledgerloom.scaling.actions import cached
 from ledgerloom.sources.scratch import materialize
 
 SEGMENTS = 5
 FEATURES = ("in_tx_count", "out_tx_count", "active_days", "span_days")
 
+# The share of the variance that may remain within segments for a fit to be taken without trying another seed.
+_ACCEPTABLY_UNEXPLAINED = 1 / 3
+
 
 def wallet_rhythm(transfers: DataFrame) -> DataFrame:
     """For each token and non-null address: transfers in and out, active days, and days from the first to the last."""
@@ -27,25 +30,31 @@ def wallet_rhythm(transfers: DataFrame) -> DataFrame:
     return rhythm.select("token", "address", *FEATURES)
 
 
-def segment_wallets(transfers: DataFrame, segments: int = SEGMENTS, seeds: tuple[int, ...] = (0, 1, 2)) -> DataFrame:
+def segment_wallets(transfers: DataFrame, segments: int = SEGMENTS, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Add a k-means ``segment`` to ``wallet_rhythm``, learned on the standardised logarithms of its features.
 
     Most wallets share their few small counts with many others, so the model is fitted to the distinct points with
-    their frequency as weight. That gives the same optimum for far less work. The best of the seeds' fits is kept.
+    their frequency as weight. That gives the same optimum for far less work. A further seed is tried only while the
+    best fit so far leaves a segment empty or explains too little.
     """
     wallets = materialize(wallet_rhythm(transfers))
-    moments = wallets.selectExpr(
-        *(f"struct(avg(log1p({name})), stddev_pop(log1p({name}))) AS {name}" for name in FEATURES)
+    size, *moments = wallets.selectExpr(
+        "count(*)", *(f"struct(avg(log1p({name})), stddev_pop(log1p({name})))" for name in FEATURES)
     ).first()
-    if not any(spread for _, spread in moments):
+    scaled = {f"{name}_z": (F.log1p(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread}
+    if not scaled:
         return wallets.withColumn("segment", F.lit(0))
-    scaled = {f"{name}_z": (F.log1p(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments)}
 
     def as_points(rows: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(rows.withColumns(scaled))
 
-    kmeans = partial(KMeans, k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.005)
+    fits = {}
     with cached(as_points(wallets.groupBy(*FEATURES).count()).select("features", "count")) as points:
-        fits = run_together(wallets.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in seeds))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(as_points(wallets)).select(*wallets.columns, "segment")
+        for seed in seeds:
+            fit = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.02, seed=seed).fit(points)
+            # Every standardised feature adds one to the variance of a point.
+            unexplained = fit.summary.trainingCost / (size * len(scaled))
+            fits[list(fit.summary.clusterSizes).count(0), unexplained] = fit
+            if min(fits) <= (0, _ACCEPTABLY_UNEXPLAINED):
+                break
+    return fits[min(fits)].transform(as_points(wallets)).select(*wallets.columns, "segment")

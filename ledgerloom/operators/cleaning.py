@@ -10,7 +10,7 @@ from ledgerloom.functions import validity
 from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators.registry import listed
 
-# The hash leads because Spark sorts by a short prefix of the first key, and only compares whole rows where that ties.
+# The hash leads because Spark sorts by a short prefix of the first key, and compares whole rows only on a tie.
 TRANSACTION = ("tx_hash", "token")
 
 # What decides which copy of a transaction came first. Rows from before loads were stamped sort ahead of all others.

@@ -13,7 +13,7 @@ from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, with_class_bounds
 from ledgerloom.scaling.joins import broadcast_if_small, equi_join
 
-# The address leads because Spark sorts by a short prefix of the first key, and only compares whole rows where that ties.
+# The address leads because Spark sorts by a short prefix of the first key, and compares whole rows only on a tie.
 WALLET = ("address", "token")
 WALLET_DAY = (*WALLET, "date_utc")
 
@@ -98,7 +98,9 @@ def with_opening_class(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("opening_class", F.lag("wealth_class", 1, "New").over(wallet_history()))
 
 
-def restate(ledger: DataFrame, changes: DataFrame, tokens: DataFrame, bounds: WealthBounds = DEFAULT_BOUNDS) -> DataFrame:
+def restate(
+    ledger: DataFrame, changes: DataFrame, tokens: DataFrame, bounds: WealthBounds = DEFAULT_BOUNDS
+) -> DataFrame:
     """The ledger rows that follow from revised daily changes: each revised wallet's, from its first revised day on.
 
     A revised change is the day's whole net, not an addition to it, so applying it a second time does no harm.

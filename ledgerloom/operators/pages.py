@@ -93,7 +93,8 @@ def block_coverage(classified: DataFrame) -> DataFrame:
     points = materialize(points.withColumn("span", span_of("block")))
     swept = totals_before(points, ["token"], "span", "block", {"opened": "opens", "closed": "closes"})
 
-    borders = materialize(swept.where("opened = closed OR opened + opens = closed + closes").selectExpr("*", "1 AS one"))
+    is_border = "opened = closed OR opened + opens = closed + closes"
+    borders = materialize(swept.where(is_border).selectExpr("*", "1 AS one"))
     numbered = totals_before(borders, ["token"], "span", "block", {"border": "one"})
     # Borders alternate between beginnings and ends. A beginning also tells the range before it where its gap stops.
     roles = numbered.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.functions import signatures, words
 from ledgerloom.functions.amounts import exact_sum
-from ledgerloom.operators import cleaning, decoding, methods
+from ledgerloom.operators import audits, cleaning, decoding, methods
 from ledgerloom.plans import merge, process
 from ledgerloom.scaling.actions import run_together
 from ledgerloom.scaling.joins import lookup
@@ -45,14 +45,25 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*schemas.TRANSFERS, "origin").fillna({"origin": "kept"})
 
 
+def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each token's stored transfers agree with its bronze, which says whether a merge is due."""
+    inputs = Inputs(spark, folder)
+    decoded = process.decoded_transfers(inputs.bronze(), inputs.tokens())
+    return audits.reconcile_transfers(inputs.listed_transfers(), decoded)
+
+
 def other_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the calls that are not transfers, each with its decoded parameters as JSON."""
     lake = Lake.temporary(spark)
-    common = decoding.common_signatures(Inputs(spark, folder).bronze())
-    lake.other_calls.replace(decoding.other_calls(_calls(spark, folder, *decoding.CALL_COLUMNS), common))
+    lake.other_calls.replace(_other_calls(spark, folder))
     return lake.other_calls.read()
 
 
+def supply_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each token was minted and burned by direct calls, month by month."""
+    return methods.supply_changes(_other_calls(spark, folder), Inputs(spark, folder).tokens())
+
+
 def method_sample_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export one decoded example of each token's methods as CSV, and read it back."""
     lake = Lake.temporary(spark)
@@ -145,6 +156,11 @@ def _calls(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return cleaning.unique_calls(inputs.bronze(), inputs.tokens(), columns)
 
 
+def _other_calls(spark: SparkSession, folder: str) -> DataFrame:
+    common = decoding.common_signatures(Inputs(spark, folder).bronze())
+    return decoding.other_calls(_calls(spark, folder, *decoding.CALL_COLUMNS), common)
+
+
 def _calldata(bronze: DataFrame) -> DataFrame:
     return bronze.selectExpr("ingest_seq", "lower(function_name) AS function_name", "lower(input) AS input")
 

@@ -42,7 +42,8 @@ _WORD_LIMBS = f"""list_reduce(
                   (n[2] * 16 + (n[1] * 16 + d[1]) // {_LIMB}) % {_LIMB},
                   n[3] * 16 + (n[2] * 16 + (n[1] * 16 + d[1]) // {_LIMB}) // {_LIMB}])"""
 _WORD_DIGITS = f"""coalesce(nullif(ltrim(array_to_string(
-    list_transform(list_reverse({_WORD_LIMBS}), lambda limb: lpad(CAST(limb AS VARCHAR), 30, '0')), ''), '0'), ''), '0')"""
+    list_transform(list_reverse({_WORD_LIMBS}), lambda limb: lpad(CAST(limb AS VARCHAR), 30, '0')),
+    ''), '0'), ''), '0')"""
 
 _ARGUMENTS = f"""{_PARAMETERS}, words AS (
     SELECT *, substr(input, 11 + 64 * pos, 64) AS word
@@ -193,6 +194,39 @@ SELECT token, month, replaced, count(*) AS row_count, min(block_number) AS first
        coalesce(sum(amount_raw), 0) AS total_amount_raw
 FROM outcome GROUP BY ALL"""
 
+RECONCILED_TRANSFERS = f"""
+WITH {_SILVER}, old AS (
+    SELECT * REPLACE (lower(tx_hash) AS tx_hash) FROM token_transfers WHERE {IS_LISTED}
+), compared AS (
+    SELECT token, count(o.caller) AS stored, count(n.caller) > 0 AS decoded,
+           count(*) FILTER (WHERE o.block_number = n.block_number AND o.epoch_s = n.epoch_s AND o.caller = n.caller
+               AND o.from_addr = n.from_addr AND o.to_addr IS NOT DISTINCT FROM n.to_addr
+               AND o.block_hash IS NOT DISTINCT FROM n.block_hash AND o.amount_raw IS NOT DISTINCT FROM n.amount_raw
+           ) AS equal
+    FROM old o FULL JOIN silver n USING (token, tx_hash) GROUP BY token, tx_hash
+)
+SELECT token, count(*) FILTER (WHERE stored = 1 AND equal = 1) AS matching,
+       count(*) FILTER (WHERE stored > 1 AND equal = stored) AS repeated,
+       count(*) FILTER (WHERE decoded AND equal < stored) AS outdated,
+       count(*) FILTER (WHERE stored = 0) AS missing, count(*) FILTER (WHERE NOT decoded) AS unbacked
+FROM compared GROUP BY token"""
+
+SUPPLY_CHANGES = f"""
+WITH {_CALLS}, {_ARGUMENTS}, amounts AS (
+    SELECT ingest_seq, TRY_CAST({_first_of("integer", "value amount _value")} AS DECIMAL(38, 0)) AS amount
+    FROM named GROUP BY ingest_seq
+), changes AS (
+    SELECT token, month, amount, if({METHOD} = 'mint', 1, -1) AS sign, power(10, coalesce(decimals, 18)) AS unit
+    FROM calls JOIN tokens USING (token) LEFT JOIN amounts USING (ingest_seq)
+    WHERE {METHOD} IN ('mint', 'burn', 'burnfrom')
+)
+SELECT token, month, count(*) FILTER (WHERE sign > 0) AS mints, count(*) FILTER (WHERE sign < 0) AS burns,
+       count(*) - count(amount) AS unknown_amounts,
+       coalesce(sum(amount) FILTER (WHERE sign > 0), 0) / unit AS minted,
+       coalesce(sum(amount) FILTER (WHERE sign < 0), 0) / unit AS burned,
+       coalesce(sum(amount * sign), 0) / unit AS net_change
+FROM changes GROUP BY token, month, unit"""
+
 MERGED_TRANSFERS = f"""
 WITH {_SILVER}, {_STORED}
 SELECT {_TRANSFER_COLUMNS}, month,

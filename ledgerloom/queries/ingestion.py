@@ -22,6 +22,11 @@ def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     return lake.bronze.read().select(*schemas.BRONZE_FROM_FEED)
 
 
+def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks and number of rows that the next run would take for each token and kind of load."""
+    return slicing.slice_extents(ingest.plan_load(*_resumed(spark, folder)).slices, ["load_kind"])
+
+
 def cursor_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Move every token's cursors past the slices of one run, and return the stored state."""
     inputs, lake = _resumed(spark, folder)
@@ -65,7 +70,8 @@ def ingest_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
 def creation_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The block in which each token's contract was created, where its backfill must stop."""
     inputs = Inputs(spark, folder)
-    return cursors.creation_blocks(inputs.tokens(), inputs.cursors(), inputs.contract_creations(), inputs.creation_txs())
+    lookups = inputs.contract_creations(), inputs.creation_txs()
+    return cursors.creation_blocks(inputs.tokens(), inputs.cursors(), *lookups)
 
 
 def block_range_slices(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,12 +46,18 @@ SELECT ingest_seq, token, tx_hash, block_number, block_hash, epoch_s, from_addr,
        function_name, {UTC_MONTH} AS month, load_kind
 FROM sliced WHERE {IS_KEPT}"""
 
+PLANNED_SLICES = f"""
+WITH {_SLICED}
+SELECT token, load_kind, min(block) AS first_block, max(block) AS last_block, count(*) AS row_count
+FROM sliced GROUP BY ALL"""
+
 ADVANCED_CURSORS = f"""
 WITH {_SLICED}, measured AS (
     SELECT token, load_kind, min(block) AS low, max(block) AS high, count(*) AS n FROM sliced GROUP BY ALL
 ), known AS (
     SELECT s.*, inc.high, coalesce(bf.low, min_ingested_block) AS low, bf.low <= nullif(creation_block, 0) AS reached,
-           history_status <> 'filled' AND coalesce(bf.n, 0) < 100000 AND NOT (bf.n IS NULL AND creation_block = 0) AS dry
+           history_status <> 'filled' AND coalesce(bf.n, 0) < 100000
+               AND NOT (bf.n IS NULL AND creation_block = 0) AS dry
     FROM state s
     LEFT JOIN measured inc ON inc.token = s.token AND inc.load_kind = 'inc'
     LEFT JOIN measured bf ON bf.token = s.token AND bf.load_kind = 'bf'

@@ -44,7 +44,8 @@ def stream_forward_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly activity and adoption, after the transfers have streamed in out of time order."""
-    return _replay_transfers(analytics.stream_monthly_metrics, spark, folder).live_monthly_metrics.read().drop("batch_id")
+    lake = _replay_transfers(analytics.stream_monthly_metrics, spark, folder)
+    return lake.live_monthly_metrics.read().drop("batch_id")
 
 
 def stream_wallet_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from ledgerloom.queries.shared_sql import CALENDAR, JOURNAL, LEDGER
 
 LEDGER_ENTRIES = f"""
-WITH {JOURNAL} SELECT token, tx_hash, side, address, date_utc, CAST(delta AS DECIMAL(38, 0)) AS delta_raw FROM entries"""
+WITH {JOURNAL}
+SELECT token, tx_hash, side, address, date_utc, CAST(delta AS DECIMAL(38, 0)) AS delta_raw FROM entries"""
 
 DAILY_LEDGER = f"""
 WITH {LEDGER}

@@ -22,9 +22,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``, where the component is named by any one of its nodes. Direction is ignored.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node takes two steps towards its
-    lowest-hashed neighbour, and nodes that end at the same leader are merged. Each pass shrinks the graph by a constant
-    factor in expectation, so even long chains need only a logarithmic number of ever smaller passes.
+    This is randomised contraction, after Bögeholz, Brand and Todor (2020). Every node steps to its lowest-hashed
+    neighbour and on to that one's; the lower of the two is its leader, and nodes with one leader are merged. A pass
+    collapses any star and shrinks chains by a constant factor, so few and ever smaller passes are needed.
     """
     levels = []
     edges = materialize(_undirected(edges, "src", "dst"))
@@ -47,14 +47,11 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
-    steps = materialize(
-        edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        .selectExpr("node", f"{lower} AS step")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(step, xxhash64({seed}, step)) AS step"))
-    )
-    return materialize(lookup(steps, steps.toDF("step", "leader"), ["step"]).select("node", "leader"))
+    neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+    steps = materialize(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS step")))
+    lower = f"if(xxhash64({seed}, step) < xxhash64({seed}, next_step), step, next_step)"
+    two_steps = lookup(steps, steps.toDF("step", "next_step"), ["step"])
+    return materialize(two_steps.selectExpr("node", f"{lower} AS leader"))
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:

@@ -25,10 +25,12 @@ _SYMBOLS = ["AAA", "AAA", "AAA", "a/b=c 1%", "007", "aaa"]
 _SIGNATURES = [
     *[TRANSFER] * 6,
     APPROVE,
-    " Approve\t(address a)",
+    "\u00a0Approve\t(address a)",
     "TransferFrom(address From, address To, uint256 Amount) returns (bool)",
     "transfer(address _to, uint256 _value)",
     "transfer(address,uint256)",
+    "mint(address to, uint256 amount)",
+    "Burn (bool value, uint256 amount)",
     "transfer(address to, uint256 value, uint256 amount, bool to)",
     "transfer(uint256 amount, address recipient, uint256 value)",
     "transfer(address to, uint256 value",
@@ -64,7 +66,9 @@ def fill(extract: Extract, seed: int = 0) -> Extract:
         bronze_calls=_calls(dice, 250),
         explorer_pages=[_page(dice) for _ in range(60)],
         token_transfers=_transfers(dice, 400),
-        address_labels=[(address(dice.randrange(40)).upper(), dice.choice(["bot", "deposit", None])) for _ in range(40)],
+        address_labels=[
+            (address(dice.randrange(40)).upper(), dice.choice(["bot", "deposit", None])) for _ in range(40)
+        ],
     )
 
 

@@ -129,7 +129,8 @@ def success(*records) -> str:
 
 def page(body: str | None, start: int = 0, end: int = 999, **changes) -> dict:
     request = {"token": "AAA", "start_block": start, "end_block": end, "sort_order": "asc"}
-    return {"page_id": next(_serial), "fetched_at": datetime(2024, 3, 1, 23, tzinfo=UTC), "body": body} | request | changes
+    response = {"page_id": next(_serial), "fetched_at": datetime(2024, 3, 1, 23, tzinfo=UTC), "body": body}
+    return request | response | changes
 
 
 def data_files(folder: str) -> set[Path]:

@@ -132,7 +132,12 @@ def test_an_emptied_wallet_holds_exactly_nothing(extract):
 
 
 def test_concentration_matches_its_definition(extract):
-    months = {"equal": [7] * 12, "alone": [5], "close": [10**30, 10**30 + 1], "mixed": [1, 1, 2, 3, 3, *range(4, 30, 3)]}
+    months = {
+        "equal": [7] * 12,
+        "alone": [5],
+        "close": [10**30, 10**30 + 1],
+        "mixed": [1, 1, 2, 3, 3, *range(4, 30, 3)],
+    }
     rows = [("AAA", month, Decimal(held)) for month, balances in months.items() for held in [*balances, -4]]
     found = holders.holder_concentration(extract.table("token string, month string, balance_raw decimal(38,0)", rows))
 
@@ -150,7 +155,8 @@ def test_returns_are_found_across_stretches_of_time(extract):
     rows = [transfer("2024-01-01", *pair, 5, epoch_s=time) for pair, seconds in times.items() for time in seconds]
     expected = []
     for sent in rows:
-        waits = [(back["epoch_s"] - sent["epoch_s"], back["tx_hash"]) for back in rows if back["caller"] != sent["caller"]]
+        opposite = [row for row in rows if row["from_addr"] == sent["to_addr"]]
+        waits = [(back["epoch_s"] - sent["epoch_s"], back["tx_hash"]) for back in opposite]
         if timely := [wait for wait in waits if 1 <= wait[0] <= 10]:
             expected.append((sent["tx_hash"], *min(timely)))
 

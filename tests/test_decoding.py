@@ -51,7 +51,8 @@ def test_parameters_decode_alike_with_and_without_the_table_of_common_signatures
 
 
 def test_transfers_take_their_parties_and_amount_from_named_arguments(spark, extract):
-    bronze = extract.table(schemas.BRONZE, [call(function_name=name, input=data, value="3") for name, data, _ in TRANSFERS])
+    calls = [call(function_name=name, input=data, value="3") for name, data, _ in TRANSFERS]
+    bronze = extract.table(schemas.BRONZE, calls)
     decoded = process.decoded_transfers(bronze, token_registry(spark, [Token("AAA", CONTRACT, 10**9)]))
     found = decoded.select("from_addr", "to_addr", "value", "decode_status", "caller", "amount_raw").collect()
     exact = [(*row, address(1), None if row[3] == "overflow" else int(row[2]) * ONE) for *_, row in TRANSFERS]
@@ -66,7 +67,8 @@ def test_the_first_usable_copy_wins_whatever_the_case_of_its_hash(extract):
         call(40, tx_hash="0xab", ingest_seq=4, token="unlisted"),
     ]
     unique = cleaning.unique_calls(extract.table(schemas.BRONZE, copies), extract.table(schemas.TOKENS, [token()]))
-    assert_same_rows(unique.select("tx_hash", "block_number", "block_hash", "copies").collect(), [("0xab", 20, "0xB10C", 2)])
+    found = unique.select("tx_hash", "block_number", "block_hash", "copies").collect()
+    assert_same_rows(found, [("0xab", 20, "0xB10C", 2)])
 
 
 def test_processing_without_bronze_writes_nothing(extract, lake):

@@ -40,19 +40,20 @@ def test_only_whole_hexadecimal_words_are_numbers(spark):
 
 
 @given(texts=st.lists(st.text(), min_size=40, max_size=40))
-@example(texts=["plain", 'a"b\\c', "\b\f\n\r\t\x00\x1f\x7f", "größe 有効 😀", "$1", "line break\n"])
+@example(texts=["plain", 'a"b\\c', "\b\f\n\r\t\x00\x1f\x7f", "größe 有効 😀", "$1", "line\u2028break\n"])
 def test_json_strings_are_ascii(spark, texts):
     assert [row[0] for row in each(spark, texts, text.json_string(F.col("x")))] == [json.dumps(x) for x in texts]
 
 
 def test_strip_removes_all_unicode_white_space(spark):
-    padded = [" \t a b\n", " a b　", "\u0085a b ", "a b"]
+    padded = [" \t a b\n", "\u00a0a b\u3000", "\u0085a b\u2028", "a b"]
     assert {row[0] for row in each(spark, padded, text.strip("x"))} == {"a b"}
 
 
 def test_calendar_is_utc(spark):
     day = calendar.utc_date("x")
-    assert list(map(tuple, each(spark, [-1, 0, 788_832_000, 1_706_745_599, 1_706_745_600], day, calendar.month_label(day)))) == [
+    seconds = [-1, 0, 788_832_000, 1_706_745_599, 1_706_745_600]
+    assert list(map(tuple, each(spark, seconds, day, calendar.month_label(day)))) == [
         (date(1969, 12, 31), "1969-12"),
         (date(1970, 1, 1), "1970-01"),
         (date(1994, 12, 31), "1994-12"),
@@ -77,7 +78,8 @@ def test_negation_keeps_all_38_digits(extract):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_overflowing_sum_fails_in_any_session(spark, extract, ansi):
-    with configured(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="(?i)overflow|range"):
+    overflows = pytest.raises(PySparkException, match="(?i)overflow|range")
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}), overflows:
         extract.table("x decimal(38,0)", [(Decimal(5 * 10**37),)] * 2).agg(amounts.exact_sum("x")).collect()
 
 

@@ -24,7 +24,7 @@ def loaded(lake):
 
 def test_bronze_takes_no_approvals_failures_or_malformed_rows(extract):
     dropped = [
-        *(call(function_name=name) for name in (APPROVE, "approve", " APPROVE\t(address a)")),
+        *(call(function_name=name) for name in (APPROVE, "approve", "\u00a0APPROVE\t(address a)")),
         *(call(is_error=flag) for flag in ("1", None)),
         call(epoch_s="1700000000000"),
     ]

@@ -25,7 +25,8 @@ def test_entity_types_are_mostly_right_on_held_out_addresses(spark, sample_folde
 
 def test_only_undisputed_training_tags_are_learned_from(extract):
     rows = [transfer("2024-01-01", "0xa", receiver, 1) for receiver in ("0xb", "0xc", "0x1", None)]
-    tags = [("0xA", "bot"), ("0xa", "bot"), ("0xa", None), ("0xb", "bot"), ("0xb", "Bot"), ("0x1", "merchant"), ("0xf", "x")]
+    tags = [("0xA", "bot"), ("0xa", "bot"), ("0xa", None), ("0xb", "bot"), ("0xb", "Bot")]
+    tags += [("0x1", "merchant"), ("0xf", "never seen")]
     extract.write(tokens=[token()], token_transfers=rows, address_labels=tags)
     assert_same_rows(
         predictions.entity_type_model(extract.spark, extract.folder).collect(),
@@ -94,4 +95,5 @@ def test_features_know_nothing_of_the_days_after_the_cutoff(spark, sample_folder
 def test_exit_scores_without_any_history_to_learn_from_are_even(extract):
     rows = [transfer("2024-01-01", "M", "A", 500), transfer("2024-03-31", "A", None, 500)]
     extract.write(tokens=[token()], token_transfers=rows)
-    assert_same_rows(predictions.holder_exit_model(extract.spark, extract.folder).collect(), [("AAA", "A", 500.0, True, 0.5)])
+    scored = predictions.holder_exit_model(extract.spark, extract.folder)
+    assert_same_rows(scored.collect(), [("AAA", "A", 500.0, True, 0.5)])

@@ -34,11 +34,11 @@ def awkward_folder(spark, tmp_path_factory):
     return awkward.fill(Extract(spark, str(tmp_path_factory.mktemp("awkward")))).folder
 
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL])
-def test_on_sample_tables(spark, sample_folder, query, statement):
-    assert_matches_sql(query(spark, sample_folder), sample_folder, statement)
+@pytest.mark.parametrize("query", QUERIES_WITH_SQL)
+def test_on_sample_tables(spark, sample_folder, query):
+    assert_matches_sql(query(spark, sample_folder), sample_folder, QUERIES_WITH_SQL[query])
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
 def test_on_awkward_rows_with_the_plans_for_huge_tables(spark, awkward_folder, as_if_huge, query):
-    assert_matches_sql(query(spark, awkward_folder), awkward_folder, dict(QUERIES_WITH_SQL)[query])
+    assert_matches_sql(query(spark, awkward_folder), awkward_folder, QUERIES_WITH_SQL[query])

@@ -40,7 +40,8 @@ def test_only_tables_of_known_size_are_small(spark, extract):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_splitting_busy_keys_changes_no_join(spark, extract, as_if_huge, how):
     rows = spark.range(0, 240, 1, 6).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN id END AS key")
-    table = extract.table("key long, name string", [(1, "busy"), (1, "twice"), (None, "null"), (6, "rare"), (7, "unused")])
+    names = [(1, "busy"), (1, "twice"), (None, "null"), (6, "rare"), (7, "unused")]
+    table = extract.table("key long, name string", names)
     expected = equi_join(rows, table, ["key"], how, null_safe=True)
     assert_same_rows(lookup(rows, table, ["key"], how, null_safe=True).collect(), expected.collect())
 
@@ -120,7 +121,8 @@ def test_nearest_sources_match_breadth_first_search(extract, as_if_huge):
         frontier = {dst: (hops + 1, name) for (hops, name), dst in reversed(offers)}
         expected = expected | frontier
 
-    found = graphs.nearest_sources(extract.table(EDGES, edges), extract.table("node long, source string", sources.items()))
+    source_table = extract.table("node long, source string", sources.items())
+    found = graphs.nearest_sources(extract.table(EDGES, edges), source_table)
     assert_same_rows(found.collect(), [(node, *nearest) for node, nearest in expected.items()])
 
 

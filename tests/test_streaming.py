@@ -1,5 +1,8 @@
 """Streams lose and repeat nothing when they stop after storing a batch but before saving their progress."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -18,18 +21,26 @@ def stream_bronze(pages, _tokens, lake):
     return ingestion.stream_bronze(pages, lake)
 
 
+class Stream(NamedTuple):
+    """A job, its input, the table that it keeps, what that must hold in the end, and the order of arrival."""
+
+    job: Callable
+    source: str
+    table: str
+    statement: str
+    order: str = "hash(tx_hash)"
+
+
 BY_TIME = "coalesce(try_cast(epoch_s AS BIGINT), 0)"
 SOURCES = {"pages": schemas.PAGES, "feed": schemas.FEED, "bronze": schemas.BRONZE, "transfers": schemas.TRANSFERS}
-
-# A job, its input and the order in which that arrives, the table that it keeps and what that must hold in the end.
 STREAMS = [
-    (stream_bronze, "pages", "page_id", "bronze", streams_sql.STREAMED_BRONZE),
-    (ingestion.stream_cursors, "feed", "ingest_seq", "feed_cursors", streams_sql.FEED_CURSORS),
-    (ingestion.stream_daily_counts, "feed", BY_TIME, "daily_feed_counts", streams_sql.DAILY_FEED_COUNTS),
-    (decoding.stream_transfers, "bronze", "ingest_seq", "transfers", streams_sql.STREAMED_TRANSFERS),
-    (analytics.stream_monthly_metrics, "transfers", "hash(tx_hash)", "live_monthly_metrics", streams_sql.LIVE_MONTHLY_METRICS),
-    (analytics.stream_wallet_stats, "transfers", "hash(tx_hash)", "live_wallet_stats", streams_sql.LIVE_WALLET_STATS),
-    (analytics.stream_ledger, "transfers", "hash(tx_hash)", "live_ledger", streams_sql.LIVE_LEDGER),
+    Stream(stream_bronze, "pages", "bronze", streams_sql.STREAMED_BRONZE, "page_id"),
+    Stream(ingestion.stream_cursors, "feed", "feed_cursors", streams_sql.FEED_CURSORS),
+    Stream(ingestion.stream_daily_counts, "feed", "daily_feed_counts", streams_sql.DAILY_FEED_COUNTS, BY_TIME),
+    Stream(decoding.stream_transfers, "bronze", "transfers", streams_sql.STREAMED_TRANSFERS, "ingest_seq"),
+    Stream(analytics.stream_monthly_metrics, "transfers", "live_monthly_metrics", streams_sql.LIVE_MONTHLY_METRICS),
+    Stream(analytics.stream_wallet_stats, "transfers", "live_wallet_stats", streams_sql.LIVE_WALLET_STATS),
+    Stream(analytics.stream_ledger, "transfers", "live_ledger", streams_sql.LIVE_LEDGER),
 ]
 
 
@@ -41,8 +52,9 @@ def start_and_fail(updates, store, *where):
     return runner.start(updates, store_then_stop, *where)
 
 
-@pytest.mark.parametrize(("job", "source", "order", "table", "statement"), STREAMS, ids=[case[3] for case in STREAMS])
-def test_a_batch_that_is_stored_twice_counts_once(spark, extract, lake, monkeypatch, job, source, order, table, statement):
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.table)
+def test_a_batch_that_is_stored_twice_counts_once(spark, extract, lake, monkeypatch, stream):
+    job, source, table, statement, order = stream
     awkward.fill(extract, seed=1)
     landing = Table(spark, f"{lake.root}/landing", SOURCES[source])
     first, second = split_in_order(getattr(extract, source)(), F.expr(order), 2)
@@ -69,7 +81,8 @@ def test_daily_counts_forget_old_days(spark, extract, lake):
     days = ["1970-01-01", "2024-01-01", "2024-02-01"]
     for day in days:
         landing.append(extract.table(schemas.FEED, [call(day=day, tx_hash=f"0x{n % 10}") for n in range(15)]))
-    query = ingestion.stream_daily_counts(landing.read_stream(max_files=1), extract.table(schemas.TOKENS, [token()]), lake)
+    tokens = extract.table(schemas.TOKENS, [token()])
+    query = ingestion.stream_daily_counts(landing.read_stream(max_files=1), tokens, lake)
     query.awaitTermination()
 
     counts = lake.daily_feed_counts.read().selectExpr("string(date_utc)", "fetched", "transactions")

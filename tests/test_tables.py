@@ -108,7 +108,8 @@ def test_a_writer_prunes_only_its_own_snapshots(spark, extract, tmp_path, monkey
 
 
 def test_csv_keeps_awkward_text(extract, lake):
-    texts = [None, "", " ", " padded\t", 'a,"b"', '""', "two\nlines", "cr\r\nlf\r", "back\\slash", "null", "#有効", "f" * 99_999]
+    texts = [None, "", " ", " padded\t", 'a,"b"', '""', "two\nlines", "cr\r\nlf\r", "back\\slash"]
+    texts += ["null", "#有効", "f" * 99_999]
     rows = [("AAA", *[text] * 5) for text in texts]
     lake.method_sample.replace(extract.table(schemas.METHOD_SAMPLE, rows))
     assert_same_rows(lake.method_sample.read().collect(), rows)
