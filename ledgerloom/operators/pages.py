@@ -51,17 +51,25 @@ def failed_pages(classified: DataFrame) -> DataFrame:
     return classified.where("outcome IN ('error', 'unreadable')")
 
 
-def page_records(classified: DataFrame) -> DataFrame:
-    """One row for each record, at ``pos`` in its page. Fields that have no column go to ``extra_fields``."""
+def unwrap_pages(classified: DataFrame) -> DataFrame:
+    """One row for each record, at ``pos`` in its page, and one without a position for each page that has none.
+
+    Record fields that have no column of their own go to ``extra_fields``.
+    """
     known = F.lit(list(EXPLORER_FIELDS.values()))
     extra = F.map_filter("fields", lambda name, _: ~F.array_contains(known, name))
     return (
-        _record_fields(classified.select("page_id", "token", "records"))
+        _record_fields(classified)
         .withColumn("extra_fields", extra)
         .selectExpr("* EXCEPT (fields)", *(f"fields['{field}'] AS {name}" for name, field in EXPLORER_FIELDS.items()))
     )
 
 
+def page_records(unwrapped: DataFrame) -> DataFrame:
+    """The rows of ``unwrap_pages`` that are records."""
+    return unwrapped.where("pos IS NOT NULL")
+
+
 def schema_drift(classified: DataFrame) -> DataFrame:
     """For each token and field name: in how many records it is present, blank or absent, and when it was sent."""
     fetch_date = utc_date(F.unix_seconds("fetched_at")).alias("date_utc")
@@ -138,7 +146,7 @@ def _response(has_array: bool) -> Column:
 
 def _record_fields(pages: DataFrame) -> DataFrame:
     """Replace ``records`` by one row for each, with ``pos`` and a map of ``fields`` that is null for a non-object."""
-    records = pages.selectExpr("* EXCEPT (records)", "posexplode(records) AS (pos, record)")
+    records = pages.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (pos, record)")
     return _computed_once(records, "fields", F.from_json("record", "map<string,string>")).drop("record")
 
 

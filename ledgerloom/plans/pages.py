@@ -21,13 +21,14 @@ def store_pages(landed: DataFrame, lake: Lake) -> None:
 
     What is already stored of a page is not stored again, so this can be repeated after a stop at any point.
     """
-    with cached(pages.classify_pages(landed)) as classified, cached(pages.page_records(classified)) as records:
+    with cached(pages.unwrap_pages(pages.classify_pages(landed))) as unwrapped:
+        records = pages.page_records(unwrapped)
         kept = cleaning.to_bronze(records.withColumn("load_kind", F.lit(LOAD_KIND)))
         run_together(
             lake.spark,
             lambda: lake.bronze.append_missing(kept, RECORD),
             lambda: lake.rejected_records.append_missing(cleaning.malformed(records), RECORD),
-            lambda: quarantine_pages(classified, lake),
+            lambda: quarantine_pages(unwrapped, lake),
         )
 
 

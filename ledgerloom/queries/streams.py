@@ -39,7 +39,7 @@ def stream_forward_dedup(spark: SparkSession, folder: str) -> DataFrame:
     inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
     in_time_order = "coalesce(try_cast(epoch_s AS BIGINT), 0)"
     _replay(ingestion.stream_daily_counts, inputs.feed(), schemas.FEED, in_time_order, inputs, lake)
-    return lake.daily_feed_counts.read().drop("month")
+    return lake.daily_feed_counts.read().drop("month", "batch_id")
 
 
 def stream_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The declared schema of every table that is read or written. Nothing is inferred from files."""
 
+import re
 from collections.abc import Mapping
 
 Schema = Mapping[str, str]
@@ -12,8 +13,9 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-def _columns(kind: str, names: str) -> dict[str, str]:
-    return dict.fromkeys(names.split(), kind)
+def _schema(columns: str) -> dict[str, str]:
+    """From "name type, name type" to a mapping, whose names can be selected and which ``|`` extends."""
+    return dict(column.split() for column in re.split(r",\s", columns))
 
 
 # Our column names, with the JSON field of an explorer's transaction record that fills each.
@@ -39,105 +41,114 @@ EXPLORER_FIELDS = {
     "cumulative_gas_used": "cumulativeGasUsed",
     "contract_address": "contractAddress",
 }
-
-_TOKEN = {"token": "string"}
-_MONTH = {"month": "string"}
-_DAY = {"date_utc": "date"}
-_WALLET = _TOKEN | {"address": "string"}
-_RANKED_WALLET = _TOKEN | {"place": "int", "address": "string"}
-_BLOCK_RANGE = {"start_block": "bigint", "end_block": "bigint", "sort_order": "string"}
-_CALL_TEXT = _columns(
-    "string", "tx_hash block_number block_hash epoch_s from_addr to_addr value input method_id function_name"
-)
-_PLACE_IN_PAGE = {"page_id": "bigint", "pos": "int"}
-_EXTRA_FIELDS = {"extra_fields": "map<string,string>"}
-_DEFECTS = {"defects": "array<struct<field:string,raw_text:string,reason:string>>"}
+_RECORD = dict.fromkeys(EXPLORER_FIELDS, "string")
 
 # Inputs
 
-TOKENS = _WALLET | {"supply": AMOUNT, "decimals": "int"}
-FEED = {"ingest_seq": "bigint"} | _TOKEN | dict.fromkeys(EXPLORER_FIELDS, "string")
-PAGES = {"page_id": "bigint"} | _TOKEN | {"fetched_at": "timestamp"} | _BLOCK_RANGE | {"body": "string"}
-FETCH_REQUESTS = {"request_id": "bigint"} | _TOKEN | _BLOCK_RANGE | {"row_budget": "int"}
-CONTRACT_CREATIONS = _columns("string", "contract_address creator tx_hash")
-CREATION_TXS = _columns("string", "tx_hash block_hex")
-ADDRESS_LABELS = _columns("string", "address entity_type")
+TOKENS = _schema(f"token string, address string, supply {AMOUNT}, decimals int")
+FEED = _schema("ingest_seq bigint, token string") | _RECORD
+PAGES = _schema(
+    """page_id bigint, token string, fetched_at timestamp, start_block bigint, end_block bigint, sort_order string,
+    body string"""
+)
+FETCH_REQUESTS = _schema(
+    "request_id bigint, token string, start_block bigint, end_block bigint, sort_order string, row_budget int"
+)
+CONTRACT_CREATIONS = _schema("contract_address string, creator string, tx_hash string")
+CREATION_TXS = _schema("tx_hash string, block_hex string")
+ADDRESS_LABELS = _schema("address string, entity_type string")
 
 # Ingestion
 
-_CURSOR_BLOCKS = _columns("bigint", "max_ingested_block min_ingested_block")
-CURSORS = (
-    _TOKEN | {"initialized": "boolean"} | _CURSOR_BLOCKS | {"history_status": "string", "creation_block": "bigint"}
+CURSORS = _schema(
+    """token string, initialized boolean, max_ingested_block bigint, min_ingested_block bigint, history_status string,
+    creation_block bigint"""
 )
-FEED_CURSORS = _TOKEN | _CURSOR_BLOCKS | {"rows_seen": "bigint"}
-DAILY_FEED_COUNTS = _TOKEN | _DAY | _columns("bigint", "fetched transactions") | _MONTH
 
-BRONZE_FROM_FEED = {"ingest_seq": "bigint"} | _TOKEN | _CALL_TEXT | _MONTH | {"load_kind": "string"}
-BRONZE_FROM_PAGES = _PLACE_IN_PAGE | _TOKEN | _CALL_TEXT | _MONTH
-BRONZE = BRONZE_FROM_FEED | _PLACE_IN_PAGE | _EXTRA_FIELDS | {"loaded_at": "timestamp"}
+_STORED_CALL = _schema(
+    """token string, tx_hash string, block_number string, block_hash string, epoch_s string, from_addr string,
+    to_addr string, value string, input string, method_id string, function_name string, month string"""
+)
+_PLACE_IN_PAGE = _schema("page_id bigint, pos int")
+_EXTRA_FIELDS = _schema("extra_fields map<string,string>")
+
+BRONZE_FROM_FEED = _schema("ingest_seq bigint") | _STORED_CALL | _schema("load_kind string")
+BRONZE_FROM_PAGES = _PLACE_IN_PAGE | _STORED_CALL
+BRONZE = BRONZE_FROM_FEED | _PLACE_IN_PAGE | _EXTRA_FIELDS | _schema("loaded_at timestamp")
+
+# Quarantine
+
+_DEFECTS = _schema("defects array<struct<field:string,raw_text:string,reason:string>>")
 
 REJECTED_FEED_ROWS = FEED | _DEFECTS
-REJECTED_RECORDS = _PLACE_IN_PAGE | _TOKEN | dict.fromkeys(EXPLORER_FIELDS, "string") | _EXTRA_FIELDS | _DEFECTS
-REJECTED_PAGES = PAGES | _columns("string", "outcome message detail")
+REJECTED_RECORDS = _PLACE_IN_PAGE | _schema("token string") | _RECORD | _EXTRA_FIELDS | _DEFECTS
+REJECTED_PAGES = PAGES | _schema("outcome string, message string, detail string")
 REJECTED_CALLS = BRONZE | _DEFECTS
 
 # Silver
 
-_DECODED_CALL = (
-    _TOKEN
-    | {"tx_hash": "string", "block_number": "bigint", "block_hash": "string", "epoch_s": "bigint"}
-    | _columns("string", "caller from_addr to_addr")
-    | {"value": "double"}
+_DECODED_CALL = _schema(
+    """token string, tx_hash string, block_number bigint, block_hash string, epoch_s bigint, caller string,
+    from_addr string, to_addr string, value double"""
+)
+
+TRANSFERS = _DECODED_CALL | _schema(f"amount_raw {AMOUNT}, month string")
+SILVER_TRANSFERS = TRANSFERS | _schema("decode_status string")
+OTHER_CALLS = _DECODED_CALL | _schema(
+    "input string, method_id string, function_name string, decoded_params string, month string"
+)
+METHOD_SAMPLE = _schema(
+    "token string, method_id string, function_name string, decoded_params string, tx_hash string, input string"
 )
-TRANSFERS = _DECODED_CALL | {"amount_raw": AMOUNT} | _MONTH
-SILVER_TRANSFERS = TRANSFERS | {"decode_status": "string"}
-OTHER_CALLS = _DECODED_CALL | _columns("string", "input method_id function_name decoded_params") | _MONTH
-METHOD_SAMPLE = _TOKEN | _columns("string", "method_id function_name decoded_params tx_hash input")
 
 # Token report
 
-_ACTIVE = _columns("bigint", "active_callers active_senders active_receivers")
-_NEW = _columns("bigint", "new_callers new_senders new_receivers")
-_MONTHLY_TOTALS = _TOKEN | _MONTH | {"tx_count": "bigint", "total_volume": "double"}
-_MONTHLY_SIZES = _columns("double", "avg_transfer_size med_transfer_size")
-_GROWTH = {"cum_tx_count": "bigint", "cum_volume": "double"} | _columns(
-    "bigint", "total_unique_callers total_unique_senders total_unique_receivers"
+_MONTHLY_TOTALS = _schema("token string, month string, tx_count bigint, total_volume double")
+_MONTHLY_SIZES = _schema("avg_transfer_size double, med_transfer_size double")
+_ACTIVE = _schema("active_callers bigint, active_senders bigint, active_receivers bigint")
+_NEW = _schema("new_callers bigint, new_senders bigint, new_receivers bigint")
+_GROWTH = _schema(
+    """cum_tx_count bigint, cum_volume double, total_unique_callers bigint, total_unique_senders bigint,
+    total_unique_receivers bigint"""
 )
 
 MONTHLY_METRICS = _MONTHLY_TOTALS | _MONTHLY_SIZES | _ACTIVE | _NEW | _GROWTH
 MONTHLY_DISPLAY = _MONTHLY_TOTALS | _MONTHLY_SIZES | _ACTIVE | _GROWTH
-LIVE_MONTHLY_METRICS = _MONTHLY_TOTALS | _ACTIVE | _NEW | {"batch_id": "bigint"}
-TOKEN_OVERVIEW = (
-    _TOKEN
-    | _columns("date", "first_date last_date")
-    | _columns("bigint", "tx_count unique_callers unique_senders unique_receivers")
-    | _columns("double", "min_value max_value mean_value median_value")
+TOKEN_OVERVIEW = _schema(
+    """token string, first_date date, last_date date, tx_count bigint, unique_callers bigint, unique_senders bigint,
+    unique_receivers bigint, min_value double, max_value double, mean_value double, median_value double"""
 )
-TOP_ACTIVE_ADDRESSES = _RANKED_WALLET | {"transfer_count": "bigint"}
-ACTIVITY_HEATMAP = _TOKEN | _MONTH | {f"day_{day}": "bigint" for day in range(1, 32)}
-ADDRESS_SKETCHES = _TOKEN | _DAY | {"tx_count": "bigint", "sketch": "binary"} | _MONTH
+TOP_ACTIVE_ADDRESSES = _schema("token string, place int, address string, transfer_count bigint")
+ACTIVITY_HEATMAP = _schema("token string, month string") | {f"day_{day}": "bigint" for day in range(1, 32)}
+ADDRESS_SKETCHES = _schema("token string, date_utc date, tx_count bigint, sketch binary, month string")
 
 # Wallet profiles
 
-LIFETIME_FIGURES = (
-    {"in_tx_count": "bigint", "in_vol": "double", "first_in_date": "date", "last_in_date": "date"}
-    | {"out_tx_count": "bigint", "out_vol": "double", "first_out_date": "date", "last_out_date": "date"}
-    | {"total_tx_count": "bigint"}
-    | _columns("double", "total_volume current_balance_approx net_flow")
+_LIFETIME_FIGURES = _schema(
+    """in_tx_count bigint, in_vol double, first_in_date date, last_in_date date,
+    out_tx_count bigint, out_vol double, first_out_date date, last_out_date date,
+    total_tx_count bigint, total_volume double, current_balance_approx double, net_flow double"""
+)
+
+WALLET_STATS = _schema("token string, address string") | _LIFETIME_FIGURES | _schema("entity_type string")
+TOP_HOLDERS = _schema("token string, place int, address string") | _LIFETIME_FIGURES
+LEDGER = _schema(
+    f"""token string, address string, date_utc date, daily_change double, balance double, change_raw {AMOUNT},
+    balance_raw {AMOUNT}, wealth_class string, status_simple string, action_class string, month string"""
+)
+HOLDER_KPIS = _schema("token string, total_addresses bigint, whales bigint, retail bigint, dust bigint")
+BALANCE_HISTORIES = _schema("token string, address string, date_utc date, balance double")
+DAILY_WEALTH_MIX = _schema("token string, date_utc date, wealth_class string, addresses bigint, percent double")
+DAILY_ACTION_MIX = _schema("token string, date_utc date, action_class string, addresses bigint, percent double")
+DAILY_STATUS_COUNTS = _schema(
+    "token string, date_utc date, status_simple string, addresses bigint, signed_addresses bigint"
 )
-WALLET_STATS = _WALLET | LIFETIME_FIGURES | {"entity_type": "string"}
-LIVE_WALLET_STATS = _WALLET | LIFETIME_FIGURES
-TOP_HOLDERS = _RANKED_WALLET | LIFETIME_FIGURES
-LEDGER = (
-    _WALLET
-    | _DAY
-    | _columns("double", "daily_change balance")
-    | _columns(AMOUNT, "change_raw balance_raw")
-    | _columns("string", "wealth_class status_simple action_class")
-    | _MONTH
+
+# Tables that streams keep
+
+FEED_CURSORS = _schema("token string, max_ingested_block bigint, min_ingested_block bigint, rows_seen bigint")
+DAILY_FEED_COUNTS = _schema(
+    "token string, date_utc date, fetched bigint, transactions bigint, batch_id bigint, month string"
 )
-HOLDER_KPIS = _TOKEN | _columns("bigint", "total_addresses whales retail dust")
-BALANCE_HISTORIES = _WALLET | _DAY | {"balance": "double"}
-DAILY_WEALTH_MIX = _TOKEN | _DAY | {"wealth_class": "string", "addresses": "bigint", "percent": "double"}
-DAILY_ACTION_MIX = _TOKEN | _DAY | {"action_class": "string", "addresses": "bigint", "percent": "double"}
-DAILY_STATUS_COUNTS = _TOKEN | _DAY | {"status_simple": "string"} | _columns("bigint", "addresses signed_addresses")
+LIVE_MONTHLY_METRICS = _MONTHLY_TOTALS | _ACTIVE | _NEW | _schema("batch_id bigint")
+LIVE_WALLET_STATS = _schema("token string, address string") | _LIFETIME_FIGURES

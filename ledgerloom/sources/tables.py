@@ -134,7 +134,9 @@ class Table:
         return reader.format(self.format).options(**self.options, partitionOverwriteMode="static").schema(declared)
 
     def _load(self, reader) -> DataFrame:
-        return self._reader(reader).load(self.path).selectExpr(*self.schema)
+        # A folder name cannot tell empty text from null, and of the two only the first is a possible token.
+        restored = {"token": "coalesce(token, '') AS token"} if "token" in self.partition_by else {}
+        return self._reader(reader).load(self.path).selectExpr(*(restored.get(name, name) for name in self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._grouped(rows.selectExpr(*self.schema)).write

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom import schemas
 from ledgerloom.functions.calendar import month_label, month_start, utc_date
 from ledgerloom.operators import activity, ledger, wallets
 from ledgerloom.operators.activity import ROLES
+from ledgerloom.operators.ledger import WALLET
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, listed
 from ledgerloom.plans.merge import apply_daily_changes
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.streaming.increments import add_increments, is_first_sighting, with_batch_time
 from ledgerloom.streaming.runner import start
 
 
@@ -25,7 +26,7 @@ def stream_wallet_stats(
     """Keep every wallet's lifetime statistics current. State holds the exact totals; a batch upserts its wallets."""
 
     def store(totals: DataFrame, _: int) -> None:
-        lake.live_wallet_stats.upsert(wallets.wallet_stats(materialize(totals), tokens), ledger.WALLET)
+        lake.live_wallet_stats.upsert(wallets.wallet_stats(materialize(totals), tokens), WALLET)
 
     return start(wallets.wallet_totals(listed(transfers, tokens)), store, lake, "wallet_stats", interval)
 
@@ -50,53 +51,61 @@ def stream_monthly_metrics(
 ) -> StreamingQuery:
     """Keep monthly activity and adoption current, with work in proportion to the batch and not to the history.
 
-    Each batch yields corrections that are added to the stored table. The table notes the last batch it has taken in,
-    and is replaced as a whole, so a repeated batch is not added twice.
+    Each batch yields increments to the stored table. They can be negative: when an older transfer moves an address's
+    first month, the month that had it as a newcomer loses one.
     """
     transfers = listed(transfers, tokens)
-    amounts = transfers.select("token", month_start(utc_date()).alias("month_start"), "value", F.lit(1).alias("moves"))
-    measures = [name for name in schemas.LIVE_MONTHLY_METRICS if name not in ("token", "month", "batch_id")]
+    amounts = transfers.select("token", month_start(utc_date()).alias("month_start"), "value", F.expr("1 AS moves"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        corrections = materialize(
-            batch.groupBy("token", month_label("month_start").alias("month")).agg(
-                F.expr("count(moves) AS tx_count"),
-                F.expr("coalesce(sum(value), 0) AS total_volume"),
-                *(F.expr(f"sum(if(role = '{role}', active, 0)) AS active_{role}") for role in ROLES),
-                *(F.expr(f"sum(if(role = '{role}', new, 0)) AS new_{role}") for role in ROLES),
-            )
+        batch = materialize(batch)
+        changes = batch.where("moves = 1").unionByName(_participant_changes(batch), allowMissingColumns=True)
+        increments = changes.groupBy("token", month_label("month_start").alias("month")).agg(
+            F.expr("count(moves) AS tx_count"),
+            F.expr("sum(value) AS total_volume"),
+            *(F.expr(f"sum(if(role = '{role}', active, 0)) AS active_{role}") for role in ROLES),
+            *(F.expr(f"sum(if(role = '{role}', new, 0)) AS new_{role}") for role in ROLES),
         )
-        stored = lake.live_monthly_metrics.read()
-        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
-            months = stored.drop("batch_id").unionByName(corrections).groupBy("token", "month")
-            totals = months.agg(*(F.sum(name).alias(name) for name in measures))
-            lake.live_monthly_metrics.save(totals.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        table = lake.live_monthly_metrics
+        table.save(add_increments(table.read(), increments, ["token", "month"], batch_id))
 
-    updates = _participant_corrections(transfers).unionByName(amounts, allowMissingColumns=True)
+    updates = _months_of_addresses(transfers).unionByName(amounts, allowMissingColumns=True)
     return start(updates, store, lake, "monthly_metrics", interval)
 
 
-def _participant_corrections(transfers: DataFrame) -> DataFrame:
-    """A stream of what to add to a month's ``active`` and ``new`` addresses in a role.
+def _months_of_addresses(transfers: DataFrame) -> DataFrame:
+    """A stream that tells, for each address in a batch and each role, ``all`` its months and the ``fresh`` ones.
 
-    State lists each address's months, and the time of the batch that brought each. A month brought by this batch
-    gains an active address. If it lies before all others, it also takes the newcomer from the month that had it.
+    State has a row for each month of an address, which knows the batch that brought it, and one without a month,
+    which lists them all.
     """
-    visits = activity.participations(transfers).dropDuplicates().withColumn("batch_time", F.current_timestamp())
-    histories = visits.groupBy("token", "role", "address").agg(
-        F.expr("collect_list(struct(month_start, batch_time)) AS visits")
+    visits = with_batch_time(activity.participations(transfers))
+    by_month_and_overall = visits.selectExpr("*", "stack(2, month_start, NULL) AS period").groupBy(*WALLET, "period")
+    fresh = (F.when(is_first_sighting(f"role = '{role}'"), F.col("period")).alias(f"fresh_{role}") for role in ROLES)
+    every = (
+        F.expr(f"collect_set(if(period IS NULL AND role = '{role}', month_start, NULL)) AS all_{role}")
+        for role in ROLES
     )
-    compared = histories.selectExpr(
-        "token",
-        "role",
-        "array_min(visits.month_start) AS first_now",
-        "array_min(filter(visits, visit -> visit.batch_time != current_timestamp()).month_start) AS first_before",
-        "inline(visits)",
+    return by_month_and_overall.agg(*fresh, *every).drop("period")
+
+
+def _participant_changes(batch: DataFrame) -> DataFrame:
+    """From a batch of ``_months_of_addresses``: what to add to a month's ``active`` and ``new`` addresses in a role."""
+    roles = (
+        f"struct('{role}' AS role, collect_list(fresh_{role}) AS fresh, flatten(collect_list(all_{role})) AS months)"
+        for role in ROLES
     )
-    return compared.selectExpr(
-        "token",
-        "role",
-        "month_start",
-        "int(batch_time = current_timestamp()) AS active",
-        "int(month_start = first_now) - int(month_start <=> first_before) AS new",
+    addresses = batch.where("moves IS NULL").groupBy(*WALLET).agg(F.array(*map(F.expr, roles)).alias("roles"))
+    return (
+        addresses.selectExpr("token", "inline(roles)")
+        .where("size(fresh) > 0")
+        .selectExpr("*", "array_min(months) AS first_now", "array_min(array_except(months, fresh)) AS first_before")
+        .withColumn("month_start", F.explode("months"))
+        .selectExpr(
+            "token",
+            "role",
+            "month_start",
+            "int(array_contains(fresh, month_start)) AS active",
+            "int(month_start = first_now) - int(month_start <=> first_before) AS new",
+        )
     )

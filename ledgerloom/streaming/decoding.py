@@ -12,23 +12,20 @@ from ledgerloom.operators.decoding import STANDARD_NAMES, FieldNames
 from ledgerloom.operators.registry import listed
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.streaming.increments import is_first_sighting, with_batch_time
 from ledgerloom.streaming.runner import start
 
 
 def first_transfers(bronze: DataFrame, tokens: DataFrame, names: FieldNames = STANDARD_NAMES) -> DataFrame:
     """A stream in update mode with each transfer once, in the batch that brings its transaction's first usable copy.
 
-    ``dropDuplicates`` would keep any one of a batch's copies; an aggregate keeps the earliest, and thins out copies
-    before the shuffle. Other calls are remembered too, so that a later copy cannot turn one into a transfer. There is
-    no watermark, because backfilled rows are old by design. State grows by one row for each transaction.
+    Other calls are remembered too, so that a later copy cannot turn one into a transfer. There is no watermark, because
+    backfilled rows are old by design. State therefore grows by one row for each transaction.
     """
     decoded = decoding.decode_as_transfers(cleaning.normalize(cleaning.well_formed(bronze)), tokens, names)
     details = F.struct(*(name for name in schemas.SILVER_TRANSFERS if name not in TRANSACTION))
-    transactions = decoded.withColumn("batch_time", F.current_timestamp()).groupBy(*TRANSACTION)
-    firsts = transactions.agg(
-        F.min_by(F.when(is_transfer(), details), "arrival").alias("details"),
-        F.expr("min(batch_time) = max(batch_time) AS is_new"),
-    )
+    earliest = F.min_by(F.when(is_transfer(), details), "arrival").alias("details")
+    firsts = with_batch_time(decoded).groupBy(*TRANSACTION).agg(earliest, is_first_sighting().alias("is_new"))
     return firsts.where("is_new AND details IS NOT NULL").select(*TRANSACTION, "details.*")
 
 

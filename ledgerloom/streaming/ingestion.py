@@ -11,6 +11,7 @@ from ledgerloom.operators.slicing import with_block
 from ledgerloom.plans.pages import store_pages
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.streaming.increments import add_increments, is_first_sighting, with_batch_time
 from ledgerloom.streaming.runner import start
 
 # How far the feed must have moved past the end of a day before that day's hashes are forgotten.
@@ -62,24 +63,26 @@ def stream_daily_counts(
 ) -> StreamingQuery:
     """Count each day's ``fetched`` rows and distinct ``transactions`` on a feed that only moves forward in time.
 
-    State covers the last few days only. Rows of a day that is already forgotten are not counted, so backfills belong
-    in the batch jobs.
+    State covers the last few days only. A row of a day that is already forgotten counts as fetched but not as a
+    transaction, so backfills belong in the batch jobs.
     """
     kept = cleaning.drop_failed(cleaning.drop_methods(cleaning.well_formed(listed(feed, tokens))))
     day_end = f"timestamp_seconds((try_cast(epoch_s AS BIGINT) DIV {SECONDS_PER_DAY} + 1) * {SECONDS_PER_DAY})"
     rows = kept.selectExpr("token", "lower(tx_hash) AS tx_hash", f"{day_end} AS day_end")
-    rows = rows.withWatermark("day_end", forget_after)
-
-    every = rows.selectExpr("token", "day_end", "false AS is_first")
-    first = rows.dropDuplicates().selectExpr("token", "day_end", "true AS is_first")
-    counts = (
-        every.unionByName(first)
-        .groupBy("token", "day_end")
-        .agg(F.expr("count_if(NOT is_first) AS fetched"), F.expr("count_if(is_first) AS transactions"))
-    )
 
-    def store(batch: DataFrame, _: int) -> None:
-        days = batch.withColumn("date_utc", utc_date(F.unix_seconds("day_end") - 1)).withColumn("month", month_label())
-        lake.daily_feed_counts.upsert(materialize(days), ["token", "date_utc"])
+    hashes = with_batch_time(rows).withWatermark("day_end", forget_after).groupBy(*cleaning.TRANSACTION, "day_end")
+    firsts = hashes.agg(is_first_sighting().alias("is_first")).where("is_first")
+    updates = firsts.unionByName(rows.selectExpr("*", "false AS is_first")).drop("tx_hash")
 
-    return start(counts, store, lake, "daily_feed_counts", interval)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("token", utc_date(F.unix_seconds("day_end") - 1).alias("date_utc")).agg(
+            F.expr("count_if(NOT is_first) AS fetched"), F.expr("count_if(is_first) AS transactions")
+        )
+        increments = materialize(days.withColumn("month", month_label()))
+        table = lake.daily_feed_counts
+        table.recover()
+        if months := table.partitions_of(increments):
+            keys = ["token", "date_utc", "month"]
+            table.rewrite(add_increments(table.read_partitions(months), increments, keys, batch_id))
+
+    return start(updates, store, lake, "daily_feed_counts", interval)

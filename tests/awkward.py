@@ -19,8 +19,8 @@ from tests.building import (
     transfer,
 )
 
-# Symbols that need escaping in a folder name, look like a number, or differ from a listed one only in case.
-_SYMBOLS = ["AAA", "AAA", "AAA", "a/b=c 1%", "007", "aaa"]
+# Symbols that need escaping in a folder name, look like a number, are empty, or differ from a listed one only in case.
+_SYMBOLS = ["AAA", "AAA", "AAA", "a/b=c 1%", "007", "aaa", ""]
 
 _SIGNATURES = [
     *[TRANSFER] * 6,
@@ -42,7 +42,7 @@ _SIGNATURES = [
 ]
 _WORDS = [0, 1, 2, 3, 7, 2**64, 10**30, 10**38, 2**256 - 1, "z" * 64, "é" * 64, "F" * 64, "abc"]
 _BAD_NUMBERS = [None, "", " 12", "0x1f", "12\n", "-1", "1.0", "١٢", "9" * 79]
-_AMOUNTS = [None, 0, 1, 9, 10, 10, 10, 9_999, 10_000, 10**6, 10**6, 10**35 + 1]
+_AMOUNTS = [None, -20, 0, 1, 9, 10, 10, 10, 9_999, 10_000, 10**6, 10**6, 10**35 + 1]
 
 
 def fill(extract: Extract, seed: int = 0) -> Extract:

@@ -54,7 +54,7 @@ def test_outcomes(extract):
 
 def test_records_keep_their_text_and_unknown_fields(extract):
     body = success({"hash": " 0xAb ", "blockNumber": 12, "value": 10**60, "to": None, "feeCap": "9", "Hash": None}, 5)
-    records = pages.page_records(classified(extract, [page(body)]))
+    records = pages.page_records(pages.unwrap_pages(classified(extract, [page(body), page(NOTHING_FOUND)])))
     found = records.select("pos", "tx_hash", "block_number", "value", "to_addr", "extra_fields").collect()
     assert list(map(tuple, found)) == [
         (0, " 0xAb ", "12", str(10**60), None, {"feeCap": "9", "Hash": None}),

@@ -55,7 +55,7 @@ def test_leaderboards_are_cut_before_the_shuffle(spark, sample_folder, plan_of):
 
 
 def test_filters_do_not_parse_a_page_again(spark, sample_folder, plan_of):
-    bronze = to_bronze(pages.page_records(pages.classify_pages(Inputs(spark, sample_folder).pages())))
+    bronze = to_bronze(pages.unwrap_pages(pages.classify_pages(Inputs(spark, sample_folder).pages())))
     assert plan_of(bronze).count("from_json(") == 3
 
 

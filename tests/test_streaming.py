@@ -87,4 +87,4 @@ def test_daily_counts_forget_old_days(spark, extract, lake):
 
     counts = lake.daily_feed_counts.read().selectExpr("string(date_utc)", "fetched", "transactions")
     assert_same_rows(counts.collect(), [(day, 15, 10) for day in days])
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 10]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [10]
