@@ -40,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.command(SparkSession.getActiveSession() or build_session(args.master, settings), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +117,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("--master", help="a Spark master such as local[8]; by default the one of spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, inputs: bool = True, lake: bool = True) -> ArgumentParser:

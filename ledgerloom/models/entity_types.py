@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import SECONDS_PER_DAY
+from ledgerloom.models.examples import weighted_examples
 from ledgerloom.operators.wallets import UNKNOWN_ENTITY
 from ledgerloom.scaling.joins import lookup
 from ledgerloom.sources.scratch import materialize
@@ -87,17 +88,18 @@ def predict_entity_types(transfers: DataFrame, tags: DataFrame, seed: int = 0) -
         .otherwise("train")
     )
     addresses = materialize(features.join(agreed_labels(tags), "address", "left").withColumn("split", split))
-    vectors = VectorAssembler(inputCols=features.columns[1:], outputCol="features").transform(addresses)
-    training = vectors.where("split = 'train'")
+    assembler = VectorAssembler(inputCols=features.columns[1:], outputCol="features")
+    training = addresses.where("split = 'train'")
 
     indexer = StringIndexer(inputCol="label", outputCol="type", stringOrderType="alphabetAsc").fit(training)
     types = list(indexer.labelsArray[0])
     if len(types) < 2:
         predicted = addresses.withColumn("predicted_type", F.lit(types[0] if types else UNKNOWN_ENTITY))
     else:
-        weights = materialize(training.groupBy("label").agg(F.expr("1 / count(*) AS weight")))
+        sizes = materialize(training.groupBy("label").agg(F.expr("count(*) AS size")))
+        examples = lookup(weighted_examples(training, [*assembler.getInputCols(), "label"]), sizes, ["label"])
+        examples = indexer.transform(assembler.transform(examples.withColumn("weight", F.expr("count / size"))))
         forest = RandomForestClassifier(labelCol="type", weightCol="weight", numTrees=40, maxDepth=7, seed=seed)
-        model = forest.fit(indexer.transform(lookup(training, weights, ["label"])))
         namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-        predicted = namer.transform(model.transform(vectors))
+        predicted = namer.transform(forest.fit(examples).transform(assembler.transform(addresses)))
     return predicted.select("address", "label", "split", "predicted_type")

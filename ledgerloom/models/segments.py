@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.models.examples import weighted_examples
 from ledgerloom.operators.ledger import WALLET, ledger_entries
 from ledgerloom.scaling.actions import cached
 from ledgerloom.sources.scratch import materialize
@@ -33,9 +34,7 @@ def wallet_rhythm(transfers: DataFrame) -> DataFrame:
 def segment_wallets(transfers: DataFrame, segments: int = SEGMENTS, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Add a k-means ``segment`` to ``wallet_rhythm``, learned on the standardised logarithms of its features.
 
-    Most wallets share their few small counts with many others, so the model is fitted to the distinct points with
-    their frequency as weight. That gives the same optimum for far less work. A further seed is tried only while the
-    best fit so far leaves a segment empty or explains too little.
+    A further seed is tried only while the best fit so far leaves a segment empty or explains too little.
     """
     wallets = materialize(wallet_rhythm(transfers))
     size, *moments = wallets.selectExpr(
@@ -49,7 +48,8 @@ def segment_wallets(transfers: DataFrame, segments: int = SEGMENTS, seeds: Seque
         return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(rows.withColumns(scaled))
 
     fits = {}
-    with cached(as_points(wallets.groupBy(*FEATURES).count()).select("features", "count")) as points:
+    points = as_points(weighted_examples(wallets, FEATURES)).select("features", "count")
+    with cached(points):
         for seed in seeds:
             fit = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.02, seed=seed).fit(points)
             # Every standardised feature adds one to the variance of a point.

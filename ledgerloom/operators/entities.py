@@ -51,37 +51,22 @@ def ownership_links(transfers: DataFrame, totals: DataFrame, rules: OwnershipRul
     Each group is linked as a star around the deposit address, collector or signer, never pair by pair.
     """
     payments = materialize(real_moves(transfers).select("from_addr", "to_addr").distinct())
-    signings = transfers.where("caller != from_addr AND amount_raw > 0").selectExpr("from_addr", "caller AS to_addr")
-    signings = materialize(signings.distinct())
-    degrees = materialize(_degrees(payments, signings))
-    services = materialize(
-        degrees.where(f"greatest(payees, payers, signed_for) >= {rules.service_counterparties}").select("address")
-    )
-    emptied = materialize(_emptied(totals, rules).join(degrees, "address"))
-
-    def having(links: DataFrame, end: str, addresses: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(links, addresses.selectExpr(f"address AS {end}"), [end], how)
+    # Anyone may sign a transfer of nothing out of any address, so only positive amounts say something.
+    signed = transfers.where("caller != from_addr AND amount_raw > 0")
+    signings = materialize(signed.selectExpr("from_addr", "caller AS to_addr").distinct())
 
-    def private(links: DataFrame) -> DataFrame:
-        return having(having(links, "from_addr", services, "left_anti"), "to_addr", services, "left_anti")
-
-    private_payments = materialize(private(payments))
-
-    private_counts = _degrees(private_payments, signings.limit(0)).selectExpr(
-        "address", "payees AS private_payees", "payers AS private_payers"
-    )
-    deposit_addresses = emptied.join(private_counts, "address").where(
-        f"prompt AND payees > 0 AND private_payees = 0 AND private_payers = payers AND payers <= {rules.private_circle}"
-    )
-    deposits = having(private_payments, "to_addr", deposit_addresses)
-
-    swept = having(private_payments, "from_addr", emptied.where("payees = 1"))
-    collectors = swept.groupBy(F.col("to_addr").alias("address")).count().where(f"count >= {rules.swept_addresses}")
-    sweeps = having(swept, "to_addr", collectors)
-
-    delegations = having(private(signings), "to_addr", degrees.where(f"signed_for <= {rules.private_circle}"))
-
-    found = {"deposit": deposits, "sweep": sweeps, "delegation": delegations}
+    degrees = materialize(_degrees(payments, signed_for=signings.select("to_addr")))
+    is_service = f"greatest(payees, payers, signed_for) >= {rules.service_counterparties}"
+    services = materialize(degrees.where(is_service).select("address"))
+    emptied = materialize(_emptied(totals, rules).join(degrees, "address"))
+    private_payments = materialize(_avoiding(payments, services))
+
+    private_keys = degrees.where(f"signed_for BETWEEN 1 AND {rules.private_circle}")
+    found = {
+        "deposit": _deposits(private_payments, emptied, rules),
+        "sweep": _sweeps(private_payments, emptied, rules),
+        "delegation": _ending_at(_avoiding(signings, services), "to_addr", private_keys),
+    }
     return union_all(links.withColumn("evidence", F.lit(kind)) for kind, links in found.items())
 
 
@@ -122,14 +107,34 @@ def resolve_owners(transfers: DataFrame, tokens: DataFrame, rules: OwnershipRule
     )
 
 
-def _degrees(payments: DataFrame, signings: DataFrame) -> DataFrame:
-    """For each address, how many it paid, was paid by and signed for."""
-    ties = payments.selectExpr("stack(2, from_addr, 'payees', to_addr, 'payers') AS (address, tie)").unionByName(
-        signings.selectExpr("to_addr AS address", "'signed_for' AS tie")
-    )
-    return ties.groupBy("address").agg(
-        *(F.expr(f"count_if(tie = '{tie}') AS {tie}") for tie in ("payees", "payers", "signed_for"))
-    )
+def _deposits(private_payments: DataFrame, emptied: DataFrame, rules: OwnershipRules) -> DataFrame:
+    private = _degrees(private_payments).selectExpr("address", "payees AS private_payees", "payers AS private_payers")
+    forwarders = emptied.join(private, "address").where("prompt AND payees > 0 AND private_payees = 0")
+    deposit_addresses = forwarders.where(f"private_payers = payers AND payers <= {rules.private_circle}")
+    return _ending_at(private_payments, "to_addr", deposit_addresses)
+
+
+def _sweeps(private_payments: DataFrame, emptied: DataFrame, rules: OwnershipRules) -> DataFrame:
+    swept = _ending_at(private_payments, "from_addr", emptied.where("payees = 1"))
+    return _ending_at(swept, "to_addr", _degrees(swept).where(f"payers >= {rules.swept_addresses}"))
+
+
+def _ending_at(links: DataFrame, end: str, addresses: DataFrame) -> DataFrame:
+    return lookup(links, addresses.selectExpr(f"address AS {end}"), [end], "left_semi")
+
+
+def _avoiding(links: DataFrame, addresses: DataFrame) -> DataFrame:
+    for end in ("from_addr", "to_addr"):
+        links = lookup(links, addresses.selectExpr(f"address AS {end}"), [end], "left_anti")
+    return links
+
+
+def _degrees(payments: DataFrame, **other_counts: DataFrame) -> DataFrame:
+    """For each address: its ``payees`` and ``payers``, and how often it is in each further one-column table."""
+    ends = payments.selectExpr("stack(2, from_addr, 'payees', to_addr, 'payers') AS (address, kind)")
+    others = (rows.toDF("address").withColumn("kind", F.lit(kind)) for kind, rows in other_counts.items())
+    counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("payees", "payers", *other_counts))
+    return union_all([ends, *others]).groupBy("address").agg(*counts)
 
 
 def _emptied(totals: DataFrame, rules: OwnershipRules) -> DataFrame:

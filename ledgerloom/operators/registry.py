@@ -1,5 +1,6 @@
 """The registry of tracked tokens, and what follows from a token's supply and decimals."""
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from decimal import Decimal
@@ -39,8 +40,13 @@ DEFAULT_BOUNDS = WealthBounds()
 
 def token_registry(spark: SparkSession, tokens: Iterable[Token]) -> DataFrame:
     """A registry from definitions in code, for those who do not keep it as a table."""
-    rows = [(token.symbol, token.address.lower(), Decimal(token.supply), token.decimals) for token in tokens]
-    return spark.createDataFrame(rows, schemas.ddl(schemas.TOKENS))
+    rows = [
+        {"token": token.symbol, "address": token.address.lower(), "supply": token.supply, "decimals": token.decimals}
+        for token in tokens
+    ]
+    # As a literal of the plan the registry has a known size, which a frame from ``createDataFrame`` lacks.
+    definitions = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schemas.ddl(schemas.TOKENS)}>>")
+    return spark.range(1).select(F.inline(definitions))
 
 
 def chosen(tokens: DataFrame, symbols: Sequence[str] | None) -> DataFrame:

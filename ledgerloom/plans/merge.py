@@ -33,10 +33,11 @@ def merge_transfers(new: DataFrame, lake: Lake) -> DataFrame:
 
     stored_keys = with_merge_key(table.read()).select(*MERGE_KEY, "month")
     outdated = materialize(lookup(stored_keys, new_keys, MERGE_KEY, "left_semi").distinct())
+    matched = outdated.select(*MERGE_KEY).distinct()
     gaining, losing = set(table.partitions_of(new)), set(table.partitions_of(outdated))
 
     def still_valid(partitions: set) -> DataFrame:
-        return lookup(with_merge_key(table.read_partitions(list(partitions))), new_keys, MERGE_KEY, "left_anti")
+        return lookup(with_merge_key(table.read_partitions(list(partitions))), matched, MERGE_KEY, "left_anti")
 
     if gaining:
         emptied = losing - gaining - set(table.partitions_of(still_valid(losing - gaining)))
@@ -44,7 +45,7 @@ def merge_transfers(new: DataFrame, lake: Lake) -> DataFrame:
         for partition in emptied:
             table.truncate(partition)
 
-    updated = outdated.select(*MERGE_KEY).distinct().withColumn("origin", F.lit("updated"))
+    updated = matched.withColumn("origin", F.lit("updated"))
     return new_keys.join(updated, list(MERGE_KEY), "left").fillna({"origin": "inserted"})
 
 

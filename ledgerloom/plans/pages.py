@@ -21,9 +21,12 @@ def store_pages(landed: DataFrame, lake: Lake) -> None:
 
     What is already stored of a page is not stored again, so this can be repeated after a stop at any point.
     """
-    with cached(pages.unwrap_pages(pages.classify_pages(landed))) as unwrapped:
-        records = pages.page_records(unwrapped)
-        kept = cleaning.to_bronze(records.withColumn("load_kind", F.lit(LOAD_KIND)))
+    unwrapped = pages.unwrap_pages(pages.classify_pages(landed))
+    records = pages.page_records(unwrapped)
+    kept = cleaning.to_bronze(records.withColumn("load_kind", F.lit(LOAD_KIND)))
+    with cached(unwrapped):
+        if not unwrapped.count():
+            return
         run_together(
             lake.spark,
             lambda: lake.bronze.append_missing(kept, RECORD),

@@ -23,10 +23,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Blocks that are lost with an executor are computed again."""
-    rows.persist()
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames that several actions read. Blocks that are lost with an executor are computed again.
+
+    List a frame after those it is computed from. Count it before actions that run together read it, or each of them
+    would set out to compute it.
+    """
+    for rows in frames:
+        rows.persist()
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for rows in reversed(frames):
+            rows.unpersist()

@@ -82,7 +82,9 @@ class SkewedRows:
         if self._kept is None:
             return dealt
         keys = [*self._on, "shard"]
-        return self._kept.enter_context(cached(dealt.repartition(*keys).sortWithinPartitions(*keys)))
+        arranged = dealt.repartition(*keys).sortWithinPartitions(*keys)
+        self._kept.enter_context(cached(arranged))
+        return arranged
 
     @cached_property
     def _busy_keys(self) -> DataFrame:

@@ -11,7 +11,8 @@ from ledgerloom.operators.ledger import daily_ledger
 from ledgerloom.queries import predictions
 from ledgerloom.queries.shared_sql import JOURNAL, LEDGER
 from ledgerloom.sources.inputs import Inputs
-from tests.building import token, transfer
+from tests import awkward
+from tests.building import address, token, transfer
 from tests.comparing import assert_same_rows, sql_rows
 
 
@@ -23,6 +24,16 @@ def test_entity_types_are_mostly_right_on_held_out_addresses(spark, sample_folde
     assert np.mean([np.mean(of_type) for of_type in hits.values()]) >= 0.6
 
 
+def test_held_out_tags_change_no_prediction(extract):
+    def predicted(test_type):
+        tags = [(address(n), test_type if n % 16 < 4 else "ab"[n % 2]) for n in range(60)]
+        found = predictions.entity_type_model(extract.spark, extract.write(address_labels=tags).folder)
+        return dict(found.select("address", "predicted_type").collect())
+
+    awkward.fill(extract)
+    assert predicted("a") == predicted("something else")
+
+
 def test_only_undisputed_training_tags_are_learned_from(extract):
     rows = [transfer("2024-01-01", "0xa", receiver, 1) for receiver in ("0xb", "0xc", "0x1", None)]
     tags = [("0xA", "bot"), ("0xa", "bot"), ("0xa", None), ("0xb", "bot"), ("0xb", "Bot")]

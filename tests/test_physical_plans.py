@@ -7,6 +7,7 @@ import pytest
 from ledgerloom import schemas
 from ledgerloom.operators import pages
 from ledgerloom.operators.cleaning import to_bronze
+from ledgerloom.operators.registry import Token, listed, token_registry
 from ledgerloom.queries import decoding, ingestion, reports, wallets
 from ledgerloom.sources.inputs import Inputs
 from tests.building import transfer
@@ -50,6 +51,12 @@ def test_only_the_needed_columns_are_read(spark, sample_folder, plan_of):
     assert "input:string" not in plan_of(decoding.function_distribution(spark, sample_folder), "formatted")
 
 
+def test_a_registry_from_code_is_broadcast(spark, sample_folder, plan_of):
+    tokens = token_registry(spark, [Token("AAA", "0xA", 10**37, None)])
+    assert tuple(tokens.first()) == ("AAA", "0xa", 10**37, None)
+    assert "Exchange hashpartitioning" not in plan_of(listed(Inputs(spark, sample_folder).transfers(), tokens))
+
+
 def test_leaderboards_are_cut_before_the_shuffle(spark, sample_folder, plan_of):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan_of(wallets.top_holders(spark, sample_folder)))
 
