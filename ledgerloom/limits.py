@@ -1,5 +1,7 @@
 """Session settings that choose between physical strategies. No result depends on them."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.ledgerloom.broadcastBytes"
@@ -14,3 +16,10 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task joins or sorts before the key is split up."""
     return int(spark.conf.get(TASK_ROWS, str(250_000)))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The amount of data that Spark aims to give one task after a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").strip().lower()
+    number, prefix = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)

@@ -105,49 +105,55 @@ def extract_fields(calls: DataFrame, names: FieldNames = STANDARD_NAMES, common:
     return _per_signature(calls, common, _field_slots(names)).withColumns(_field_values(names)).drop("layout")
 
 
-def resolve_parties(transfers: DataFrame) -> DataFrame:
-    """Name the signer ``caller``, and let the decoded sender and receiver replace the signer and the contract."""
-    return transfers.withColumnRenamed("from_addr", "caller").withColumns(
+def resolve_parties(calls: DataFrame) -> DataFrame:
+    """Name the signer ``caller``, and let a decoded sender and receiver replace the signer and the contract."""
+    return calls.withColumnRenamed("from_addr", "caller").withColumns(
         {"from_addr": F.coalesce("decoded_from", "caller"), "to_addr": F.coalesce("decoded_to", "to_addr")}
     )
 
 
-def scale_amounts(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
+def scale_amounts(calls: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add ``value`` in whole tokens and ``amount_raw`` in base units, which is null from 10^38 up.
 
-    A transfer without a decoded amount is taken to move as many whole tokens as its native value says.
+    A call without a decoded amount is taken to move as many whole tokens as its native value says.
     """
     word = F.col("amount_word")
     native_raw = times_power_of_ten(F.col("native_value"), F.col("decimals"))
-    exact = with_units(transfers, tokens).withColumn(
+    exact = with_units(calls, tokens).withColumn(
         "amount_raw", F.when(word.isNull(), native_raw).otherwise(words.to_decimal(word))
     )
     decoded = F.coalesce(F.col("amount_raw").cast("double"), words.to_double(word)) / F.col("unit")
-    return exact.withColumn("value", F.coalesce(F.when(word.isNotNull(), decoded), F.expr("double(native_value)")))
+    value = F.coalesce(F.when(word.isNotNull(), decoded), F.expr("double(native_value)"))
+    return exact.withColumn("value", value).drop("decimals", "unit")
 
 
-def decode_as_transfers(
+def decode_calls(
     calls: DataFrame, tokens: DataFrame, names: FieldNames = STANDARD_NAMES, common: DataFrame | None = None
 ) -> DataFrame:
-    """Add the columns of a transfer to normalized calls, with a ``decode_status`` that says how well that went."""
+    """Give the transfers among normalized calls their real parties and amount, and a ``decode_status``.
+
+    Any other call keeps its signer, its contract and its native value, whatever its parameters are named.
+    """
+    fields = ("decoded_from", "decoded_to", "amount_word", "flaw")
+    is_transfer = signatures.is_transfer()
+    extracted = extract_fields(calls, names, common).withColumns(
+        {field: F.when(is_transfer, F.col(field)) for field in fields}
+    )
     status = """CASE WHEN flaw IS NOT NULL THEN flaw
                      WHEN amount_raw IS NULL THEN 'overflow'
                      WHEN decoded_to IS NULL OR amount_word IS NULL THEN 'fallback'
                      ELSE 'ok' END"""
-    decoded = scale_amounts(resolve_parties(extract_fields(calls, names, common)), tokens)
-    return decoded.withColumns({"decode_status": F.expr(status), "month": month_label(utc_date())})
+    decoded = scale_amounts(resolve_parties(extracted), tokens)
+    return decoded.withColumns({"decode_status": F.expr(status), "month": month_label(utc_date())}).drop(*fields)
 
 
-def transfers(
-    calls: DataFrame, tokens: DataFrame, names: FieldNames = STANDARD_NAMES, common: DataFrame | None = None
-) -> DataFrame:
-    """The calls that are transfers, as rows of the silver table."""
-    decoded = decode_as_transfers(calls.where(signatures.is_transfer()), tokens, names, common)
-    return decoded.select(*schemas.SILVER_TRANSFERS)
+def only_transfers(decoded: DataFrame) -> DataFrame:
+    """The decoded calls that are transfers, as rows of the silver table."""
+    return decoded.where(signatures.is_transfer()).select(*schemas.SILVER_TRANSFERS)
 
 
 def other_calls(calls: DataFrame, common: DataFrame | None = None) -> DataFrame:
-    """All calls that are not transfers, those without a signature included, as rows of the silver table."""
+    """The normalized or decoded calls that are not transfers, unnamed ones included, as rows of the silver table."""
     others = with_decoded_params(calls.where(~signatures.is_transfer()), common)
     added = {"caller": F.col("from_addr"), "value": F.expr("double(native_value)"), "month": month_label(utc_date())}
     return others.withColumns(added).select(*schemas.OTHER_CALLS)
@@ -159,8 +165,8 @@ def compare_field_names(
     """The transfers as decoded with other parameter names, and whether that ``changed`` a party or the amount."""
     original = F.struct(*calls.columns).alias("original")
     outcome = F.struct("from_addr", "to_addr", "amount_raw")
-    standard = decode_as_transfers(calls.where(signatures.is_transfer()).select("*", original), tokens, common=common)
-    again = decode_as_transfers(standard.select("original.*", outcome.alias("standard")), tokens, names, common)
+    standard = decode_calls(calls.where(signatures.is_transfer()).select("*", original), tokens, common=common)
+    again = decode_calls(standard.select("original.*", outcome.alias("standard")), tokens, names, common)
     return again.select(*schemas.SILVER_TRANSFERS, (outcome != F.col("standard")).alias("changed"))
 
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.scaling.joins import SkewedRows, broadcast_if_small, lookup
+from ledgerloom.scaling.joins import SkewedRows, broadcast_if_small, is_small, lookup, narrowed_to
 from ledgerloom.sources.scratch import materialize
 
 
@@ -110,8 +110,12 @@ def _shortest_paths(edges: SkewedRows, sources: DataFrame) -> DataFrame:
     improved = [sources]
     while not improved[-1].isEmpty():
         offers = best(edges.join(improved[-1]).selectExpr("dst AS node", "hops + length AS hops", "source"))
-        known = union_all(improved).toDF("known", "known_hops", "known_source")
-        improved.append(materialize(offers.join(broadcast_if_small(known), no_better, "left_anti")))
+        known = union_all(improved)
+        if not is_small(known):
+            offers = materialize(offers)
+            known = narrowed_to(known, offers, ["node"])
+        known = broadcast_if_small(known.toDF("known", "known_hops", "known_source"))
+        improved.append(materialize(offers.join(known, no_better, "left_anti")))
     return best(union_all(improved))
 
 

@@ -46,6 +46,13 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Prepare a join of few rows to a large table: drop the table's other keys at the scan, ahead of any shuffle."""
+    if is_small(table) or not is_small(rows):
+        return table
+    return equi_join(table, F.broadcast(rows.select(*on).distinct()), on, "left_semi", null_safe)
+
+
 class SkewedRows:
     """Rows in which one key may be very frequent, such as an exchange among senders.
 
@@ -72,6 +79,7 @@ class SkewedRows:
         """An inner, left, semi or anti join of the rows to the table."""
         if is_small(table):
             return equi_join(self._rows, F.broadcast(table), self._on, how, self._null_safe)
+        table = narrowed_to(table, self._rows, self._on, self._null_safe)
         copied = self._with_shard(table, "explode(sequence(0, coalesce(shards, 1) - 1))")
         return equi_join(self._dealt, copied, [*self._on, "shard"], how, self._null_safe).drop("shard")
 

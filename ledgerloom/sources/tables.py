@@ -7,16 +7,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.scaling.joins import broadcast_if_small, equi_join, is_small
+from ledgerloom import limits
+from ledgerloom.scaling.joins import broadcast_if_small, equi_join, narrowed_to
 from ledgerloom.schemas import Schema, ddl
 from ledgerloom.sources import files
 
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
-# A write that reads less than this would be left to one or two tasks, and is spread over up to this many instead.
-_SMALL_WRITE_BYTES = 32 * 2**20
-_SMALL_WRITE_TASKS = 32
+# Rows take about this many times the room of the Parquet files that they were read from.
+_EXPANSION = 8
+_MOST_TASKS_FOR_SMALL_WRITE = 32
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -69,13 +70,12 @@ class Table:
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").save(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys their partition does not hold yet, so that repeating the call adds nothing."""
+        """Add those of some uniquely keyed rows that their partition lacks, so that a repeated call adds nothing."""
         self.recover()
         if self.exists():
             stored = self.read_partitions(self.partitions_of(rows)).select(*keys)
-            if is_small(rows):
-                stored = equi_join(stored, F.broadcast(rows.select(*keys)), keys, "left_semi", null_safe=True)
-            rows = equi_join(rows, stored.distinct(), keys, "left_anti", null_safe=True)
+            present = narrowed_to(stored, rows, keys, null_safe=True).distinct()
+            rows = equi_join(rows, present, keys, "left_anti", null_safe=True)
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -146,10 +146,11 @@ class Table:
         """Arrange rows so that a small partition gets one file, and a large one is split over many tasks."""
         if not self.partition_by:
             return rows
-        if files.input_bytes(rows) > _SMALL_WRITE_BYTES:
+        if files.input_bytes(rows) * _EXPANSION > limits.task_bytes(self.spark):
             return rows.hint("rebalance", *self.partition_by)
-        # Here the time goes into opening files, which several tasks can do side by side.
-        return rows.repartition(min(self.spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS), *self.partition_by)
+        # One task could take all these rows, but its time would go into opening files, which several do faster.
+        tasks = min(self.spark.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL_WRITE)
+        return rows.repartition(tasks, *self.partition_by)
 
     def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)

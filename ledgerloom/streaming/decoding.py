@@ -10,6 +10,8 @@ from ledgerloom.operators import cleaning, decoding
 from ledgerloom.operators.cleaning import TRANSACTION
 from ledgerloom.operators.decoding import STANDARD_NAMES, FieldNames
 from ledgerloom.operators.registry import listed
+from ledgerloom.plans.process import quarantine_calls
+from ledgerloom.scaling.actions import run_together
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.increments import is_first_sighting, with_batch_time
@@ -22,7 +24,7 @@ def first_transfers(bronze: DataFrame, tokens: DataFrame, names: FieldNames = ST
     Other calls are remembered too, so that a later copy cannot turn one into a transfer. There is no watermark, because
     backfilled rows are old by design. State therefore grows by one row for each transaction.
     """
-    decoded = decoding.decode_as_transfers(cleaning.normalize(cleaning.well_formed(bronze)), tokens, names)
+    decoded = decoding.decode_calls(cleaning.normalize(cleaning.well_formed(bronze)), tokens, names)
     details = F.struct(*(name for name in schemas.SILVER_TRANSFERS if name not in TRANSACTION))
     earliest = F.min_by(F.when(is_transfer(), details), "arrival").alias("details")
     firsts = with_batch_time(decoded).groupBy(*TRANSACTION).agg(earliest, is_first_sighting().alias("is_new"))
@@ -39,8 +41,11 @@ def stream_transfers(
 
     def store(batch: DataFrame, _: int) -> None:
         batch = materialize(batch)
-        lake.transfers.append_missing(batch.where("transfer IS NOT NULL").select("transfer.*"), TRANSACTION)
-        malformed = batch.where("rejected IS NOT NULL").select("rejected.*")
-        lake.rejected_calls.append_missing(malformed, cleaning.ARRIVAL_ORDER)
+        new, malformed = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("transfer", "rejected"))
+        run_together(
+            lake.spark,
+            lambda: lake.transfers.append_missing(new, TRANSACTION),
+            lambda: quarantine_calls(malformed, lake),
+        )
 
     return start(transfers.unionByName(rejected, allowMissingColumns=True), store, lake, "transfers", interval)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import limits
 from ledgerloom.scaling import graphs, ordering
 from ledgerloom.scaling.actions import run_together
-from ledgerloom.scaling.joins import equi_join, is_small, lookup
+from ledgerloom.scaling.joins import equi_join, is_small, lookup, narrowed_to
 from ledgerloom.scaling.numbering import Numbering
 from tests.building import configured
 from tests.comparing import assert_same_rows
@@ -46,6 +46,19 @@ def test_splitting_busy_keys_changes_no_join(spark, extract, as_if_huge, how):
     assert_same_rows(lookup(rows, table, ["key"], how, null_safe=True).collect(), expected.collect())
 
 
+def test_few_rows_pick_their_keys_out_of_a_large_table(spark, extract):
+    rows = extract.table("key long", [(5,), (5,), (None,), (-1,)])
+    table = spark.range(2_000_000).selectExpr("id AS key", "id * 2 AS twice")
+    assert narrowed_to(table, rows, ["key"]).count() == 1
+    assert_same_rows(lookup(rows, table, ["key"], "left").collect(), [(5, 10), (5, 10), (None, None), (-1, None)])
+
+
+@pytest.mark.parametrize(("setting", "size"), [("1000", 1000), ("256k", 2**18), ("64MB", 2**26), ("7b", 7)])
+def test_the_size_of_a_task_follows_the_session(spark, setting, size):
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": setting}):
+        assert limits.task_bytes(spark) == size
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_huge):
     rows = spark.range(0, 30_000, 1, 40).selectExpr("if(id % 3 = 0, 0, id) AS key")
     with configured(spark, {limits.TASK_ROWS: "250", "spark.sql.shuffle.partitions": "8"}):
