@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerloom.scaling.joins import SkewedRows, broadcast_if_small, is_small, lookup, narrowed_to
 from ledgerloom.sources.scratch import materialize
 
+# A search merges the results of its passes once it has this many, so that its plans do not grow with its depth.
+_MOST_LOOSE_RESULTS = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -80,24 +83,33 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for every node that distinct edges lead to from the sources ``(node, source)``.
 
-    Ties go to the lowest source. A node with a single way in is as far as its predecessor plus one, so chains of such
-    nodes are first folded into long edges; the search then takes one pass for each junction on a path, not each hop.
+    Ties go to the lowest source. Chains are first folded into long edges, so the search takes one pass for each
+    junction on a path and not for each hop.
     """
     sources = materialize(sources.selectExpr("node", "0L AS hops", "source"))
-    edges = lookup(edges.select("src", "dst"), sources.selectExpr("node AS dst"), ["dst"], "left_anti")
-    ways_in = edges.groupBy("dst").agg(F.expr("min(src) AS parent"), F.expr("count(*) AS ways"))
-    chained = follow_to_roots(ways_in.where("ways = 1").selectExpr("dst AS node", "parent"))
-
-    into_junctions = lookup(edges, chained.selectExpr("node AS dst"), ["dst"], "left_anti")
-    long_edges = (
-        lookup(into_junctions, chained.withColumnRenamed("node", "src"), ["src"], "left")
-        .groupBy(F.expr("coalesce(root, src) AS node"), "dst")
+    useful = lookup(edges.select("src", "dst"), sources.selectExpr("node AS dst"), ["dst"], "left_anti")
+    with SkewedRows(materialize(_fold_chains(useful)), ["node"]) as outgoing:
+        return _shortest_paths(outgoing, sources)
+
+
+def _fold_chains(edges: DataFrame) -> DataFrame:
+    """Replace each edge by a long one ``(node, dst, length)`` that starts at the last junction before it.
+
+    A shortest path never turns straight back. So if an edge's start has just one way in besides the edge's own end,
+    every such path arrives by that way. This finds chains in one direction and in both.
+    """
+    ways_in = edges.groupBy("dst").agg(F.min("src").alias("one"), F.max("src").alias("other"), F.count("*").alias("n"))
+    narrow = materialize(ways_in.where("n <= 2").selectExpr("dst AS src", "one", "other"))
+    only_way = "CASE WHEN one = other OR other = dst THEN one WHEN one = dst THEN other END AS before"
+    forced = lookup(edges, narrow, ["src"]).selectExpr("src", "dst", only_way).where("before != dst")
+    chains = follow_to_roots(
+        forced.selectExpr("struct(src, dst) AS node", "struct(before AS src, src AS dst) AS parent")
+    )
+    return (
+        edges.join(broadcast_if_small(chains.select("node.*", "root", "depth")), ["src", "dst"], "left")
+        .groupBy(F.expr("coalesce(root.src, src) AS node"), "dst")
         .agg(F.expr("min(coalesce(depth, 0)) + 1 AS length"))
     )
-    with SkewedRows(materialize(long_edges), ["node"]) as outgoing:
-        junctions = _shortest_paths(outgoing, sources)
-    along_chains = lookup(chained, junctions.withColumnRenamed("node", "root"), ["root"])
-    return junctions.unionByName(along_chains.selectExpr("node", "hops + depth AS hops", "source"))
 
 
 def _shortest_paths(edges: SkewedRows, sources: DataFrame) -> DataFrame:
@@ -107,16 +119,19 @@ def _shortest_paths(edges: SkewedRows, sources: DataFrame) -> DataFrame:
         return offers.groupBy("node").agg(F.expr("min(struct(hops, source)) AS best")).select("node", "best.*")
 
     no_better = F.expr("node = known AND (hops > known_hops OR hops = known_hops AND source >= known_source)")
-    improved = [sources]
-    while not improved[-1].isEmpty():
-        offers = best(edges.join(improved[-1]).selectExpr("dst AS node", "hops + length AS hops", "source"))
-        known = union_all(improved)
+    improved, results = sources, [sources]
+    while not improved.isEmpty():
+        if len(results) > _MOST_LOOSE_RESULTS:
+            results = [materialize(best(union_all(results)))]
+        offers = best(edges.join(improved).selectExpr("dst AS node", "hops + length AS hops", "source"))
+        known = union_all(results)
         if not is_small(known):
             offers = materialize(offers)
             known = narrowed_to(known, offers, ["node"])
         known = broadcast_if_small(known.toDF("known", "known_hops", "known_source"))
-        improved.append(materialize(offers.join(known, no_better, "left_anti")))
-    return best(union_all(improved))
+        improved = materialize(offers.join(known, no_better, "left_anti"))
+        results.append(improved)
+    return best(union_all(results))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, within: str, damping: float, iterations: int) -> DataFrame:

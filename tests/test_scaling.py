@@ -21,10 +21,11 @@ EDGES = "src long, dst long"
 
 
 def tangled_edges(seed: int) -> list[tuple[int, int]]:
-    """A hub, a long chain, a ring that nothing leads into, and random edges."""
+    """A hub, long chains in one and in both directions, a ring that nothing leads into, and random edges."""
     dice = random.Random(seed)
     hub = [(0, n) for n in range(1, 25)]
     chain = list(pairwise([3, *dice.sample(range(100, 140), 40), 60]))
+    chain += [edge for pair in pairwise([4, *range(300, 330), 61]) for edge in (pair, pair[::-1])]
     ring = [(200, 201), (201, 202), (202, 200), (202, 203), (203, 61)]
     scattered = [(dice.randrange(90), dice.randrange(90)) for _ in range(60)]
     return sorted({(src, dst) for src, dst in hub + chain + ring + scattered if src != dst})
@@ -126,8 +127,25 @@ def test_roots_are_found_however_deep_and_cycles_have_none(extract, as_if_huge):
     assert_same_rows(traced.collect(), [(n, 0, n) for n, _ in chain] + [(n, 0, 6) for n, _ in fan])
 
 
-def test_nearest_sources_match_breadth_first_search(extract, as_if_huge):
-    edges, sources = tangled_edges(3), {0: "b", 70: "a", 999: "alone"}
+def sparse_edges(seed: int) -> list[tuple[int, int]]:
+    """So few edges, half of them both ways, that the graph is mostly chains and forks; and a ladder of junctions."""
+    dice = random.Random(seed)
+    edges = [(dice.randrange(400), dice.randrange(400)) for _ in range(480)]
+    edges += [edge[::-1] for edge in edges[:240]] + [(70, node) for node in range(0, 400, 40)]
+    edges += [(0, 500), *((node, node + step) for node in range(500, 522) for step in (1, 2))]
+    return sorted({(src, dst) for src, dst in edges if src != dst})
+
+
+def test_nearest_sources_with_the_plans_for_huge_graphs(extract, as_if_huge):
+    assert_matches_breadth_first_search(extract, tangled_edges(3))
+
+
+def test_nearest_sources_in_a_deep_and_sparse_graph(extract):
+    assert_matches_breadth_first_search(extract, sparse_edges(5))
+
+
+def assert_matches_breadth_first_search(extract, edges):
+    sources = {0: "b", 70: "a", 999: "alone"}
     expected = frontier = {node: (0, name) for node, name in sources.items()}
     while frontier:
         offers = sorted((frontier[src], dst) for src, dst in edges if src in frontier and dst not in expected)
