@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom import schemas
 from ledgerloom.operators.cursors import DEFAULT_BUDGETS, Budgets
 from ledgerloom.operators.decoding import STANDARD_NAMES, WIDE_NAMES
-from ledgerloom.plans import ingest, pages, process, profile, report, workflow
+from ledgerloom.plans import ingest, merge, pages, process, profile, report, workflow
 from ledgerloom.queries import decoding, ingestion, network, predictions, reports, streams, wallets
 from ledgerloom.session import build_session
 from ledgerloom.sources.inputs import Inputs
@@ -67,8 +67,12 @@ def _ingest_pages(spark: SparkSession, args: Namespace) -> None:
 
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate and decode bronze into silver and its exports."""
-    names = WIDE_NAMES if args.wide_names else STANDARD_NAMES
-    process.process(Lake(spark, args.lake), Inputs(spark, args.input).tokens(), args.tokens, names)
+    process.process(Lake(spark, args.lake), Inputs(spark, args.input).tokens(), args.tokens, args.names)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the transfers in bronze into silver by transaction, keeping history that bronze lacks."""
+    merge.merge_bronze(Lake(spark, args.lake), Inputs(spark, args.input).tokens(), args.tokens, args.names)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -148,9 +152,17 @@ def _parser() -> ArgumentParser:
     landed = command("ingest-pages", _ingest_pages, inputs=False)
     landed.add_argument("--landing", required=True, help="the folder with the responses")
 
-    processing = command("process", _process)
-    processing.add_argument("--wide-names", action="store_true", help="also accept names such as _to and recipient")
-    for sub in (processing, command("report", _report), command("profile", _profile)):
+    decoders = command("process", _process), command("merge", _merge)
+    for sub in decoders:
+        sub.add_argument(
+            "--wide-names",
+            dest="names",
+            action="store_const",
+            const=WIDE_NAMES,
+            default=STANDARD_NAMES,
+            help="also accept parameter names such as _to and recipient",
+        )
+    for sub in (*decoders, command("report", _report), command("profile", _profile)):
         sub.add_argument("--tokens", nargs="+", metavar="SYMBOL", help="only these tokens")
 
     streaming = command("stream", _stream)

@@ -1,11 +1,15 @@
 """Bring stored tables up to date without rebuilding them. Each job can be repeated after a stop at any point."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import utc_date
+from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators import ledger
+from ledgerloom.operators.decoding import STANDARD_NAMES, FieldNames
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, listed
+from ledgerloom.plans.process import decoded_transfers
 from ledgerloom.scaling.joins import lookup
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize, scratch_space
@@ -19,6 +23,14 @@ def with_merge_key(transfers: DataFrame) -> DataFrame:
     return transfers.withColumn("hash_key", F.lower("tx_hash"))
 
 
+def merge_bronze(
+    lake: Lake, tokens: DataFrame, symbols: Sequence[str] | None = None, names: FieldNames = STANDARD_NAMES
+) -> None:
+    """Decode the lake's bronze and merge its transfers into silver, for a silver with history that bronze lacks."""
+    with scratch_space(lake.spark):
+        merge_transfers(materialize(decoded_transfers(lake.bronze.read(symbols), tokens, names)), lake)
+
+
 def merge_transfers(new: DataFrame, lake: Lake) -> DataFrame:
     """Merge transfers, one for each transaction, into silver. Each replaces all stored rows of its transaction.
 
@@ -31,13 +43,14 @@ def merge_transfers(new: DataFrame, lake: Lake) -> DataFrame:
     new = with_merge_key(new)
     new_keys = new.select(*MERGE_KEY)
 
-    stored_keys = with_merge_key(table.read()).select(*MERGE_KEY, "month")
+    gaining = set(table.partitions_of(new))
+    stored_keys = with_merge_key(table.read(_symbols(gaining))).select(*MERGE_KEY, "month")
     outdated = materialize(lookup(stored_keys, new_keys, MERGE_KEY, "left_semi").distinct())
     matched = outdated.select(*MERGE_KEY).distinct()
-    gaining, losing = set(table.partitions_of(new)), set(table.partitions_of(outdated))
+    losing = set(table.partitions_of(outdated))
 
-    def still_valid(partitions: set) -> DataFrame:
-        return lookup(with_merge_key(table.read_partitions(list(partitions))), matched, MERGE_KEY, "left_anti")
+    def still_valid(partitions: set[Row]) -> DataFrame:
+        return lookup(with_merge_key(table.read_partitions(partitions)), matched, MERGE_KEY, "left_anti")
 
     if gaining:
         emptied = losing - gaining - set(table.partitions_of(still_valid(losing - gaining)))
@@ -58,7 +71,9 @@ def refresh_ledger(
     """
     with scratch_space(lake.spark):
         days = materialize(listed(arrivals, tokens).select("token", utc_date().alias("date_utc")).distinct())
-        on_those_days = lookup(transfers.withColumn("date_utc", utc_date()), days, days.columns, "left_semi")
+        months = lake.ledger.partitions_of(days.withColumn("month", month_label()))
+        in_those_months = transfers.where(lake.transfers.is_in(months)).withColumn("date_utc", utc_date())
+        on_those_days = lookup(in_those_months, days, days.columns, "left_semi")
         apply_daily_changes(materialize(ledger.daily_changes(on_those_days)), tokens, lake.ledger, bounds)
 
 
@@ -67,6 +82,13 @@ def apply_daily_changes(
 ) -> None:
     """Put revised daily changes into a stored ledger, with all later balances and classes of the same wallets."""
     stored.recover()
+    if not stored.exists():
+        stored.replace(ledger.classify(ledger.running_balances(changes), tokens, bounds))
+        return
     with scratch_space(stored.spark):
-        restated = ledger.restate(stored.read(), changes, tokens, bounds)
-        stored.upsert(materialize(restated) if stored.exists() else restated, ledger.WALLET_DAY)
+        touched = _symbols(stored.partitions_of(changes.withColumn("month", month_label())))
+        stored.upsert(materialize(ledger.restate(stored.read(touched), changes, tokens, bounds)), ledger.WALLET_DAY)
+
+
+def _symbols(partitions: Iterable[Row]) -> list[str]:
+    return sorted({partition.token for partition in partitions})

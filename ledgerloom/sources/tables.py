@@ -1,17 +1,20 @@
 """Stored tables: plain partitioned folders, and the ways of writing them that are safe to repeat after a stop."""
 
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom import limits
 from ledgerloom.scaling.joins import broadcast_if_small, equi_join, narrowed_to
 from ledgerloom.schemas import Schema, ddl
 from ledgerloom.sources import files
 
+_Reader = DataFrameReader | DataStreamReader
+
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
@@ -57,10 +60,14 @@ class Table:
         """The partitions that rows belong to: one entry for each folder, however many rows there are."""
         return rows.select(*self.partition_by).distinct().collect()
 
-    def read_partitions(self, partitions: Sequence[Row]) -> DataFrame:
-        """The rows of these partitions. No file of any other is opened."""
+    def is_in(self, partitions: Iterable[Row]) -> Column:
+        """Whether a row belongs to one of these partitions. As a filter, it keeps all other folders unread."""
         names = ["/".join(value for value in partition if value is not None) for partition in partitions]
-        return self.read().where(F.concat_ws("/", *self.partition_by).isin(names))
+        return F.concat_ws("/", *self.partition_by).isin(names)
+
+    def read_partitions(self, partitions: Iterable[Row]) -> DataFrame:
+        """The rows of these partitions."""
+        return self.read().where(self.is_in(partitions))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every earlier file alone."""
@@ -104,7 +111,10 @@ class Table:
                 self._publish(staged)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows or replace the stored ones with the same keys. A key must never change its partition."""
+        """Insert rows or replace the stored ones with the same keys. A key must never change its partition.
+
+        The rows are read several times unless the table is new, so they should be stored.
+        """
         self.recover()
         if not self.exists():
             self._overwrite(rows)
@@ -119,7 +129,7 @@ class Table:
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}",
             args=partition.asDict(),
-            table=self._reader(self.spark.read).load(self.path),
+            table=self._configured(self.spark.read).option("partitionOverwriteMode", "static").load(self.path),
             nothing=empty_frame(self.spark, self.schema).drop(*self.partition_by),
         )
 
@@ -127,16 +137,16 @@ class Table:
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
-    def _reader(self, reader):
+    def _configured(self, reader: _Reader) -> _Reader:
         # Partition columns go last, as Spark will find them, so that a stream can start on an empty folder.
         names = [name for name in self.schema if name not in self.partition_by] + list(self.partition_by)
         declared = ddl({name: self.schema[name] for name in names})
-        return reader.format(self.format).options(**self.options, partitionOverwriteMode="static").schema(declared)
+        return reader.format(self.format).options(**self.options).schema(declared)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: _Reader) -> DataFrame:
         # A folder name cannot tell empty text from null, and of the two only the first is a possible token.
         restored = {"token": "coalesce(token, '') AS token"} if "token" in self.partition_by else {}
-        return self._reader(reader).load(self.path).selectExpr(*(restored.get(name, name) for name in self.schema))
+        return self._configured(reader).load(self.path).selectExpr(*(restored.get(name, name) for name in self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._grouped(rows.selectExpr(*self.schema)).write
