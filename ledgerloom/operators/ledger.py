@@ -11,7 +11,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.amounts import exact_sum, negated, whole_tokens
 from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, with_class_bounds
-from ledgerloom.scaling.joins import broadcast_if_small, equi_join
+from ledgerloom.scaling.joins import equi_join
 
 # The address leads because Spark sorts by a short prefix of the first key, and compares whole rows only on a tie.
 WALLET = ("address", "token")
@@ -98,23 +98,19 @@ def with_opening_class(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("opening_class", F.lag("wealth_class", 1, "New").over(wallet_history()))
 
 
-def restate(
-    ledger: DataFrame, changes: DataFrame, tokens: DataFrame, bounds: WealthBounds = DEFAULT_BOUNDS
-) -> DataFrame:
-    """The ledger rows that follow from revised daily changes: each revised wallet's, from its first revised day on.
+def restated_balances(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """The running balances of a ledger with revised daily changes. From its first on, a wallet's days are ``affected``.
 
     A revised change is the day's whole net, not an addition to it, so applying it a second time does no harm.
     """
-    stored = of_wallets(ledger, broadcast_if_small(changes.select(*WALLET).distinct()))
     merged = (
-        stored.selectExpr(*WALLET_DAY, "change_raw", "false AS revised")
+        ledger.selectExpr(*WALLET_DAY, "change_raw", "false AS revised")
         .unionByName(changes.selectExpr(*WALLET_DAY, "change_raw", "true AS revised"))
         .repartition(*WALLET)
         .groupBy(*WALLET_DAY)
         .agg(F.max_by("change_raw", "revised").alias("change_raw"), F.max("revised").alias("revised"))
     )
-    balances = running_balances(merged).withColumn("affected", F.max("revised").over(wallet_history()))
-    return classify(balances.where("affected"), tokens, bounds)
+    return running_balances(merged).withColumn("affected", F.max("revised").over(wallet_history()))
 
 
 def _wealth_class() -> Column:

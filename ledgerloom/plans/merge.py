@@ -10,7 +10,7 @@ from ledgerloom.operators import ledger
 from ledgerloom.operators.decoding import STANDARD_NAMES, FieldNames
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, listed
 from ledgerloom.plans.process import decoded_transfers
-from ledgerloom.scaling.joins import lookup
+from ledgerloom.scaling.joins import broadcast_if_small, is_small, lookup, narrowed_to
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize, scratch_space
 from ledgerloom.sources.tables import Table
@@ -80,14 +80,27 @@ def refresh_ledger(
 def apply_daily_changes(
     changes: DataFrame, tokens: DataFrame, stored: Table, bounds: WealthBounds = DEFAULT_BOUNDS
 ) -> None:
-    """Put revised daily changes into a stored ledger, with all later balances and classes of the same wallets."""
+    """Put revised daily changes into a stored ledger, with all later balances and classes of the same wallets.
+
+    For few changes, their wallets are picked out and only the months in which those have later rows are rewritten.
+    Picking out many would cost more shuffles than it saves, so then whole tokens are restated.
+    """
     stored.recover()
     if not stored.exists():
         stored.replace(ledger.classify(ledger.running_balances(changes), tokens, bounds))
         return
-    with scratch_space(stored.spark):
-        touched = _symbols(stored.partitions_of(changes.withColumn("month", month_label())))
-        stored.upsert(materialize(ledger.restate(stored.read(touched), changes, tokens, bounds)), ledger.WALLET_DAY)
+
+    changes = changes.withColumn("month", month_label())
+    history = stored.read(_symbols(stored.partitions_of(changes)))
+    if is_small(changes):
+        own_history = narrowed_to(history, changes, ledger.WALLET, null_safe=True)
+        affected = ledger.restated_balances(own_history, changes).where("affected")
+        with scratch_space(stored.spark):
+            stored.upsert(materialize(ledger.classify(affected, tokens, bounds)), ledger.WALLET_DAY)
+    else:
+        since = broadcast_if_small(changes.groupBy("token").agg(F.min("month").alias("since")), bounded_by=tokens)
+        restated = ledger.classify(ledger.restated_balances(history, changes), tokens, bounds)
+        stored.rewrite(restated.join(since, "token").where("month >= since"))
 
 
 def _symbols(partitions: Iterable[Row]) -> list[str]:

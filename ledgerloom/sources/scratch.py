@@ -42,13 +42,13 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         space.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, store them as Parquet and read them back.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute the rows now, store them as Parquet and read them back, in their own or another session.
 
     This cuts the lineage as ``checkpoint()`` does. Unlike a checkpoint, the result has a known size, so that joins
     can tell whether to broadcast it, and readers skip the columns they do not need.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = new_folder(spark, "table").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

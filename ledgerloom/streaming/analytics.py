@@ -15,9 +15,8 @@ from ledgerloom.operators.ledger import WALLET
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, listed
 from ledgerloom.plans.merge import apply_daily_changes
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.increments import add_increments, is_first_sighting, with_batch_time
-from ledgerloom.streaming.runner import start
+from ledgerloom.streaming.runner import detach, start
 
 
 def stream_wallet_stats(
@@ -26,7 +25,7 @@ def stream_wallet_stats(
     """Keep every wallet's lifetime statistics current. State holds the exact totals; a batch upserts its wallets."""
 
     def store(totals: DataFrame, _: int) -> None:
-        lake.live_wallet_stats.upsert(wallets.wallet_stats(materialize(totals), tokens), WALLET)
+        lake.live_wallet_stats.upsert(wallets.wallet_stats(detach(totals, lake), tokens), WALLET)
 
     return start(wallets.wallet_totals(listed(transfers, tokens)), store, lake, "wallet_stats", interval)
 
@@ -41,7 +40,7 @@ def stream_ledger(
     """Keep the ledger current. State holds each wallet's daily net; a batch restates its wallets from those days on."""
 
     def store(changes: DataFrame, _: int) -> None:
-        apply_daily_changes(materialize(changes), tokens, lake.live_ledger, bounds)
+        apply_daily_changes(detach(changes, lake), tokens, lake.live_ledger, bounds)
 
     return start(ledger.daily_changes(listed(transfers, tokens)), store, lake, "ledger", interval)
 
@@ -58,7 +57,7 @@ def stream_monthly_metrics(
     amounts = transfers.select("token", month_start(utc_date()).alias("month_start"), "value", F.expr("1 AS moves"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = detach(batch, lake)
         changes = batch.where("moves = 1").unionByName(_participant_changes(batch), allowMissingColumns=True)
         increments = changes.groupBy("token", month_label("month_start").alias("month")).agg(
             F.expr("count(moves) AS tx_count"),

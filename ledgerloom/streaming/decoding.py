@@ -13,9 +13,8 @@ from ledgerloom.operators.registry import listed
 from ledgerloom.plans.process import quarantine_calls
 from ledgerloom.scaling.actions import run_together
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.increments import is_first_sighting, with_batch_time
-from ledgerloom.streaming.runner import start
+from ledgerloom.streaming.runner import detach, start
 
 
 def first_transfers(bronze: DataFrame, tokens: DataFrame, names: FieldNames = STANDARD_NAMES) -> DataFrame:
@@ -40,7 +39,7 @@ def stream_transfers(
     rejected = cleaning.malformed(listed(bronze, tokens)).select(F.struct("*").alias("rejected"))
 
     def store(batch: DataFrame, _: int) -> None:
-        batch = materialize(batch)
+        batch = detach(batch, lake)
         new, malformed = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("transfer", "rejected"))
         run_together(
             lake.spark,

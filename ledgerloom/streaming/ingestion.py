@@ -10,9 +10,8 @@ from ledgerloom.operators.registry import listed
 from ledgerloom.operators.slicing import with_block
 from ledgerloom.plans.pages import store_pages
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.increments import add_increments, is_first_sighting, with_batch_time
-from ledgerloom.streaming.runner import start
+from ledgerloom.streaming.runner import detach, start
 
 # How far the feed must have moved past the end of a day before that day's hashes are forgotten.
 FORGET_AFTER = "2 days"
@@ -43,7 +42,7 @@ def stream_cursors(feed: DataFrame, tokens: DataFrame, lake: Lake, interval: str
         loaded = lake.cursors.read().where("initialized AND max_ingested_block > 0").withColumn("rows_seen", F.lit(0))
         streamed = lake.feed_cursors.read().where("rows_seen > 0")
         widest = (
-            materialize(batch)
+            detach(batch, lake)
             .unionByName(streamed)
             .unionByName(loaded.select(*batch.columns))
             .groupBy("token")
@@ -78,7 +77,7 @@ def stream_daily_counts(
         days = batch.groupBy("token", utc_date(F.unix_seconds("day_end") - 1).alias("date_utc")).agg(
             F.expr("count_if(NOT is_first) AS fetched"), F.expr("count_if(is_first) AS transactions")
         )
-        increments = materialize(days.withColumn("month", month_label()))
+        increments = detach(days.withColumn("month", month_label()), lake)
         table = lake.daily_feed_counts
         table.recover()
         if months := table.partitions_of(increments):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import scratch_space
+from ledgerloom.sources.scratch import materialize, scratch_space
 
 
 def start(
@@ -25,3 +25,11 @@ def start(
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", lake.checkpoint(name))
     timing = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**timing).foreachBatch(store_batch).start()
+
+
+def detach(batch: DataFrame, lake: Lake) -> DataFrame:
+    """Store the output of a stateful batch, so that reading it again does not run the stream's state again.
+
+    It is read back in the lake's session, because Spark turns adaptive execution off in that of a stateful stream.
+    """
+    return materialize(batch, lake.spark)

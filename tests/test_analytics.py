@@ -99,7 +99,10 @@ def test_profiles(inputs, lake):
     assert_same_rows(on_february_2(lake.daily_action_mix), [("Accumulating", 2, 50.0), ("Completely Sold", 2, 50.0)])
 
 
-def test_a_refresh_restates_later_days_and_can_be_repeated(inputs, lake):
+@pytest.mark.parametrize("many_changes", [False, True])
+def test_a_refresh_restates_later_days_and_can_be_repeated(inputs, lake, request, many_changes):
+    if many_changes:
+        request.getfixturevalue("as_if_huge")
     transfers, tokens = inputs.listed_transfers(), inputs.tokens()
     is_late = "value IN (2000000, 10)"
     lake.ledger.replace(ledger.daily_ledger(transfers.where(f"NOT {is_late}"), tokens))
