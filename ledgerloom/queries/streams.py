@@ -1,7 +1,10 @@
 """Queries that play an extract through a stream, with a stop and a restart half-way, and return what it stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import schemas
 from ledgerloom.sources.inputs import Inputs
@@ -10,6 +13,8 @@ from ledgerloom.sources.tables import Table
 from ledgerloom.streaming import analytics, decoding, ingestion
 from ledgerloom.streaming.replay import replay
 
+_Job = Callable[[DataFrame, DataFrame, Lake], StreamingQuery]
+
 
 def stream_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze, after the explorer's responses have landed one delivery after another."""
@@ -59,13 +64,13 @@ def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return lake.live_ledger.read().select("token", "address", "date_utc", "balance_raw", "wealth_class")
 
 
-def _replay_transfers(job, spark: SparkSession, folder: str) -> Lake:
+def _replay_transfers(job: _Job, spark: SparkSession, folder: str) -> Lake:
     """Hashes say nothing about time, so in their order every delivery brings transfers older than the last one's."""
     inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
     _replay(job, inputs.transfers(), schemas.TRANSFERS, "hash(tx_hash)", inputs, lake)
     return lake
 
 
-def _replay(job, rows: DataFrame, schema: schemas.Schema, order: str, inputs: Inputs, lake: Lake) -> None:
+def _replay(job: _Job, rows: DataFrame, schema: schemas.Schema, order: str, inputs: Inputs, lake: Lake) -> None:
     landing = Table(lake.spark, f"{lake.root}/landing", schema)
     replay(rows, F.expr(order), landing, lambda stream: job(stream, inputs.tokens(), lake))

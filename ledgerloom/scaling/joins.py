@@ -59,7 +59,8 @@ class SkewedRows:
     They are joined to tables with one or a few rows for a key. A small table is broadcast. For a large one, the rows
     of each busy key are dealt into shards of about one task's work, and the table's row is copied to every shard.
 
-    Use it in a ``with`` block to join many tables in turn: the rows are then shuffled once and kept that way.
+    Pass only the columns that are needed. Use it in a ``with`` block to join many tables in turn: the rows are then
+    shuffled once and kept that way.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], null_safe: bool = False):
@@ -85,8 +86,9 @@ class SkewedRows:
 
     @cached_property
     def _dealt(self) -> DataFrame:
-        # A row's input partition is the same when a task is retried, and also separates rows that are exact copies.
-        dealt = self._with_shard(self._rows, "pmod(spark_partition_id(), coalesce(shards, 1))")
+        # Unlike a random number, this is the same when a task is retried. The partition separates exact copies.
+        salt = f"xxhash64(spark_partition_id(), {', '.join(f'`{name}`' for name in self._rows.columns)})"
+        dealt = self._with_shard(self._rows, f"if(shards IS NULL, 0, int(pmod({salt}, shards)))")
         if self._kept is None:
             return dealt
         keys = [*self._on, "shard"]

@@ -60,8 +60,9 @@ def test_the_size_of_a_task_follows_the_session(spark, setting, size):
         assert limits.task_bytes(spark) == size
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_huge):
-    rows = spark.range(0, 30_000, 1, 40).selectExpr("if(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize(("partitions", "payload"), [(40, "'exact copies'"), (1, "id")])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_huge, partitions, payload):
+    rows = spark.range(0, 30_000, 1, partitions).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{payload} AS payload")
     with configured(spark, {limits.TASK_ROWS: "250", "spark.sql.shuffle.partitions": "8"}):
         joined = lookup(rows, spark.range(30_000).toDF("key"), ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
