@@ -45,15 +45,14 @@ def ownership_links(transfers: DataFrame, totals: DataFrame, rules: OwnershipRul
 
     - ``deposit``: an address promptly forwards all that it gets from a few private senders to services. It is their
       account there, so they are one customer.
-    - ``sweep``: several addresses each paid only one private collector, and paid it all they had.
-    - ``delegation``: a private key signs transfers out of a few other addresses.
+    - ``sweep``: several addresses, at least half of a private collector's payers, paid it all they had and nobody else.
+    - ``delegation``: a private key signs transfers out of a few other addresses. One such call could be any purchase,
+      so it must be repeated, or the two addresses must also have paid one another.
 
     Each group is linked as a star around the deposit address, collector or signer, never pair by pair.
     """
     payments = materialize(real_moves(transfers).select("from_addr", "to_addr").distinct())
-    # Anyone may sign a transfer of nothing out of any address, so only positive amounts say something.
-    signed = transfers.where("caller != from_addr AND amount_raw > 0")
-    signings = materialize(signed.selectExpr("from_addr", "caller AS to_addr").distinct())
+    signings = materialize(_signings(transfers))
 
     degrees = materialize(_degrees(payments, signed_for=signings.select("to_addr")))
     is_service = f"greatest(payees, payers, signed_for) >= {rules.service_counterparties}"
@@ -61,11 +60,10 @@ def ownership_links(transfers: DataFrame, totals: DataFrame, rules: OwnershipRul
     emptied = materialize(_emptied(totals, rules).join(degrees, "address"))
     private_payments = materialize(_avoiding(payments, services))
 
-    private_keys = degrees.where(f"signed_for BETWEEN 1 AND {rules.private_circle}")
     found = {
         "deposit": _deposits(private_payments, emptied, rules),
-        "sweep": _sweeps(private_payments, emptied, rules),
-        "delegation": _ending_at(_avoiding(signings, services), "to_addr", private_keys),
+        "sweep": _sweeps(private_payments, emptied, degrees, rules),
+        "delegation": _delegations(_avoiding(signings, services), private_payments, degrees, rules),
     }
     return union_all(links.withColumn("evidence", F.lit(kind)) for kind, links in found.items())
 
@@ -107,6 +105,13 @@ def resolve_owners(transfers: DataFrame, tokens: DataFrame, rules: OwnershipRule
     )
 
 
+def _signings(transfers: DataFrame) -> DataFrame:
+    """Links from an address to each other that signed for it. Anyone may sign a transfer of nothing."""
+    signed = transfers.where("caller != from_addr AND amount_raw > 0")
+    repeated = F.expr("min(lower(tx_hash)) != max(lower(tx_hash)) AS repeated")
+    return signed.groupBy("from_addr", F.expr("caller AS to_addr")).agg(repeated)
+
+
 def _deposits(private_payments: DataFrame, emptied: DataFrame, rules: OwnershipRules) -> DataFrame:
     private = _degrees(private_payments).selectExpr("address", "payees AS private_payees", "payers AS private_payers")
     forwarders = emptied.join(private, "address").where("prompt AND payees > 0 AND private_payees = 0")
@@ -114,9 +119,20 @@ def _deposits(private_payments: DataFrame, emptied: DataFrame, rules: OwnershipR
     return _ending_at(private_payments, "to_addr", deposit_addresses)
 
 
-def _sweeps(private_payments: DataFrame, emptied: DataFrame, rules: OwnershipRules) -> DataFrame:
+def _sweeps(private_payments: DataFrame, emptied: DataFrame, degrees: DataFrame, rules: OwnershipRules) -> DataFrame:
     swept = _ending_at(private_payments, "from_addr", emptied.where("payees = 1"))
-    return _ending_at(swept, "to_addr", _degrees(swept).where(f"payers >= {rules.swept_addresses}"))
+    receivers = swept.groupBy(F.expr("to_addr AS address")).agg(F.expr("count(*) AS swept")).join(degrees, "address")
+    return _ending_at(swept, "to_addr", receivers.where(f"swept >= {rules.swept_addresses} AND 2 * swept >= payers"))
+
+
+def _delegations(
+    private_signings: DataFrame, private_payments: DataFrame, degrees: DataFrame, rules: OwnershipRules
+) -> DataFrame:
+    signers = degrees.where(f"signed_for BETWEEN 1 AND {rules.private_circle}")
+    either_way = "stack(2, from_addr, to_addr, to_addr, from_addr) AS (from_addr, to_addr)"
+    acquainted = private_payments.selectExpr(either_way, "true AS paid").distinct()
+    candidates = _ending_at(private_signings, "to_addr", signers).join(acquainted, ["from_addr", "to_addr"], "left")
+    return candidates.where("repeated OR paid").select("from_addr", "to_addr")
 
 
 def _ending_at(links: DataFrame, end: str, addresses: DataFrame) -> DataFrame:

@@ -20,12 +20,21 @@ def test_planted_owners_are_found_and_lookalikes_are_not(extract):
         # Two wallets collect an airdrop and are swept.
         *(transfer(DAY, "exchange", f"farm {n}", 10) for n in (1, 2)),
         *(transfer(DAY, f"farm {n}", "farm", 10) for n in (1, 2)),
-        # A private key signs for the collector, which joins it to the sweep.
-        transfer(DAY, "farm", "exchange", 1, caller="farm key"),
+        # A private key signs twice for the collector, which joins it to the sweep.
+        *(transfer(DAY, "farm", "exchange", 1, caller="farm key") for _ in range(2)),
+        # A wallet funds another and signs for it.
+        transfer(DAY, "frank", "frank vault", 9),
+        transfer(DAY, "frank vault", "exchange", 1, caller="frank"),
+        # A stranger signs once, and the row was stored twice.
+        *[transfer(DAY, "erin", "exchange", 1, caller="carol")] * 2,
         # A shop passes its takings on only much later, and keeps its customers apart.
         transfer(DAY, "bob", "shop", 5),
         transfer(DAY, "carol", "shop", 5),
-        transfer(MUCH_LATER, "shop", "exchange", 10),
+        transfer(DAY, "dave", "shop", 5),
+        # Two of its five customers happen to spend all they have.
+        *(transfer(DAY, "exchange", f"tourist {n}", 5) for n in (1, 2)),
+        *(transfer(DAY, f"tourist {n}", "shop", 5) for n in (1, 2)),
+        transfer(MUCH_LATER, "shop", "exchange", 25),
         # A router signs for everybody, and a transfer of nothing needs no permission.
         *(transfer(DAY, person, "exchange", 1, caller="router") for person in people),
         transfer(DAY, "dave", "erin", 0, caller="frank"),
@@ -44,9 +53,10 @@ def test_planted_owners_are_found_and_lookalikes_are_not(extract):
     assert {owner: group for owner, group in members.items() if len(group) > 1} == {
         "alice 1": {"alice 1", "alice 2", "alice deposit"},
         "farm": {"farm", "farm 1", "farm 2"},
+        "frank": {"frank", "frank vault"},
     }
 
     of_token = {row.address: tuple(row)[3:] for row in found if row.token == "AAA"}
     assert of_token["alice 2"] == (3, "deposit", 99.0, 168.0)
-    assert of_token["farm"] == (4, "delegation,sweep", 19.0, 19.0)
+    assert of_token["farm"] == (4, "delegation,sweep", 18.0, 18.0)
     assert of_token["bob"] == (1, "", 94.0, 94.0)
