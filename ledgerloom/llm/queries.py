@@ -8,14 +8,29 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, exact_dedup, html_extraction, mixing, token_files, warc
+from ledgerloom.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    passage_dedup,
+    token_files,
+    toxicity,
+    warc,
+)
 from ledgerloom.llm.batches import Batches, map_batches
 from ledgerloom.llm.corpus import read_table, text_or_empty
+from ledgerloom.scaling.joins import broadcast_if_small
 from ledgerloom.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.3
+
+_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +52,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"), carry=[digest])
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has, and how much it lost."""
+    docs = read_table(spark, folder, "documents")
+    return passage_dedup.remove_spans(docs, passage_dedup.repeated_spans(docs))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in runs of 13 words of the benchmark, and a digest of the items met."""
     found = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -50,6 +71,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, the verdict, and whether its label was held out from training."""
+    score = toxicity_model(spark, folder).score_column(spark)
+    docs = read_table(spark, folder, "documents")
+    scored = docs.select("doc_id", F.expr(_HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labelled documents, but for a quarter that is held out to test it."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({_HELD_OUT})")
+    return toxicity.train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in the corpus's token files, and the checksum of its ids as they are read back."""
     return export_tokens(read_table(spark, folder, "documents"), new_folder(spark, "tokens").path)
@@ -73,6 +108,12 @@ def _checksums(batches: Batches) -> Iterator[dict]:
         yield {name: batch[name] for name in ("doc_id", "start", "n_tokens")} | {"ids_crc32": sums}
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, named by its lowest id, with the class's size and the one that stays."""
+    classes = near_dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length, by weights learned from the pages that mark their article."""
     pages = read_table(spark, folder, "pages")
@@ -80,6 +121,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def entropy_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much harder each document is for a model of those labelled as of good quality than for a model of all."""
+    good = read_table(spark, folder, "labels").where("quality = 1").selectExpr("doc_id", "true AS is_good").distinct()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lm_scoring.cross_entropy_difference(docs.join(broadcast_if_small(good), "doc_id", "left"), F.col("is_good"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives, equal payloads as revisits, and describe the records as they are read back."""
     target = new_folder(spark, "archives").path

@@ -1,6 +1,7 @@
 """Words, shingles and their hashes for a slice of texts at a time, as flat NumPy arrays."""
 
 from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,14 @@ class Words:
         buffers = [bounds_of(lengths).astype(np.int32), self._folded[runs(self.starts[words], lengths)]]
         return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
+    def digests(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """128 bits for the bytes from each first word up to each end: enough to take equal digests for equal texts."""
+        pieces = (
+            self.data[self.starts[first] : self.ends[end - 1]] if end > first else b""
+            for first, end in zip(firsts.tolist(), ends.tolist())
+        )
+        return pa.array([blake2b(piece, digest_size=16).digest() for piece in pieces], pa.binary())
+
     def span_hashes(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the words from each first up to each end, the same wherever those words stand."""
         sums, inverse_powers = self._polynomial
@@ -105,11 +114,11 @@ class Words:
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         count = len(self.starts)
         sums = np.zeros(count + 1, np.uint64)
-        np.cumsum(self._hashes() * np.cumprod(np.full(count, _BASE, np.uint64)), out=sums[1:])
+        np.cumsum(self.hashes() * np.cumprod(np.full(count, _BASE, np.uint64)), out=sums[1:])
         return sums, np.cumprod(np.full(count, pow(_BASE, -1, 2**64), np.uint64))
 
-    def _hashes(self) -> np.ndarray:
-        """Hash each word eight bytes at a time. Most words need only the first eight."""
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, taken eight bytes at a time. Most words need only the first eight."""
         eights = np.ndarray(len(self.data) + 1, "<u8", self._folded, strides=(1,))
 
         def piece(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
