@@ -44,7 +44,7 @@ class Encoder:
         if not self._added:
             return self._encode_words(texts)
         # Added tokens are matched in the text as it stands, before case and spacing are dropped.
-        has_added = pc.match_substring_regex(texts, "|".join(map(re.escape, self._added)))
+        has_added = pc.match_substring_regex(texts, "|".join(map(re.escape, self._added)), ignore_case=True)
         whole = self._encode_whole(texts.filter(has_added).to_pylist())
         if not len(whole):
             return self._encode_words(texts)
