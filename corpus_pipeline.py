@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files in the shared folder. Returns its place and checksum there, and that ``folder``."""
+    """Write every row to token files in the shared folder. Returns its place, its checksum and the ``folder``."""
     folder = new_folder(spark, "tokens").path
     return queries.export_tokens(docs, folder).withColumn("folder", F.lit(folder))
 

@@ -74,6 +74,12 @@ def verified_classes(
     return classes if further.isEmpty() else _components(further.union(classes.where("node != component")))
 
 
+def with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add each node's ``class``: its component, or the node itself if it is similar to no other."""
+    known = nodes.join(broadcast_if_small(classes), "node", "left")
+    return known.withColumn("class", F.coalesce("component", "node")).drop("component")
+
+
 def _dealt_into_blocks(groups: DataFrame, block: BlockSize) -> DataFrame:
     sizes = groups.groupBy("group").agg(F.expr(f"ceil(sum({block.load}) / {block.shingles}) AS blocks"))
     members = lookup(groups, store(sizes.where("blocks > 1")), ["group"], "left")
@@ -90,9 +96,7 @@ def _dealt_into_blocks(groups: DataFrame, block: BlockSize) -> DataFrame:
 
 def _outsiders_against_all(close: DataFrame, classes: DataFrame, block: BlockSize) -> DataFrame:
     """Pair every block of a crowd's outsiders with every block of the crowd, but for members too unlike in size."""
-    labelled = close.join(broadcast_if_small(classes), "node", "left").selectExpr(
-        "* EXCEPT (component)", "coalesce(component, node) AS label"
-    )
+    labelled = with_class(close, classes).withColumnRenamed("class", "label")
     limits = store(close.groupBy("group").agg(F.expr("min(size) AS smallest"), F.expr("max(reach) AS largest")))
     members = lookup(labelled, limits, ["group"]).where("reach >= smallest AND size <= largest")
     loads = members.groupBy("group", "label").agg(F.expr(f"sum({block.load}) AS load"))

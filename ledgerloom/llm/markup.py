@@ -149,9 +149,9 @@ def _hints(attributes: str) -> tuple[int, bool, bool]:
     is_article = any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names) or values.get("role") == "article"
     landmark = ARTICLE if is_article else MAIN if values.get("role") == "main" else 0
     is_furniture = any(
-        words[0] not in _QUALIFIERS and (_FURNITURE_NAMES.intersection(words) or words in (["header"], ["site", "header"]))
+        _FURNITURE_NAMES.intersection(words) or words in (["header"], ["site", "header"])
         for words in parts
-        if words
+        if words and words[0] not in _QUALIFIERS
     )
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return landmark, is_furniture and not landmark, bool(is_hidden)

@@ -53,7 +53,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     full = F.sum("capacity").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("capacity")
     open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    levels = sources.withColumn("level", F.try_divide(F.sum("source_size").over(everything) * share - full, open_weight))
+    budget = F.sum("source_size").over(everything) * share
+    levels = sources.withColumn("level", F.try_divide(budget - full, open_weight))
     target = F.least(F.col("capacity"), F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
     return store(levels.select("source", "documents", "source_size", target.alias("target")))
 

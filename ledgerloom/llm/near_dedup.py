@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Batches, lists, map_batches, slices
-from ledgerloom.llm.clustering import BlockSize, candidate_groups, verified_classes
+from ledgerloom.llm.clustering import BlockSize, candidate_groups, verified_classes, with_class
 from ledgerloom.llm.corpus import ROW_KEY, row_key, store, text_or_empty, with_copies
 from ledgerloom.llm.similarity import Similarity, order_minhash
 from ledgerloom.llm.words import Words, bounds_of
@@ -47,7 +47,7 @@ def near_duplicate_classes(
     similarity = Similarity(shingle_words, threshold, in_order=True)
     linked = verified_classes(groups, store(texts.dropDuplicates(["node"])), similarity, block)
 
-    classed = nodes.join(broadcast_if_small(linked), "node", "left").withColumn("class", F.coalesce("component", "node"))
+    classed = with_class(nodes, linked)
     classes = classed.groupBy("class").agg(F.expr(f"{_FIRST_ROW} AS first"), F.expr("sum(copies) AS class_size"))
     shared = lookup(classed.select("digest", "class"), store(classes.where("class_size > 1")), ["class"])
     return lookup(rows.select("doc_id", *ROW_KEY, "digest"), store(shared), ["digest"], "left").selectExpr(

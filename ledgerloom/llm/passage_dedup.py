@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import bind
 from ledgerloom.llm.batches import Batches, lists, map_batches, slices, structs
-from ledgerloom.llm.clustering import BlockSize, candidate_groups, verified_classes
+from ledgerloom.llm.clustering import BlockSize, candidate_groups, verified_classes, with_class
 from ledgerloom.llm.corpus import ROW_KEY, row_key, store, stored_for_now, text_or_empty
 from ledgerloom.llm.similarity import Similarity, minhash_bands, tune_bands
 from ledgerloom.llm.words import Words, run_starts, runs
@@ -136,7 +136,7 @@ def _outlines(docs: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _later_paragraphs(paragraphs: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
     """The paragraphs whose component also has one in a document with a lower id."""
-    classed = nodes.join(broadcast_if_small(classes), "node", "left").withColumn("class", F.coalesce("component", "node"))
+    classed = with_class(nodes, classes)
     keepers = classed.groupBy("class").agg(F.expr("min(owner) AS keeper"), F.expr("sum(copies) AS members"))
     repeated = lookup(classed.select("digest", "class"), store(keepers.where("members > 1")), ["class"])
     return lookup(paragraphs, store(repeated.select("digest", "keeper")), ["digest"]).where("owner > keeper")

@@ -60,8 +60,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in runs of 13 words of the benchmark, and a digest of the items met."""
-    found = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    return found.selectExpr(
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

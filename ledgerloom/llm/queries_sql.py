@@ -20,7 +20,8 @@ BENCHMARK_OVERLAP = f"""
         SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place, unnest(list_transform(
             range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS run
         FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM docs)),
-    hits AS (SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM runs JOIN windows USING (width, run)),
+    hits AS (
+        SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM runs JOIN windows USING (width, run)),
     found AS (
         SELECT doc_id, count(DISTINCT word) AS hit, count(DISTINCT item) AS items,
                string_agg(DISTINCT item, ',' ORDER BY item) AS listed
@@ -30,7 +31,8 @@ BENCHMARK_OVERLAP = f"""
     FROM docs LEFT JOIN found USING (doc_id)"""
 
 ARCHIVED_PAGES = """
-    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    SELECT page_id, payload_bytes, payload_digest,
+           if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
     FROM (
         SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
                if(strlen(payload) >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to

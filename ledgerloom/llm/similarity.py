@@ -43,7 +43,7 @@ class Similarity:
 
 
 def tune_bands(threshold: float, recall: float, most_hashes: int) -> tuple[int, int]:
-    """``(bands, rows)`` with the most rows, and so the fewest false candidates, that has ``recall`` at the threshold."""
+    """``(bands, rows)`` with ``recall`` at the threshold and the most rows, so the fewest false candidates."""
     for rows in range(most_hashes, 0, -1):
         for bands in range(1, most_hashes // rows + 1):
             if 1 - (1 - threshold**rows) ** bands >= recall:

@@ -62,7 +62,7 @@ def page_chunks(
     full gives the same record again. Other columns are ignored, and an empty table gives no chunks.
     """
     payloads = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").cast("binary").alias("payload"))
-    records = payloads.withColumns({"payload_bytes": F.length("payload").cast("long"), "digest": F.sha2("payload", 256)})
+    records = payloads.selectExpr("*", "bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS digest")
     records = records.withColumn("record_id", _uuid_of(F.to_json(F.struct("page_id", "url", "digest"))))
 
     first = F.expr("min(struct(page_id IS NULL, page_id, record_id)).record_id AS original_id")

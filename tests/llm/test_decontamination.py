@@ -51,7 +51,7 @@ def test_odd_rows(extract):
     planted = [" ".join(prose(first, 40) + item[first : first + count]) for first in range(18) for count in (12, 13)]
     long = f"{text(2, 40_000)} {' '.join(item).upper()}"
     docs = [*enumerate(planted), (50, None), (51, ""), (None, planted[1]), (52, long), (52, long), (52, "Ünique")]
-    items = [(10, " ".join(item)), (9, " ".join(item[5:])), (9, " ".join(item[5:])), (1, None), (2, "?"), (None, "Ünique")]
+    items = [(10, " ".join(item)), *[(9, " ".join(item[5:]))] * 2, (1, None), (2, "?"), (None, "Ünique")]
     assert_agrees(extract, docs, items)
 
 

@@ -17,7 +17,8 @@ CASES = {
     "<div class='ad-slot'><p>Buy now</div><form><p>Sign up</form><p>End.</article><footer>Legal</footer>": (
         f"Title\n{BODY}\nEnd."
     ),
-    f"<div id=cookieNotice>{text(2, 80)}</div><main><p>{BODY}</p><section class=comments><article><p>{text(3, 90)}": BODY,
+    f"<div id=cookieNotice>{text(2, 80)}</div><main><p>{BODY}</p>"
+    f"<section class=comments><article><p>{text(3, 90)}": BODY,
     f"<header>Site</header><div>{MENU}</div><div><div><h2>A b c d</h2><p>{BODY}</p></div></div><div>More</div>": (
         f"A b c d\n{BODY}"
     ),

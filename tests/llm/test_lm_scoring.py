@@ -38,7 +38,8 @@ def by_brute_force(rows, model):
 
 
 def assert_agrees(extract, rows, model=NgramModel(), **settings):
-    scored = cross_entropy_difference(documents(extract, rows), F.col("source") == "wanted", model, **settings).collect()
+    is_target = F.col("source") == "wanted"
+    scored = cross_entropy_difference(documents(extract, rows), is_target, model, **settings).collect()
     assert_same_rows((row[:4] for row in scored), by_brute_force(rows, model))
     assert all(row.score == row.target_entropy - row.background_entropy for row in scored)
     return {row.doc_id: row.score for row in scored}

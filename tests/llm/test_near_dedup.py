@@ -74,7 +74,8 @@ def test_an_empty_table(extract):
 def test_banded_alignment_decides_as_a_full_one(seed):
     chance = random.Random(seed)
     one = [chance.randrange([3, 1000][seed % 2]) for _ in range(chance.randrange(1, 900))]
-    other = [element for element in one[chance.randrange(300) :] if chance.random() < 0.9] + [7] * chance.randrange(1, 300)
+    other = [element for element in one[chance.randrange(300) :] if chance.random() < 0.9]
+    other += [7] * chance.randrange(1, 300)
     matched = int(longest_common_subsequence(one, other))
     assert similarity.aligns(np.array(one), np.array(other), matched)
     assert not similarity.aligns(np.array(one), np.array(other), matched + 1)

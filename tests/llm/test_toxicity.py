@@ -48,7 +48,7 @@ def test_the_kernel_is_that_of_all_gapped_subsequences():
         return {part: weight / math.hypot(*weights.values()) for part, weight in weights.items()}
 
     vectors = list(map(features, strings))
-    expected = [[sum(weight * other.get(part, 0) for part, weight in one.items()) for other in vectors] for one in vectors]
+    expected = [[sum(one[part] * other.get(part, 0) for part in one) for other in vectors] for one in vectors]
     assert kernel.matrix(strings, strings) == pytest.approx(np.array(expected))
 
 
@@ -77,7 +77,8 @@ def test_odd_rows(extract, model):
 def test_the_training_sample_keeps_its_bounds(extract, monkeypatch):
     rows = list(enumerate(examples()))
     docs = documents(extract, [*((number, content) for number, (content, _) in rows), (0, None), (4, "x " * 9000)])
-    labels = extract.table(LABELS, [*((number, int(toxic)) for number, (_, toxic) in rows), (None, 1), (1, None), (0, 0)])
+    marks = [(number, int(toxic)) for number, (_, toxic) in rows]
+    labels = extract.table(LABELS, [*marks, (None, 1), (1, None), (0, 0)])
     monkeypatch.setattr(toxicity, "fit_toxicity", lambda sample, _: sample)
     by_rows = Counter(row.is_toxic for row in toxicity.train_toxicity(docs, labels, sample_rows=20))
     assert by_rows == {True: 20, False: 20}
