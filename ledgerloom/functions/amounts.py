@@ -20,6 +20,14 @@ def exact_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     return F.coalesce(total, F.raise_error("Overflow: an exact sum of amounts reached 10^38 base units"))
 
 
+def wide_sum(amount: ColumnOrName) -> Column:
+    """The sum of amounts as a double, however large. High and low digits are summed apart, and exactly."""
+    amount, step = as_column(amount), F.lit(Decimal(10**20))
+    high, low = (F.sum(digits.cast(AMOUNT)) for digits in (F.call_function("div", amount, step), amount % step))
+    exact = F.try_add(F.try_multiply(high, step), low)
+    return F.coalesce(exact.cast("double"), high.cast("double") * 1e20 + low.cast("double"))
+
+
 def whole_tokens(amount: ColumnOrName, unit: ColumnOrName = "unit") -> Column:
     """Base units as whole tokens, where ``unit`` is the number of base units in one token."""
     return F.try_divide(as_column(amount).cast("double"), unit)

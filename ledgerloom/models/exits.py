@@ -13,8 +13,6 @@ from ledgerloom.scaling.joins import broadcast_if_small
 from ledgerloom.sources.scratch import materialize
 
 HORIZON_DAYS = 90
-# The model learns from the holders of these many earlier days, half a horizon apart.
-TRAINING_CUTOFFS = 4
 
 # Aggregates over a wallet's ledger rows up to the cutoff, whose ``age`` is the number of days before it.
 _FEATURES = {
@@ -50,13 +48,16 @@ def holders_on(ledger: DataFrame, tokens: DataFrame, cutoffs: list[date], horizo
     return wallets.where("holding").drop("holding")
 
 
-def predict_exits(ledger: DataFrame, tokens: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def predict_exits(
+    ledger: DataFrame, tokens: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, training_days: int = 4
+) -> DataFrame:
     """Give each holder on the cutoff day an ``exit_score``, the chance of holding only dust a horizon later.
 
     A logistic regression learns from the holders of earlier days whose outcome was known by the cutoff, so nothing
     after that day reaches a score. ``exited`` is what the ledger shows at the end of the horizon, to test against.
+    ``training_days`` is the number of those days, half a horizon apart. It bounds the examples from one wallet.
     """
-    earlier = [cutoff - timedelta(horizon_days + step * horizon_days // 2) for step in range(TRAINING_CUTOFFS)]
+    earlier = [cutoff - timedelta(horizon_days + step * horizon_days // 2) for step in range(training_days)]
     holders = materialize(holders_on(ledger, tokens, sorted({cutoff, *earlier}), horizon_days))
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(holders)
     training = vectors.where(f"cutoff < DATE '{cutoff}'").withColumn("label", F.col("exited").cast("double"))

@@ -5,6 +5,7 @@ that prefer missing a link to making a wrong one. Above all, nothing is ever lin
 a router, since that would merge all its customers.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,9 @@ class OwnershipRules:
     service_counterparties: int = 100
     """An address that has dealt with or signed for this many others is a service."""
 
+    service_share: float = 0.05
+    """So is one that has dealt with this share of all addresses, if that is more than twice a private circle."""
+
     private_circle: int = 5
     """The most addresses that one customer pays into a deposit address from, or that one private key signs for."""
 
@@ -55,7 +59,8 @@ def ownership_links(transfers: DataFrame, totals: DataFrame, rules: OwnershipRul
     signings = materialize(_signings(transfers))
 
     degrees = materialize(_degrees(payments, signed_for=signings.select("to_addr")))
-    is_service = f"greatest(payees, payers, signed_for) >= {rules.service_counterparties}"
+    by_share = max(math.ceil(rules.service_share * degrees.count()), 2 * rules.private_circle + 1)
+    is_service = f"greatest(payees, payers, signed_for) >= {min(rules.service_counterparties, by_share)}"
     services = materialize(degrees.where(is_service).select("address"))
     emptied = materialize(_emptied(totals, rules).join(degrees, "address"))
     private_payments = materialize(_avoiding(payments, services))

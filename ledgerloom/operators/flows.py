@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import exact_sum, whole_tokens
+from ledgerloom.functions.amounts import whole_tokens
 from ledgerloom.functions.calendar import SECONDS_PER_DAY, month_label, utc_date
 from ledgerloom.operators.ledger import WALLET_DAY, with_opening_class
 from ledgerloom.operators.registry import with_units
@@ -67,9 +67,10 @@ def class_flows(transfers: DataFrame, ledger: DataFrame, tokens: DataFrame) -> D
         return [f"{party}_addr", "token", "date_utc"]
 
     moves = transfers.withColumn("date_utc", utc_date()).selectExpr(
-        "token", "date_utc", "from_addr", "to_addr", "1L AS tx_count", "coalesce(amount_raw, 0) AS amount_raw"
+        "token", "date_utc", "from_addr", "to_addr", "1L AS tx_count", "double(coalesce(amount_raw, 0)) AS amount_raw"
     )
-    totals = F.sum("tx_count").alias("tx_count"), exact_sum("amount_raw").alias("amount_raw")
+    # Turnover can pass 10^38 while every balance stays small, so it is summed in doubles.
+    totals = F.sum("tx_count").alias("tx_count"), F.sum("amount_raw").alias("amount_raw")
     sent = lookup(moves, openings.toDF(*party_day("from"), "from_class"), party_day("from"), "left", null_safe=True)
     # Once senders are reduced to their class, a receiver has at most five rows a day and the second join has no skew.
     received = sent.groupBy(*party_day("to"), "from_class").agg(*totals)

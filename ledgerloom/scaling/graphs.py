@@ -4,7 +4,7 @@ Every pass is stored in the shared checkpoint folder, so a lost executor costs p
 a node go through ``SkewedRows``, because a hub may have a large share of the edges.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from ledgerloom.sources.scratch import materialize
 
 # A search merges the results of its passes once it has this many, so that its plans do not grow with its depth.
 _MOST_LOOSE_RESULTS = 8
+# While its frontier is small, a search doubles the edges that it follows in one stored pass, up to this many.
+_LONGEST_STRIDE = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -83,13 +85,16 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for every node that distinct edges lead to from the sources ``(node, source)``.
 
-    Ties go to the lowest source. Chains are first folded into long edges, so the search takes one pass for each
+    Ties go to the lowest source. Chains are first folded into long edges, so the search takes one step for each
     junction on a path and not for each hop.
     """
     sources = materialize(sources.selectExpr("node", "0L AS hops", "source"))
     useful = lookup(edges.select("src", "dst"), sources.selectExpr("node AS dst"), ["dst"], "left_anti")
-    with SkewedRows(materialize(_fold_chains(useful)), ["node"]) as outgoing:
-        return _shortest_paths(outgoing, sources)
+    folded = materialize(_fold_chains(useful))
+    if is_small(folded):
+        return _shortest_paths(lambda nodes: nodes.join(F.broadcast(folded), "node"), sources)
+    with SkewedRows(folded, ["node"]) as outgoing:
+        return _shortest_paths(outgoing.join, sources)
 
 
 def _fold_chains(edges: DataFrame) -> DataFrame:
@@ -112,18 +117,21 @@ def _fold_chains(edges: DataFrame) -> DataFrame:
     )
 
 
-def _shortest_paths(edges: SkewedRows, sources: DataFrame) -> DataFrame:
+def _shortest_paths(with_edges: Callable[[DataFrame], DataFrame], sources: DataFrame) -> DataFrame:
     """Bellman-Ford over edges ``(node, dst, length)``. Only nodes that improved in the last pass make offers."""
 
     def best(offers: DataFrame) -> DataFrame:
         return offers.groupBy("node").agg(F.expr("min(struct(hops, source)) AS best")).select("node", "best.*")
 
     no_better = F.expr("node = known AND (hops > known_hops OR hops = known_hops AND source >= known_source)")
-    improved, results = sources, [sources]
+    improved, results, stride = sources, [sources], 1
     while not improved.isEmpty():
         if len(results) > _MOST_LOOSE_RESULTS:
             results = [materialize(best(union_all(results)))]
-        offers = best(edges.join(improved).selectExpr("dst AS node", "hops + length AS hops", "source"))
+        reached = [improved]
+        for _ in range(stride):
+            reached.append(best(with_edges(reached[-1]).selectExpr("dst AS node", "hops + length AS hops", "source")))
+        offers = best(union_all(reached[1:])) if stride > 1 else reached[1]
         known = union_all(results)
         if not is_small(known):
             offers = materialize(offers)
@@ -131,6 +139,7 @@ def _shortest_paths(edges: SkewedRows, sources: DataFrame) -> DataFrame:
         known = broadcast_if_small(known.toDF("known", "known_hops", "known_source"))
         improved = materialize(offers.join(known, no_better, "left_anti"))
         results.append(improved)
+        stride = min(2 * stride, _LONGEST_STRIDE) if is_small(improved) else 1
     return best(union_all(results))
 
 

@@ -1,7 +1,8 @@
 """Small tables for tests. Every address, hash and transaction here is made up."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -138,6 +139,27 @@ def data_files(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("part-*") if "_staging" not in path.parts}
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans, as text, of all queries that an action runs."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    last = max((execution.executionId() for execution in executions()[-1:]), default=-1)
+    action()
+    return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+
+
+def scans_of(folder: str, plans: Iterable[str]) -> int:
+    """How often plans read a folder. Those that go through a cache are left out, as they show the cache's own scan."""
+    scan = rf"(\(\d+\)) Scan parquet *\n(?:.+\n)*?Location: .*{re.escape(folder)}\]"
+    uncached = (plan for plan in plans if "InMemoryRelation" not in plan)
+    return sum(node in plan.partition("== Initial Plan ==")[0] for plan in uncached for node in re.findall(scan, plan))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

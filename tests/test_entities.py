@@ -60,3 +60,11 @@ def test_planted_owners_are_found_and_lookalikes_are_not(extract):
     assert of_token["alice 2"] == (3, "deposit", 99.0, 168.0)
     assert of_token["farm"] == (4, "delegation,sweep", 18.0, 18.0)
     assert of_token["bob"] == (1, "", 94.0, 94.0)
+
+
+def test_a_small_extract_still_shows_its_exchange_as_a_service(extract):
+    rows = [transfer(DAY, "exchange", f"customer {number}", 100) for number in range(20)]
+    rows += [transfer(DAY, "customer 1", "deposit", 30), transfer(DAY, "deposit", "exchange", 30)]
+    extract.write(tokens=[token()], token_transfers=rows)
+    linked = resolve_owners(extract.transfers(), extract.tokens()).where("evidence = 'deposit'")
+    assert {row.address for row in linked.collect()} == {"customer 1", "deposit"}

@@ -14,7 +14,7 @@ from ledgerloom.scaling import graphs, ordering
 from ledgerloom.scaling.actions import run_together
 from ledgerloom.scaling.joins import equi_join, is_small, lookup, narrowed_to
 from ledgerloom.scaling.numbering import Numbering
-from tests.building import configured
+from tests.building import configured, executed_plans
 from tests.comparing import assert_same_rows
 
 EDGES = "src long, dst long"
@@ -145,6 +145,12 @@ def test_nearest_sources_in_a_deep_and_sparse_graph(extract):
     assert_matches_breadth_first_search(extract, sparse_edges(5))
 
 
+def test_a_search_takes_several_steps_in_each_pass_through_many_junctions(spark, extract):
+    ladder = [(2 * level + one, 2 * level + 2 + other) for level in range(34) for one in (0, 1) for other in (0, 1)]
+    plans = executed_plans(spark, lambda: assert_matches_breadth_first_search(extract, ladder))
+    assert sum("known_hops" in plan for plan in plans) <= 8
+
+
 def assert_matches_breadth_first_search(extract, edges):
     sources = {0: "b", 70: "a", 999: "alone"}
     expected = frontier = {node: (0, name) for node, name in sources.items()}
