@@ -4,13 +4,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.operators.cursors import DEFAULT_BUDGETS, Budgets
 from ledgerloom.operators.decoding import STANDARD_NAMES, WIDE_NAMES
-from ledgerloom.plans import ingest, merge, pages, process, profile, report, workflow
+from ledgerloom.plans import compaction, ingest, merge, pages, process, profile, report, workflow
 from ledgerloom.queries import decoding, ingestion, network, predictions, reports, streams, wallets
 from ledgerloom.session import build_session
 from ledgerloom.sources.inputs import Inputs
@@ -46,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, process, report and profile, in that order."""
-    workflow.run_workflow(Inputs(spark, args.input), Lake(spark, args.lake), args.stages)
+    options = workflow.RunOptions(Budgets(*args.budgets), args.tip, not args.partial_feed, args.catch_up, args.names)
+    workflow.run_workflow(Inputs(spark, args.input), Lake(spark, args.lake), args.stages, options)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -56,8 +58,13 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the next slices of the feed into bronze and move the cursors."""
-    job = ingest.catch_up if args.catch_up else ingest.ingest
-    job(Inputs(spark, args.input), Lake(spark, args.lake), Budgets(*args.budgets), args.tip, not args.partial_feed)
+    inputs, lake = Inputs(spark, args.input), Lake(spark, args.lake)
+    ingest.ingest(inputs, lake, Budgets(*args.budgets), args.tip, not args.partial_feed, args.catch_up)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge bronze's small files into large ones."""
+    compaction.compact(Lake(spark, args.lake).bronze, args.tokens, args.file_bytes)
 
 
 def _ingest_pages(spark: SparkSession, args: Namespace) -> None:
@@ -71,7 +78,7 @@ def _process(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge the transfers in bronze into silver by transaction, keeping history that bronze lacks."""
+    """Merge the transfers in bronze into silver by transaction, and update all that derives from them."""
     merge.merge_bronze(Lake(spark, args.lake), Inputs(spark, args.input).tokens(), args.tokens, args.names)
 
 
@@ -86,8 +93,8 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Show what the lake holds for each token."""
-    workflow.lake_summary(Lake(spark, args.lake), Inputs(spark, args.input).tokens()).orderBy("token").show(args.rows)
+    """Show what the lake holds for each token, its cursors and the rows that wait to be loaded."""
+    workflow.run_status(Lake(spark, args.lake), Inputs(spark, args.input).tokens()).orderBy("token").show(args.rows)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +110,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         elif args.name in _TRANSFER_STREAMS:
             job, source = _TRANSFER_STREAMS[args.name], lake.transfers
         else:
-            job, source = stream_transfers, lake.bronze
+            job, source = partial(stream_transfers, names=args.names), lake.bronze
         query = job(source.read_stream(args.max_files), Inputs(spark, args.input).tokens(), lake, args.interval)
     query.awaitTermination()
 
@@ -134,26 +141,30 @@ def _parser() -> ArgumentParser:
         return sub
 
     stages = tuple(workflow.STAGES)
-    command("run", _run).add_argument("--stages", nargs="+", choices=stages, default=stages, help="only these stages")
+    running = command("run", _run)
+    running.add_argument("--stages", nargs="+", choices=stages, default=stages, help="only these stages")
     command("import", _import)
 
-    loading = command("ingest", _ingest)
-    loading.add_argument("--catch-up", action="store_true", help="repeat until the whole feed is loaded")
-    loading.add_argument("--tip", type=int, help="the last block that has landed completely")
-    loading.add_argument("--partial-feed", action="store_true", help="old blocks are still landing")
-    loading.add_argument(
-        "--budgets",
-        nargs=3,
-        type=int,
-        default=(DEFAULT_BUDGETS.bootstrap, DEFAULT_BUDGETS.forward, DEFAULT_BUDGETS.backfill),
-        metavar=("BOOTSTRAP", "FORWARD", "BACKFILL"),
-        help="rows for each token and run",
-    )
+    for sub in (running, command("ingest", _ingest)):
+        sub.add_argument("--catch-up", action="store_true", help="repeat until the whole feed is loaded")
+        sub.add_argument("--tip", type=int, help="the last block that has landed completely")
+        sub.add_argument("--partial-feed", action="store_true", help="old blocks are still landing")
+        sub.add_argument(
+            "--budgets",
+            nargs=3,
+            type=int,
+            default=(DEFAULT_BUDGETS.bootstrap, DEFAULT_BUDGETS.forward, DEFAULT_BUDGETS.backfill),
+            metavar=("BOOTSTRAP", "FORWARD", "BACKFILL"),
+            help="rows for each token and run",
+        )
+    compacting = command("compact", _compact, inputs=False)
+    compacting.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="the size to aim for")
     landed = command("ingest-pages", _ingest_pages, inputs=False)
     landed.add_argument("--landing", required=True, help="the folder with the responses")
 
     decoders = command("process", _process), command("merge", _merge)
-    for sub in decoders:
+    streaming = command("stream", _stream)
+    for sub in (running, *decoders, streaming):
         sub.add_argument(
             "--wide-names",
             dest="names",
@@ -162,10 +173,9 @@ def _parser() -> ArgumentParser:
             default=STANDARD_NAMES,
             help="also accept parameter names such as _to and recipient",
         )
-    for sub in (*decoders, command("report", _report), command("profile", _profile)):
+    for sub in (compacting, *decoders, command("report", _report), command("profile", _profile)):
         sub.add_argument("--tokens", nargs="+", metavar="SYMBOL", help="only these tokens")
 
-    streaming = command("stream", _stream)
     streaming.add_argument("name", choices=["bronze", *_FEED_STREAMS, "transfers", *_TRANSFER_STREAMS])
     streaming.add_argument("--landing", help="the folder in which responses or feed files land")
     streaming.add_argument("--interval", help="such as '1 minute'; by default the stream ends once it has caught up")

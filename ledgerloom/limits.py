@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.ledgerloom.broadcastBytes"
 TASK_ROWS = "spark.ledgerloom.taskRows"
+WALLET_BUCKETS = "spark.ledgerloom.walletBuckets"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(250_000)))
 
 
+def wallet_buckets(spark: SparkSession) -> int:
+    """The number of parts of each token in the live tables of wallets. A batch rewrites only the parts it changes."""
+    return int(spark.conf.get(WALLET_BUCKETS, "16"))
+
+
 def task_bytes(spark: SparkSession) -> int:
     """The amount of data that Spark aims to give one task after a shuffle."""
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").strip().lower()

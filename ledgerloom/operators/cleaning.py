@@ -1,6 +1,6 @@
 """From fetched rows to bronze, and from bronze to one typed row for each transaction."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +43,26 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"date_utc": date, "month": month_label(date), "day_of_month": F.dayofmonth(date)})
 
 
+def fold_unknown(rows: DataFrame, known: Container[str]) -> DataFrame:
+    """Move all columns but the known ones into the map ``extra_fields``, as text. Nulls are left out."""
+    unknown = [name for name in rows.columns if name not in known]
+    if not unknown:
+        return rows
+    values = F.array(*(F.col(f"`{name.replace('`', '``')}`").cast("string") for name in unknown))
+    fields = F.map_filter(F.map_from_arrays(F.lit(unknown), values), lambda _, value: value.isNotNull())
+    kept = [name for name in rows.columns if name in known]
+    if "extra_fields" in kept:
+        kept.remove("extra_fields")
+        fields = F.coalesce(F.map_zip_with(fields, "extra_fields", lambda _, new, old: F.coalesce(new, old)), fields)
+    return rows.select(*kept, fields.alias("extra_fields"))
+
+
 def project_bronze(rows: DataFrame) -> DataFrame:
-    """Keep bronze's columns, which leaves out gas, nonce and status. Those that the source lacks are null."""
+    """Keep bronze's columns, which leaves out gas, nonce and status.
+
+    Those that the source lacks are null, and unknown ones go to ``extra_fields``.
+    """
+    rows = fold_unknown(rows, schemas.BRONZE | schemas.FEED)
     present = set(rows.columns)
     return rows.selectExpr(
         *(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in schemas.BRONZE.items())
@@ -54,7 +72,8 @@ def project_bronze(rows: DataFrame) -> DataFrame:
 def to_bronze(fetched: DataFrame) -> DataFrame:
     """The fetched rows that are worth storing, stamped with the time of this load. Repeats stay."""
     kept = drop_failed(drop_methods(well_formed(fetched)))
-    return project_bronze(with_calendar(kept).withColumn("loaded_at", F.current_timestamp()))
+    dated = with_calendar(kept).drop("date_utc", "day_of_month")
+    return project_bronze(dated.withColumn("loaded_at", F.current_timestamp()))
 
 
 def normalize(bronze: DataFrame) -> DataFrame:

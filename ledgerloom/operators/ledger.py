@@ -7,7 +7,7 @@ They are never clamped. A null address counts as one address.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom import schemas
+from ledgerloom import limits, schemas
 from ledgerloom.functions.amounts import exact_sum, negated, whole_tokens
 from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, with_class_bounds
@@ -42,6 +42,12 @@ def of_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
     return equi_join(rows, wallets.select(*WALLET), WALLET, "left_semi", null_safe=True)
 
 
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the ``bucket`` of each row's address: the part of a live table that holds all rows of that wallet."""
+    bucket = F.pmod(F.xxhash64("address"), limits.wallet_buckets(rows.sparkSession))
+    return rows.withColumn("bucket", bucket.cast("string"))
+
+
 def daily_changes(transfers: DataFrame, wallets: DataFrame | None = None) -> DataFrame:
     """The net ``change_raw`` of all or some wallets on every day with an entry, also where that is zero."""
     entries = ledger_entries(transfers)
@@ -113,6 +119,18 @@ def restated_balances(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     return running_balances(merged).withColumn("affected", F.max("revised").over(wallet_history()))
 
 
+def ledger_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows in which two ledgers differ, each as a ``change``: added, removed, or restated in balance or action."""
+    before = old.selectExpr(*WALLET_DAY, "balance_raw AS old_balance_raw", "action_class AS old_action_class")
+    sides = before.unionByName(new.select(*WALLET_DAY, "balance_raw", "action_class"), allowMissingColumns=True)
+    values = ["old_balance_raw", "balance_raw", "old_action_class", "action_class"]
+    change = """CASE WHEN old_balance_raw IS NULL THEN 'added'
+                     WHEN balance_raw IS NULL THEN 'removed'
+                     WHEN balance_raw != old_balance_raw OR action_class != old_action_class THEN 'restated' END"""
+    paired = sides.groupBy(*WALLET_DAY).agg(*(F.max(name).alias(name) for name in values))
+    return paired.selectExpr("token", "address", "date_utc", f"{change} AS change", *values).where("change IS NOT NULL")
+
+
 def _wealth_class() -> Column:
     return F.expr(
         """CASE WHEN balance_raw >= whale_from THEN 'Whale'

@@ -19,6 +19,20 @@ PAGE_CAPACITY = 10_000
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# Spark's parser prints numbers anew, and gives a string and the object that it spells as the same text. So such values
+# become strings with this mark before they are parsed. Its ends are code points that Unicode keeps for internal use.
+_MARK = "\ufdd0as-sent\ufdd1"
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_KEY = rf'"{_CHARACTERS}"(?=\s*+:)'
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+# Each match starts where the last one ended and skips whole tokens, so none can start inside a string.
+_OTHER_NUMBER_OR_STRING_ELEMENT = (
+    rf'\G((?:[^"\d:-]++|:\s*+(?:"{_CHARACTERS}")?+|{_KEY}|{_PLAIN_INTEGER})*+)'
+    rf'(?:({_NUMBER})(?=\s*+[,}}\]])|"({_CHARACTERS})")'
+)
+_STRING_VALUE = rf'\G((?:[^"]++|{_KEY})*+)"({_CHARACTERS})"'
+
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``outcome``, ``message``, ``detail``, ``record_count`` and ``records`` as JSON texts.
@@ -35,12 +49,14 @@ def classify_pages(pages: DataFrame) -> DataFrame:
         .when(F.col("response.message") == EMPTY_MESSAGE, "empty")
         .otherwise("error")
     )
-    result_is_text = "schema_of_variant(try_variant_get(try_parse_json(body), '$.result')) = 'STRING'"
-    return parsed.withColumn("outcome", outcome).selectExpr(
+    result = F.from_json(F.regexp_replace("body", _STRING_VALUE, f'$1"{_MARK}$2"'), "result string")["result"]
+    text_result = bind(result, lambda text: F.when(text.startswith(_MARK), _unmarked(text)))
+    described = parsed.withColumn("outcome", outcome).withColumns(
+        {"message": _unmarked(F.col("response.message")), "detail": F.when(F.expr("outcome = 'error'"), text_result)}
+    )
+    return described.selectExpr(
         "* EXCEPT (response, body)",
         "if(outcome = 'ok', NULL, body) AS body",
-        "response.message",
-        f"if(outcome = 'error' AND {result_is_text}, get_json_object(body, '$.result'), NULL) AS detail",
         "if(outcome = 'ok', size(response.result), 0) AS record_count",
         "if(outcome = 'ok', response.result, NULL) AS records",
     )
@@ -66,8 +82,8 @@ def unwrap_pages(classified: DataFrame) -> DataFrame:
 
 
 def page_records(unwrapped: DataFrame) -> DataFrame:
-    """The rows of ``unwrap_pages`` that are records."""
-    return unwrapped.where("pos IS NOT NULL")
+    """The rows of ``unwrap_pages`` that are records, without the columns that describe their page."""
+    return unwrapped.where("pos IS NOT NULL").select("page_id", "pos", "token", *EXPLORER_FIELDS, "extra_fields")
 
 
 def schema_drift(classified: DataFrame) -> DataFrame:
@@ -131,7 +147,8 @@ def _response(has_array: bool) -> Column:
     first of two array elements, and is accepted only if the second is the marker that was put after it.
     """
     marker = F.expr("string(octet_length(body))")
-    wrapped = F.concat(F.lit('{"items":['), "body", F.lit(',{"status":"'), marker, F.lit('"}]}'))
+    body = F.regexp_replace("body", _OTHER_NUMBER_OR_STRING_ELEMENT, f'$1"$2{_MARK}$3"')
+    wrapped = F.concat(F.lit('{"items":['), body, F.lit(',{"status":"'), marker, F.lit('"}]}'))
     result_type = "array<string>" if has_array else "string"
     schema = f"items array<struct<status:string,message:string,result:{result_type}>>, corrupt string"
 
@@ -147,7 +164,17 @@ def _response(has_array: bool) -> Column:
 def _record_fields(pages: DataFrame) -> DataFrame:
     """Replace ``records`` by one row for each, with ``pos`` and a map of ``fields`` that is null for a non-object."""
     records = pages.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (pos, record)")
-    return _computed_once(records, "fields", F.from_json("record", "map<string,string>")).drop("record")
+
+    def restored(fields: Column) -> Column:
+        unmarked = F.transform_values(fields, lambda _, value: _unmarked(value))
+        return F.when(F.col("record").contains(_MARK), unmarked).otherwise(fields)
+
+    return _computed_once(records, "fields", bind(F.from_json("record", "map<string,string>"), restored)).drop("record")
+
+
+def _unmarked(text: Column) -> Column:
+    """A parsed value as it was sent. Within the text of an object or array, numbers also lose their quotes."""
+    return F.regexp_replace(text, f'"({_NUMBER}){_MARK}"|{_MARK}', "$1")
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -50,7 +50,7 @@ def token_registry(spark: SparkSession, tokens: Iterable[Token]) -> DataFrame:
 
 
 def chosen(tokens: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
-    """The registry narrowed to some symbols, or all of it."""
+    """The registry, or any table with a ``token``, narrowed to some symbols; or all of it."""
     return tokens if symbols is None else tokens.where(F.col("token").isin(list(symbols)))
 
 

@@ -9,8 +9,11 @@ from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.operators import ledger
 from ledgerloom.operators.decoding import STANDARD_NAMES, FieldNames
 from ledgerloom.operators.registry import DEFAULT_BOUNDS, WealthBounds, listed
-from ledgerloom.plans.process import decoded_transfers
-from ledgerloom.scaling.joins import broadcast_if_small, is_small, lookup, narrowed_to
+from ledgerloom.plans.process import decoded_transfers, export_transfers
+from ledgerloom.plans.profile import profile
+from ledgerloom.plans.report import report
+from ledgerloom.scaling.actions import run_together
+from ledgerloom.scaling.joins import lookup, narrowed_to
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize, scratch_space
 from ledgerloom.sources.tables import Table
@@ -26,9 +29,30 @@ def with_merge_key(transfers: DataFrame) -> DataFrame:
 def merge_bronze(
     lake: Lake, tokens: DataFrame, symbols: Sequence[str] | None = None, names: FieldNames = STANDARD_NAMES
 ) -> None:
-    """Decode the lake's bronze and merge its transfers into silver, for a silver with history that bronze lacks."""
+    """Decode the lake's bronze and apply its transfers as corrections, for a silver with history that bronze lacks."""
     with scratch_space(lake.spark):
-        merge_transfers(materialize(decoded_transfers(lake.bronze.read(symbols), tokens, names)), lake)
+        apply_corrections(materialize(decoded_transfers(lake.bronze.read(symbols), tokens, names)), tokens, lake)
+
+
+def apply_corrections(corrected: DataFrame, tokens: DataFrame, lake: Lake) -> None:
+    """Merge stored transfers into silver, and build again all that derives from silver for their tokens.
+
+    Whatever an outdated version contributed is withdrawn, down to ledger months that no transfer supports any more.
+    Nothing here depends on what the merge found, so a run after a stop ends with the same tables.
+    """
+    merge_transfers(corrected, lake)
+    if not (symbols := _symbols(lake.transfers.partitions_of(corrected))):
+        return
+    transfers = lake.transfers.read(symbols)
+    stored, supported = (set(lake.ledger.partitions_of(rows)) for rows in (lake.ledger.read(symbols), transfers))
+    for partition in stored - supported:
+        lake.ledger.truncate(partition)
+    run_together(
+        lake.spark,
+        lambda: export_transfers(transfers, lake),
+        lambda: report(lake, tokens, symbols),
+        lambda: profile(lake, tokens, symbols),
+    )
 
 
 def merge_transfers(new: DataFrame, lake: Lake) -> DataFrame:
@@ -82,25 +106,21 @@ def apply_daily_changes(
 ) -> None:
     """Put revised daily changes into a stored ledger, with all later balances and classes of the same wallets.
 
-    For few changes, their wallets are picked out and only the months in which those have later rows are rewritten.
-    Picking out many would cost more shuffles than it saves, so then whole tokens are restated.
+    No other row changes. The ledger may be partitioned by month or by wallet ``bucket``. Only partitions with restated
+    rows are rewritten, and only the buckets of the changed wallets are read.
     """
     stored.recover()
     if not stored.exists():
-        stored.replace(ledger.classify(ledger.running_balances(changes), tokens, bounds))
+        stored.replace(ledger.with_bucket(ledger.classify(ledger.running_balances(changes), tokens, bounds)))
         return
 
-    changes = changes.withColumn("month", month_label())
-    history = stored.read(_symbols(stored.partitions_of(changes)))
-    if is_small(changes):
-        own_history = narrowed_to(history, changes, ledger.WALLET, null_safe=True)
-        affected = ledger.restated_balances(own_history, changes).where("affected")
-        with scratch_space(stored.spark):
-            stored.upsert(materialize(ledger.classify(affected, tokens, bounds)), ledger.WALLET_DAY)
-    else:
-        since = broadcast_if_small(changes.groupBy("token").agg(F.min("month").alias("since")), bounded_by=tokens)
-        restated = ledger.classify(ledger.restated_balances(history, changes), tokens, bounds)
-        stored.rewrite(restated.join(since, "token").where("month >= since"))
+    partitions = stored.partitions_of(ledger.with_bucket(changes).withColumn("month", month_label()))
+    by_wallet = "bucket" in stored.partition_by
+    history = stored.read_partitions(partitions) if by_wallet else stored.read(_symbols(partitions))
+    own_history = narrowed_to(history, changes, ledger.WALLET, null_safe=True)
+    affected = ledger.restated_balances(own_history, changes).where("affected")
+    with scratch_space(stored.spark):
+        stored.upsert(materialize(ledger.with_bucket(ledger.classify(affected, tokens, bounds))), ledger.WALLET_DAY)
 
 
 def _symbols(partitions: Iterable[Row]) -> list[str]:

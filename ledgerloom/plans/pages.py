@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import schemas
 from ledgerloom.operators import cleaning, pages
 from ledgerloom.scaling.actions import cached, run_together
 from ledgerloom.sources.lake import Lake, landing_zone
+from ledgerloom.sources.scratch import materialize, scratch_space
 
 LOAD_KIND = "page"
 RECORD = ("page_id", "pos")
 
 
 def ingest_landed(landing: str, lake: Lake) -> None:
-    """Store every response that has landed in a folder."""
-    store_pages(landing_zone(lake.spark, landing).read(), lake)
+    """Store every response that has landed in a folder. Files that an earlier run finished are not opened again."""
+    zone = landing_zone(lake.spark, landing)
+    if not zone.exists():
+        return
+    with scratch_space(lake.spark):
+        new = materialize(zone.list_files().join(lake.finished_files.read(), list(schemas.FINISHED_FILES), "left_anti"))
+        store_pages(zone.read_files(new), lake)
+        lake.finished_files.append(new.coalesce(1))
 
 
 def store_pages(landed: DataFrame, lake: Lake) -> None:
@@ -25,12 +33,14 @@ def store_pages(landed: DataFrame, lake: Lake) -> None:
     records = pages.page_records(unwrapped)
     kept = cleaning.to_bronze(records.withColumn("load_kind", F.lit(LOAD_KIND)))
     with cached(unwrapped):
-        if not unwrapped.count():
+        lowest, highest = unwrapped.agg(F.min("page_id"), F.max("page_id")).first()
+        if lowest is None:
             return
+        these_pages = f"page_id BETWEEN {lowest} AND {highest}"
         run_together(
             lake.spark,
-            lambda: lake.bronze.append_missing(kept, RECORD),
-            lambda: lake.rejected_records.append_missing(cleaning.malformed(records), RECORD),
+            lambda: lake.bronze.append_missing(kept, RECORD, these_pages),
+            lambda: lake.rejected_records.append_missing(cleaning.malformed(records), RECORD, these_pages),
             lambda: quarantine_pages(unwrapped, lake),
         )
 

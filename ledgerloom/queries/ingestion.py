@@ -1,9 +1,6 @@
 """Queries about loading the explorer's feed and responses, and about the quality of what was loaded."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators import audits, cursors, pages, slicing
@@ -22,6 +19,14 @@ def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     return lake.bronze.read().select(*schemas.BRONZE_FROM_FEED)
 
 
+def ingest_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ingestion twice, and return its log: each token's rows fetched, dropped and saved, and its new cursors."""
+    inputs, lake = _resumed(spark, folder)
+    for _ in range(2):
+        ingest.ingest(inputs, lake)
+    return lake.ingest_log.read().drop("waiting_rows", "logged_at")
+
+
 def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks and number of rows that the next run would take for each token and kind of load."""
     return slicing.slice_extents(ingest.plan_load(*_resumed(spark, folder)).slices, ["load_kind"])
@@ -37,13 +42,10 @@ def cursor_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat ingestion until all history is loaded, and count bronze's transactions by token and month.
 
-    Budgets are half the busiest token's rows, so that a feed of any size takes a few runs. Blocks from before a
-    contract's creation are not counted.
+    Blocks from before a contract's creation are not counted.
     """
     inputs, lake = _resumed(spark, folder)
-    busiest = inputs.feed().groupBy("token").count().agg(F.max("count")).first()[0]
-    budget = math.ceil((busiest or 1) / 2)
-    ingest.catch_up(inputs, lake, cursors.Budgets(budget, budget, budget))
+    ingest.ingest(inputs, lake, catch_up=True)
 
     created = broadcast_if_small(lake.cursors.read().select("token", "creation_block"))
     history = lake.bronze.read().join(created, "token").where("try_cast(block_number AS BIGINT) >= creation_block")
@@ -53,7 +55,8 @@ def ingest_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run between its rows and its cursors, run again, and count what bronze holds by token and kind of load."""
     inputs, lake = _resumed(spark, folder)
-    ingest.store_rows(inputs, lake, ingest.plan_load(inputs, lake))
+    slices = ingest.plan_load(inputs, lake).slices
+    ingest.store_rows(slicing.take_slices(slicing.with_block(inputs.feed()), slices), lake)
     ingest.ingest(inputs, Lake(spark, lake.root))
     return audits.bronze_contents(lake.bronze.read(), "load_kind")
 
@@ -95,7 +98,7 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the feed's rows with unusable numbers, and list what is wrong with each."""
     lake = Lake.temporary(spark)
-    ingest.quarantine_feed(Inputs(spark, folder), lake)
+    ingest.quarantine_feed(Inputs(spark, folder).feed(), lake)
     return audits.list_defects(lake.rejected_feed_rows.read())
 
 

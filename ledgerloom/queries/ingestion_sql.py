@@ -1,6 +1,6 @@
 """The results of the ingestion queries, stated in DuckDB's SQL."""
 
-from ledgerloom.queries.shared_sql import IS_KEPT, METHOD, UTC_MONTH, WELL_FORMED
+from ledgerloom.queries.shared_sql import IS_KEPT, IS_LISTED, METHOD, UTC_MONTH, WELL_FORMED
 
 FEED = f"feed AS (SELECT *, TRY_CAST(block_number AS BIGINT) AS block FROM raw_transactions WHERE {WELL_FORMED})"
 
@@ -74,6 +74,20 @@ UNION ALL
 SELECT token, initialized, max_ingested_block, min_ingested_block, history_status, creation_block
 FROM ingest_cursors WHERE token NOT IN (SELECT token FROM tokens)"""
 
+_RUN_ACCOUNT = f"""
+WITH {_SLICED}
+SELECT token, count(block) AS fetched, count(block) FILTER (WHERE {METHOD} = 'approve') AS approvals,
+       count(block) FILTER (WHERE {METHOD} <> 'approve' AND coalesce(is_error, '1') = '1') AS failed,
+       count(block) FILTER (WHERE {IS_KEPT}) AS saved,
+       c.max_ingested_block AS new_head, c.min_ingested_block AS new_floor, c.history_status
+FROM ({ADVANCED_CURSORS}) c LEFT JOIN sliced USING (token) WHERE {IS_LISTED} GROUP BY ALL"""
+
+LOG_OF_TWO_RUNS = f"""
+WITH after_first AS ({ADVANCED_CURSORS})
+SELECT 1 AS run, * FROM ({_RUN_ACCOUNT})
+UNION ALL
+SELECT 2, * FROM (WITH ingest_cursors AS (FROM after_first) FROM ({_RUN_ACCOUNT}))"""
+
 CAUGHT_UP_MONTHS = f"""
 WITH {_WAITING}
 SELECT token, {UTC_MONTH} AS month, count(DISTINCT lower(tx_hash)) AS transactions,

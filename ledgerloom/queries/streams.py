@@ -44,7 +44,7 @@ def stream_forward_dedup(spark: SparkSession, folder: str) -> DataFrame:
     inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
     in_time_order = "coalesce(try_cast(epoch_s AS BIGINT), 0)"
     _replay(ingestion.stream_daily_counts, inputs.feed(), schemas.FEED, in_time_order, inputs, lake)
-    return lake.daily_feed_counts.read().drop("month", "batch_id")
+    return lake.daily_feed_counts.read().drop("late", "month", "batch_id")
 
 
 def stream_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_wallet_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime wallet statistics, after the transfers have streamed in out of time order."""
-    return _replay_transfers(analytics.stream_wallet_stats, spark, folder).live_wallet_stats.read()
+    return _replay_transfers(analytics.stream_wallet_stats, spark, folder).live_wallet_stats.read().drop("bucket")
 
 
 def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:

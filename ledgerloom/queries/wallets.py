@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.operators import flows, holders, ledger, wallets
-from ledgerloom.plans.merge import refresh_ledger
+from ledgerloom.plans.merge import apply_corrections, refresh_ledger
+from ledgerloom.plans.process import decoded_transfers, export_transfers
 from ledgerloom.plans.profile import publish_profiles
+from ledgerloom.plans.report import publish_report
+from ledgerloom.scaling.actions import run_together
 from ledgerloom.scaling.joins import broadcast_if_small, equi_join
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.lake import Lake
@@ -39,6 +42,23 @@ def ledger_backfill_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return equi_join(new, old, ledger.WALLET_DAY, "left", null_safe=True)
 
 
+def correction_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish everything from the stored transfers, correct those from bronze, and list the changed ledger rows."""
+    inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
+    transfers, tokens = _transfers_and_tokens(spark, folder)
+    corrected, *_ = run_together(
+        spark,
+        lambda: materialize(decoded_transfers(inputs.bronze(), tokens)),
+        lambda: lake.transfers.append(inputs.transfers()),
+        lambda: export_transfers(transfers, lake),
+        lambda: publish_report(transfers, lake),
+        lambda: publish_profiles(transfers, tokens, lake),
+    )
+    before = materialize(lake.ledger.read())
+    apply_corrections(corrected, tokens, lake)
+    return ledger.ledger_differences(before, lake.ledger.read())
+
+
 def wallet_lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the lifetime inbound, outbound and net figures of every wallet."""
     transfers, tokens = _transfers_and_tokens(spark, folder)

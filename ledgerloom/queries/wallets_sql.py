@@ -1,5 +1,6 @@
 """The results of the wallet queries, stated in DuckDB's SQL."""
 
+from ledgerloom.queries.decoding_sql import MERGED_TRANSFERS
 from ledgerloom.queries.shared_sql import CALENDAR, JOURNAL, LEDGER
 
 LEDGER_ENTRIES = f"""
@@ -24,6 +25,18 @@ SELECT l.token, l.address, l.date_utc, balance_raw, CAST(f.held AS DECIMAL(38, 0
 FROM ledger l LEFT JOIN first_ledger f
     ON f.token = l.token AND f.date_utc = l.date_utc AND f.address IS NOT DISTINCT FROM l.address"""
 
+CORRECTED_LEDGER_ROWS = f"""
+WITH merged AS ({MERGED_TRANSFERS}), old_ledger AS ({DAILY_LEDGER}), new_ledger AS (
+    WITH token_transfers AS (SELECT * EXCLUDE (month, origin) FROM merged) FROM ({DAILY_LEDGER})
+)
+SELECT coalesce(o.token, n.token) AS token, coalesce(o.address, n.address) AS address,
+       coalesce(o.date_utc, n.date_utc) AS date_utc,
+       CASE WHEN o.token IS NULL THEN 'added' WHEN n.token IS NULL THEN 'removed' ELSE 'restated' END AS change,
+       o.balance_raw AS old_balance_raw, n.balance_raw, o.action_class AS old_action_class, n.action_class
+FROM old_ledger o FULL JOIN new_ledger n
+    ON o.token = n.token AND o.date_utc = n.date_utc AND o.address IS NOT DISTINCT FROM n.address
+WHERE o.balance_raw IS DISTINCT FROM n.balance_raw OR o.action_class IS DISTINCT FROM n.action_class"""
+
 _LIFETIMES = f"""{JOURNAL}, lifetimes AS (
     SELECT token, address,
            count(*) FILTER (WHERE side = 'credit') AS in_tx_count,

@@ -87,7 +87,8 @@ class SkewedRows:
     @cached_property
     def _dealt(self) -> DataFrame:
         # Unlike a random number, this is the same when a task is retried. The partition separates exact copies.
-        salt = f"xxhash64(spark_partition_id(), {', '.join(f'`{name}`' for name in self._rows.columns)})"
+        hashable = (f"`{name}`" for name, kind in self._rows.dtypes if "map<" not in kind)
+        salt = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
         dealt = self._with_shard(self._rows, f"if(shards IS NULL, 0, int(pmod({salt}, shards)))")
         if self._kept is None:
             return dealt

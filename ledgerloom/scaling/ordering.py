@@ -18,10 +18,19 @@ _CELLS_PER_DOUBLING = (2**8, 2**24, 2**40)
 def top_addresses(rows: DataFrame, by: str, k: int) -> DataFrame:
     """Each token's ``k`` rows with the highest value, numbered in ``place``. Ties go by address, null last.
 
-    Spark applies a limit of up to 1,000 before the shuffle, so a token's rows never meet in one task.
+    A token's rows never meet in one task. Spark itself applies a small limit before the shuffle; a larger one is first
+    applied within shards of the addresses.
     """
-    order = Window.partitionBy("token").orderBy(F.desc(by), F.asc_nulls_last("address"))
-    return rows.withColumn("place", F.row_number().over(order)).where(f"place <= {k}")
+
+    def leaders(among: DataFrame, *group: ColumnOrName) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.desc(by), F.asc_nulls_last("address"))
+        return among.withColumn("place", F.row_number().over(order)).where(f"place <= {k}")
+
+    settings = rows.sparkSession.conf
+    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shard = F.pmod(F.xxhash64("address"), int(settings.get("spark.sql.shuffle.partitions")))
+        rows = leaders(rows.withColumn("shard", shard), "token", "shard").drop("shard")
+    return leaders(rows, "token")
 
 
 def totals_before(
@@ -58,7 +67,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     """The exact ``median`` of each group's non-null doubles; the mean of the middle two if their number is even.
 
     Spark's own median gathers a group's values in one task's memory. Here a histogram finds the cells that hold the
-    middle, finer ones follow while such a cell is too full, and only the values in the last cells are sorted.
+    middle, finer ones follow while such a cell is too full, and only the values in the last cells are sorted. The rows
+    are read twice; finer histograms read only the stored values of the middle cells.
     """
     task_rows = limits.task_rows(rows.sparkSession)
     values = rows.select(*keys, F.col(column).alias("value")).where("value IS NOT NULL")
@@ -70,6 +80,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
         candidates = lookup(candidates.drop("below", "above"), skipped, [*keys, "cell"])
         if middle.where(f"size > {task_rows} AND lowest < highest").isEmpty():
             break
+        candidates = materialize(candidates)
     middle = _middle_cells(candidates.withColumn("cell", F.col("value")), keys)
     return middle.groupBy(*keys).agg(F.avg("cell").alias("median"))
 

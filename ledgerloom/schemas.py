@@ -1,4 +1,4 @@
-"""The declared schema of every table that is read or written. Nothing is inferred from files."""
+"""The declared schema of every table that is read or written. Only a feed's extra columns are found from files."""
 
 import re
 from collections.abc import Mapping
@@ -65,6 +65,12 @@ CURSORS = _schema(
     creation_block bigint"""
 )
 
+INGEST_LOG = _schema(
+    """run int, token string, fetched bigint, approvals bigint, failed bigint, saved bigint, new_head bigint,
+    new_floor bigint, history_status string, waiting_rows bigint, logged_at timestamp"""
+)
+FINISHED_FILES = _schema("file_path string, file_size bigint, file_modification_time timestamp")
+
 _STORED_CALL = _schema(
     """token string, tx_hash string, block_number string, block_hash string, epoch_s string, from_addr string,
     to_addr string, value string, input string, method_id string, function_name string, month string"""
@@ -148,7 +154,8 @@ DAILY_STATUS_COUNTS = _schema(
 
 FEED_CURSORS = _schema("token string, max_ingested_block bigint, min_ingested_block bigint, rows_seen bigint")
 DAILY_FEED_COUNTS = _schema(
-    "token string, date_utc date, fetched bigint, transactions bigint, batch_id bigint, month string"
+    "token string, date_utc date, fetched bigint, transactions bigint, late bigint, batch_id bigint, month string"
 )
 LIVE_MONTHLY_METRICS = _MONTHLY_TOTALS | _ACTIVE | _NEW | _schema("batch_id bigint")
-LIVE_WALLET_STATS = _schema("token string, address string") | _LIFETIME_FIGURES
+LIVE_WALLET_STATS = _schema("token string, address string") | _LIFETIME_FIGURES | _schema("bucket string")
+LIVE_LEDGER = LEDGER | _schema("bucket string")

@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.functions.calendar import month_label, utc_date
 from ledgerloom.functions.validity import is_valid_number
+from ledgerloom.operators.cleaning import fold_unknown
 from ledgerloom.operators.registry import listed
 from ledgerloom.sources.tables import Table
 
@@ -24,8 +27,16 @@ class Inputs:
         return self._read("tokens", schemas.TOKENS)
 
     def feed(self) -> DataFrame:
-        """Flattened explorer records, one for each fetched row, all as text."""
-        return self._read("raw_transactions", schemas.FEED)
+        """Flattened explorer records, one for each fetched row, all as text.
+
+        Declared columns that a file lacks are null. If any file has further columns, they come in ``extra_fields``.
+        """
+        path = self._path("raw_transactions")
+        schema = StructType.fromDDL(schemas.ddl(schemas.FEED))
+        for column in _stored_columns(self.spark, path):
+            if column.name.lower() not in schemas.FEED:
+                schema.add(column)
+        return fold_unknown(self.spark.read.schema(schema).parquet(path), schemas.FEED)
 
     def pages(self) -> DataFrame:
         """Explorer responses with the block range that was asked for."""
@@ -69,3 +80,13 @@ class Inputs:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def _stored_columns(spark: SparkSession, path: str) -> StructType:
+    """The columns of all readable Parquet files in a folder. An unreadable one fails the job that needs its rows."""
+    try:
+        return spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType()

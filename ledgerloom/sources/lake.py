@@ -9,6 +9,7 @@ from ledgerloom.sources.tables import Snapshots, Table
 BY_TOKEN = ("token",)
 BY_MONTH = ("month",)
 BY_TOKEN_AND_MONTH = ("token", "month")
+BY_TOKEN_AND_BUCKET = ("token", "bucket")
 
 # Exported text is lower-case, so it can never be mistaken for the upper-case null marker.
 _LOSSLESS_CSV = {
@@ -36,14 +37,19 @@ class Lake:
         self.root = str(root).rstrip("/")
 
         self.cursors = Snapshots(spark, f"{self.root}/state/cursors", schemas.CURSORS)
+        self.ingest_log = self._table("state/ingest_log", schemas.INGEST_LOG, partition_by=())
+        self.finished_files = self._table("state/finished_files", schemas.FINISHED_FILES, partition_by=())
         self.bronze = self._table("bronze/calls", schemas.BRONZE, BY_TOKEN_AND_MONTH)
 
         self.rejected_feed_rows = self._table("quarantine/feed_rows", schemas.REJECTED_FEED_ROWS)
+        self.late_feed_rows = self._table("quarantine/late_feed_rows", schemas.FEED)
         self.rejected_pages = self._table("quarantine/pages", schemas.REJECTED_PAGES)
         self.rejected_records = self._table("quarantine/records", schemas.REJECTED_RECORDS)
         self.rejected_calls = self._table("quarantine/calls", schemas.REJECTED_CALLS)
 
-        self.transfers = self._table("silver/transfers", schemas.SILVER_TRANSFERS, BY_TOKEN_AND_MONTH)
+        self.transfers = Table(
+            spark, f"{self.root}/silver/transfers", schemas.SILVER_TRANSFERS, BY_TOKEN_AND_MONTH, counts_rewrites=True
+        )
         self.other_calls = self._table("silver/other_calls", schemas.OTHER_CALLS, BY_TOKEN_AND_MONTH)
         self.method_sample = self._table("exports/method_sample", schemas.METHOD_SAMPLE, BY_TOKEN, "csv", _LOSSLESS_CSV)
         self.transfers_json = self._table("exports/transfers", schemas.TRANSFERS, BY_TOKEN, "json", _STRICT_JSON)
@@ -67,8 +73,8 @@ class Lake:
 
         self.feed_cursors = Snapshots(spark, f"{self.root}/live/feed_cursors", schemas.FEED_CURSORS)
         self.live_monthly_metrics = Snapshots(spark, f"{self.root}/live/monthly_metrics", schemas.LIVE_MONTHLY_METRICS)
-        self.live_wallet_stats = self._table("live/wallet_stats", schemas.LIVE_WALLET_STATS)
-        self.live_ledger = self._table("live/ledger", schemas.LEDGER, BY_TOKEN_AND_MONTH)
+        self.live_wallet_stats = self._table("live/wallet_stats", schemas.LIVE_WALLET_STATS, BY_TOKEN_AND_BUCKET)
+        self.live_ledger = self._table("live/ledger", schemas.LIVE_LEDGER, BY_TOKEN_AND_BUCKET)
         self.daily_feed_counts = self._table("live/daily_feed_counts", schemas.DAILY_FEED_COUNTS, BY_MONTH)
 
     @classmethod

@@ -17,6 +17,7 @@ _Reader = DataFrameReader | DataStreamReader
 
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
+_NUMBERED = "_NUMBERED"
 
 # Rows take about this many times the room of the Parquet files that they were read from.
 _EXPANSION = 8
@@ -38,6 +39,7 @@ class Table:
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    counts_rewrites: bool = False
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -56,6 +58,19 @@ class Table:
         reader = self.spark.readStream
         return self._load(reader.option("maxFilesPerTrigger", max_files) if max_files else reader)
 
+    def rewrites(self) -> int:
+        """How often stored rows may have been written again, after which a stream would see them a second time."""
+        return len(files.children(self.spark, f"{self.path}/_rewrites"))
+
+    def list_files(self) -> DataFrame:
+        """The path, size and modification time of each data file. No file is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return listing.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+    def read_files(self, listed: DataFrame) -> DataFrame:
+        """The rows in some of ``list_files``. The other files stay unopened."""
+        return self.read().where(F.col("_metadata.file_path").isin([row.file_path for row in listed.collect()]))
+
     def partitions_of(self, rows: DataFrame) -> list[Row]:
         """The partitions that rows belong to: one entry for each folder, however many rows there are."""
         return rows.select(*self.partition_by).distinct().collect()
@@ -76,11 +91,14 @@ class Table:
         attempt = secrets.randbelow(2**31)
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").save(self.path)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of some uniquely keyed rows that their partition lacks, so that a repeated call adds nothing."""
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], among: str = "true") -> None:
+        """Add those of some uniquely keyed rows that their partition lacks, so that a repeated call adds nothing.
+
+        ``among`` is a condition that all the rows meet. It lets the search for them skip most of what is stored.
+        """
         self.recover()
         if self.exists():
-            stored = self.read_partitions(self.partitions_of(rows)).select(*keys)
+            stored = self.read_partitions(self.partitions_of(rows)).where(among).select(*keys)
             present = narrowed_to(stored, rows, keys, null_safe=True).distinct()
             rows = equi_join(rows, present, keys, "left_anti", null_safe=True)
         self.append(rows)
@@ -90,14 +108,19 @@ class Table:
         self.recover()
         self._overwrite(rows)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, file_number: Column | None = None) -> None:
         """Like ``replace``, for rows that are computed from this table.
 
         Spark swaps partitions one by one, so a stop could lose rows that exist nowhere else. The new contents are
         therefore stored aside first, where ``recover`` finds them. Call that before reading the table for a rewrite.
+        If a ``file_number`` is given, the rows of a partition that share one go to the same file.
         """
         staged = files.OwnFolder(self.spark, self._staging, "rewrite")
-        rows.select(*self.schema).write.parquet(staged.path)
+        if file_number is None:
+            rows.select(*self.schema).write.parquet(staged.path)
+        else:
+            rows.select(*self.schema, file_number.cast("long").alias("file_number")).write.parquet(staged.path)
+            files.touch(self.spark, f"{staged.path}/{_NUMBERED}")
         files.touch(self.spark, f"{staged.path}/{_COMPLETE}")
         self._publish(staged.path)
         staged.remove()
@@ -125,6 +148,7 @@ class Table:
 
     def truncate(self, partition: Row) -> None:
         """Leave a partition without rows, which ``replace`` cannot express."""
+        self._count_rewrite()
         values = ", ".join(f"{name} = :{name}" for name in self.partition_by)
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}",
@@ -149,11 +173,15 @@ class Table:
         return self._configured(reader).load(self.path).selectExpr(*(restored.get(name, name) for name in self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._grouped(rows.selectExpr(*self.schema)).write
+        writer = self._grouped(rows).selectExpr(*self.schema).write
         return writer.format(self.format).options(**self.options).partitionBy(*self.partition_by)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition gets one file, and a large one is split over many tasks."""
+        if "file_number" in rows.columns:
+            keys = [*self.partition_by, "file_number"]
+            return rows.repartitionByRange(max(rows.select(*keys).distinct().count(), 1), *keys)
+        rows = rows.selectExpr(*self.schema)
         if not self.partition_by:
             return rows
         if files.input_bytes(rows) * _EXPANSION > limits.task_bytes(self.spark):
@@ -162,11 +190,17 @@ class Table:
         tasks = min(self.spark.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL_WRITE)
         return rows.repartition(tasks, *self.partition_by)
 
+    def _count_rewrite(self) -> None:
+        if self.counts_rewrites and self.exists():
+            files.touch(self.spark, f"{self.path}/_rewrites/{self.rewrites() + 1}")
+
     def _overwrite(self, rows: DataFrame) -> None:
+        self._count_rewrite()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _publish(self, staged: str) -> None:
-        self._overwrite(self.spark.read.schema(ddl(self.schema)).parquet(staged))
+        number = {"file_number": "bigint"} if files.exists(self.spark, f"{staged}/{_NUMBERED}") else {}
+        self._overwrite(self.spark.read.schema(ddl({**self.schema, **number})).parquet(staged))
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")
 
 

@@ -1,13 +1,16 @@
 """Streams from transfers to monthly figures, wallet statistics and the ledger.
 
 None has a watermark: a transfer of any age is taken in, and corrects whatever it changes. Every row counts, so the
-source must only ever be appended to.
+source must only ever be appended to: once the lake's silver has been rewritten, these streams refuse to go on.
+
+The tables of wallets are partitioned by a hash of the address, so a batch rewrites only the buckets that it changes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom import limits
 from ledgerloom.functions.calendar import month_label, month_start, utc_date
 from ledgerloom.operators import activity, ledger, wallets
 from ledgerloom.operators.activity import ROLES
@@ -25,9 +28,10 @@ def stream_wallet_stats(
     """Keep every wallet's lifetime statistics current. State holds the exact totals; a batch upserts its wallets."""
 
     def store(totals: DataFrame, _: int) -> None:
-        lake.live_wallet_stats.upsert(wallets.wallet_stats(detach(totals, lake), tokens), WALLET)
+        lake.live_wallet_stats.upsert(ledger.with_bucket(wallets.wallet_stats(detach(totals, lake), tokens)), WALLET)
 
-    return start(wallets.wallet_totals(listed(transfers, tokens)), store, lake, "wallet_stats", interval)
+    totals = wallets.wallet_totals(listed(transfers, tokens))
+    return start(totals, store, lake, "wallet_stats", interval, lambda: _same_silver(lake) | _same_buckets(lake))
 
 
 def stream_ledger(
@@ -42,7 +46,8 @@ def stream_ledger(
     def store(changes: DataFrame, _: int) -> None:
         apply_daily_changes(detach(changes, lake), tokens, lake.live_ledger, bounds)
 
-    return start(ledger.daily_changes(listed(transfers, tokens)), store, lake, "ledger", interval)
+    changes = ledger.daily_changes(listed(transfers, tokens))
+    return start(changes, store, lake, "ledger", interval, lambda: _same_silver(lake) | _same_buckets(lake))
 
 
 def stream_monthly_metrics(
@@ -69,7 +74,15 @@ def stream_monthly_metrics(
         table.save(add_increments(table.read(), increments, ["token", "month"], batch_id))
 
     updates = _months_of_addresses(transfers).unionByName(amounts, allowMissingColumns=True)
-    return start(updates, store, lake, "monthly_metrics", interval)
+    return start(updates, store, lake, "monthly_metrics", interval, lambda: _same_silver(lake))
+
+
+def _same_silver(lake: Lake) -> dict[str, int]:
+    return {"rewrites of silver": lake.transfers.rewrites()}
+
+
+def _same_buckets(lake: Lake) -> dict[str, int]:
+    return {"wallet buckets": limits.wallet_buckets(lake.spark)}
 
 
 def _months_of_addresses(transfers: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom import schemas
-from ledgerloom.functions.signatures import is_transfer
 from ledgerloom.operators import cleaning, decoding
 from ledgerloom.operators.cleaning import TRANSACTION
 from ledgerloom.operators.decoding import STANDARD_NAMES, FieldNames
@@ -13,38 +11,43 @@ from ledgerloom.operators.registry import listed
 from ledgerloom.plans.process import quarantine_calls
 from ledgerloom.scaling.actions import run_together
 from ledgerloom.sources.lake import Lake
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.increments import is_first_sighting, with_batch_time
 from ledgerloom.streaming.runner import detach, start
 
 
-def first_transfers(bronze: DataFrame, tokens: DataFrame, names: FieldNames = STANDARD_NAMES) -> DataFrame:
-    """A stream in update mode with each transfer once, in the batch that brings its transaction's first usable copy.
+def new_transactions(bronze: DataFrame) -> DataFrame:
+    """A stream in update mode with the key of each transaction once, in the batch that brings its first usable copy.
 
-    Other calls are remembered too, so that a later copy cannot turn one into a transfer. There is no watermark, because
-    backfilled rows are old by design. State therefore grows by one row for each transaction.
+    There is no watermark, because backfilled rows are old by design. State therefore grows with the transactions, but
+    holds only a key and two batch times for each.
     """
-    decoded = decoding.decode_calls(cleaning.normalize(cleaning.well_formed(bronze)), tokens, names)
-    details = F.struct(*(name for name in schemas.SILVER_TRANSFERS if name not in TRANSACTION))
-    earliest = F.min_by(F.when(is_transfer(), details), "arrival").alias("details")
-    firsts = with_batch_time(decoded).groupBy(*TRANSACTION).agg(earliest, is_first_sighting().alias("is_new"))
-    return firsts.where("is_new AND details IS NOT NULL").select(*TRANSACTION, "details.*")
+    keys = cleaning.normalize(cleaning.well_formed(bronze)).select(*TRANSACTION)
+    sightings = with_batch_time(keys).groupBy(*TRANSACTION).agg(is_first_sighting().alias("is_new"))
+    return sightings.where("is_new").drop("is_new")
 
 
 def stream_transfers(
     bronze: DataFrame, tokens: DataFrame, lake: Lake, interval: str | None = None, names: FieldNames = STANDARD_NAMES
 ) -> StreamingQuery:
-    """Append transfers to silver as their bronze rows arrive, and quarantine the rows with malformed numbers."""
-    # Both kinds of row travel in one stream, so that they share one record of progress.
-    transfers = first_transfers(bronze, tokens, names).select(F.struct("*").alias("transfer"))
-    rejected = cleaning.malformed(listed(bronze, tokens)).select(F.struct("*").alias("rejected"))
+    """Append transfers to silver as their bronze rows arrive, and quarantine the rows with malformed numbers.
+
+    Only the first copy of a transaction is decoded, so a later one cannot turn another call into a transfer.
+    """
+    # The rows and the news about their keys travel in one stream, so that they share one record of progress.
+    bronze = listed(bronze, tokens)
+    keys = new_transactions(bronze).select(F.struct("*").alias("new"))
+    updates = keys.unionByName(bronze.select(F.struct("*").alias("call")), allowMissingColumns=True)
 
     def store(batch: DataFrame, _: int) -> None:
         batch = detach(batch, lake)
-        new, malformed = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("transfer", "rejected"))
-        run_together(
-            lake.spark,
-            lambda: lake.transfers.append_missing(new, TRANSACTION),
-            lambda: quarantine_calls(malformed, lake),
-        )
-
-    return start(transfers.unionByName(rejected, allowMissingColumns=True), store, lake, "transfers", interval)
+        new, calls = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("new", "call"))
+
+        def store_transfers() -> None:
+            firsts = cleaning.unique_calls(calls, tokens, decoding.TRANSFER_COLUMNS).join(new, list(TRANSACTION))
+            transfers = decoding.only_transfers(decoding.decode_calls(firsts, tokens, names))
+            lake.transfers.append_missing(materialize(transfers), TRANSACTION)
+
+        run_together(lake.spark, store_transfers, lambda: quarantine_calls(calls, lake))
+
+    return start(updates, store, lake, "transfers", interval)

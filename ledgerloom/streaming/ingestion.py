@@ -9,7 +9,9 @@ from ledgerloom.operators import cleaning
 from ledgerloom.operators.registry import listed
 from ledgerloom.operators.slicing import with_block
 from ledgerloom.plans.pages import store_pages
+from ledgerloom.scaling.joins import lookup
 from ledgerloom.sources.lake import Lake
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.increments import add_increments, is_first_sighting, with_batch_time
 from ledgerloom.streaming.runner import detach, start
 
@@ -62,22 +64,30 @@ def stream_daily_counts(
 ) -> StreamingQuery:
     """Count each day's ``fetched`` rows and distinct ``transactions`` on a feed that only moves forward in time.
 
-    State covers the last few days only. A row of a day that is already forgotten counts as fetched but not as a
-    transaction, so backfills belong in the batch jobs.
+    State covers the last few days of the whole feed only. A row of a day that is already forgotten, as from a token
+    that lags the others, cannot be told from a repeat. It counts as ``fetched`` and as ``late``, and is quarantined.
     """
     kept = cleaning.drop_failed(cleaning.drop_methods(cleaning.well_formed(listed(feed, tokens))))
     day_end = f"timestamp_seconds((try_cast(epoch_s AS BIGINT) DIV {SECONDS_PER_DAY} + 1) * {SECONDS_PER_DAY})"
-    rows = kept.selectExpr("token", "lower(tx_hash) AS tx_hash", f"{day_end} AS day_end")
+    rows = kept.selectExpr("token", "lower(tx_hash) AS tx_hash", f"{day_end} AS day_end", "struct(*) AS row")
 
     hashes = with_batch_time(rows).withWatermark("day_end", forget_after).groupBy(*cleaning.TRANSACTION, "day_end")
-    firsts = hashes.agg(is_first_sighting().alias("is_first")).where("is_first")
-    updates = firsts.unionByName(rows.selectExpr("*", "false AS is_first")).drop("tx_hash")
+    sightings = hashes.agg(is_first_sighting().alias("is_first"))
+    updates = sightings.unionByName(rows, allowMissingColumns=True).drop("tx_hash")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy("token", utc_date(F.unix_seconds("day_end") - 1).alias("date_utc")).agg(
-            F.expr("count_if(NOT is_first) AS fetched"), F.expr("count_if(is_first) AS transactions")
+        batch = detach(batch, lake).withColumn("date_utc", utc_date(F.unix_seconds("day_end") - 1))
+        # State answers for every hash of a day that it still knows, and for none of a forgotten one.
+        days = batch.groupBy("token", "date_utc").agg(
+            F.expr("count(row) AS fetched"),
+            F.expr("count_if(is_first) AS transactions"),
+            F.expr("if(count(is_first) = 0, count(row), 0) AS late"),
         )
-        increments = detach(days.withColumn("month", month_label()), lake)
+        increments = materialize(days.withColumn("month", month_label()))
+        forgotten = increments.where("late > 0").select("token", "date_utc")
+        if not forgotten.isEmpty():
+            late = lookup(batch, forgotten, forgotten.columns, "left_semi").select("row.*")
+            lake.late_feed_rows.append_missing(late.dropDuplicates(["ingest_seq"]), ["ingest_seq"])
         table = lake.daily_feed_counts
         table.recover()
         if months := table.partitions_of(increments):

@@ -1,24 +1,38 @@
 """Starting a stream that writes to the lake."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.sources import files
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize, scratch_space
 
 
+class StaleProgress(RuntimeError):
+    """A stream cannot go on from its saved progress without storing wrong figures."""
+
+
 def start(
-    updates: DataFrame, store: Callable[[DataFrame, int], None], lake: Lake, name: str, interval: str | None = None
+    updates: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    lake: Lake,
+    name: str,
+    interval: str | None = None,
+    premises: Callable[[], Mapping[str, int]] = dict,
 ) -> StreamingQuery:
     """Hand each batch's new and changed rows to ``store``, saving progress in the lake under ``name``.
 
     With an ``interval`` such as "1 minute" the stream runs until it is stopped. Without one it works off what has
     arrived and ends. Spark repeats the last batch after a stop, so ``store`` must be harmless to repeat.
+
+    ``premises`` gives numbers that the saved progress depends on. If one changes, the stream refuses to go on.
     """
+    _check_premises(lake, name, premises())
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        _check_premises(lake, name, premises())
         with scratch_space(lake.spark):
             store(batch, batch_id)
 
@@ -33,3 +47,15 @@ def detach(batch: DataFrame, lake: Lake) -> DataFrame:
     It is read back in the lake's session, because Spark turns adaptive execution off in that of a stateful stream.
     """
     return materialize(batch, lake.spark)
+
+
+def _check_premises(lake: Lake, name: str, premises: Mapping[str, int]) -> None:
+    for premise, value in premises.items():
+        folder = f"{lake.checkpoint(name)}/premises/{premise.replace(' ', '_')}"
+        if not (saved := files.children(lake.spark, folder)):
+            files.touch(lake.spark, f"{folder}/{value}")
+        elif saved != [str(value)]:
+            raise StaleProgress(
+                f"The number of {premise} went from {saved[0]} to {value} since the {name} stream began, so it would"
+                f" count rows twice. To build it afresh, remove {lake.checkpoint(name)} and the stream's live table."
+            )

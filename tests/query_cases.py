@@ -17,6 +17,7 @@ from ledgerloom.queries import (
 
 QUERIES_WITH_SQL = {
     ingestion.ingest_run: ingestion_sql.APPENDED_ROWS,
+    ingestion.ingest_run_log: ingestion_sql.LOG_OF_TWO_RUNS,
     ingestion.ingest_dry_run: ingestion_sql.PLANNED_SLICES,
     ingestion.cursor_upsert: ingestion_sql.ADVANCED_CURSORS,
     ingestion.ingest_catch_up: ingestion_sql.CAUGHT_UP_MONTHS,
@@ -57,6 +58,7 @@ QUERIES_WITH_SQL = {
     reports.delegated_callers: reports_sql.DELEGATED_CALLERS,
     wallets.wallet_profiles: wallets_sql.DAILY_LEDGER,
     wallets.ledger_backfill_refresh: wallets_sql.REFRESHED_BALANCES,
+    wallets.correction_propagation: wallets_sql.CORRECTED_LEDGER_ROWS,
     wallets.wallet_lifetime_stats: wallets_sql.LIFETIME_STATS,
     wallets.ledger_entries: wallets_sql.LEDGER_ENTRIES,
     wallets.latest_wallet_state: wallets_sql.LATEST_WALLET_STATE,

@@ -1,13 +1,17 @@
 """Cleaning, slices and cursors, and the ingestion job that uses them."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators import cleaning, cursors
 from ledgerloom.operators.cursors import Budgets
 from ledgerloom.plans import ingest
 from ledgerloom.queries import ingestion, ingestion_sql
-from tests.building import APPROVE, CONTRACT, call, cursor, data_files, token
+from ledgerloom.sources.inputs import Inputs
+from tests.building import APPROVE, CONTRACT, call, cursor, data_files, executed_plans, token
 from tests.comparing import assert_same_rows, sql_rows
 
 TWO_ROWS = Budgets(2, 2, 2)
@@ -52,7 +56,7 @@ def test_cursors_move_outwards_in_whole_blocks_until_history_is_filled(extract,
     first_load = data_files(lake.bronze.path)
 
     extract.write(raw_transactions=[*feed, call(16), call(17), call(17), call(18, function_name=APPROVE), call(19)])
-    assert ingest.catch_up(extract, lake, TWO_ROWS, tip=18) == 2
+    assert ingest.ingest(extract, lake, TWO_ROWS, tip=18, catch_up=True) == 2
     assert [block for kind, block in loaded(lake) if kind == "inc"] == [16, 17, 17]
     assert [block for kind, block in loaded(lake) if kind == "bf"] == [10, 11, 12, 12, 13]
     assert position(lake) == (10, 18, "filled")
@@ -108,6 +112,47 @@ def test_cursors_stay_when_the_rows_cannot_be_stored(extract, lake, monkeypatch)
     assert position(lake) == (50, 60, "unfilled")
 
 
+def test_blocks_behind_the_cursors_are_dropped_before_any_shuffle(spark, extract, lake):
+    extract.write(tokens=[token()], raw_transactions=[call(55)], ingest_cursors=[cursor(50, 60)])
+    lake.cursors.save(extract.cursors())
+    plans = executed_plans(spark, lambda: ingest.ingest(extract, lake))
+    (plan,) = (plan for plan in plans if "raw_transactions" in plan)
+    assert plan.index("exists(ranges") < re.search(r"\(\d+\) Exchange\nInput .*block#", plan).start()
+
+
+def test_a_long_catch_up_scans_the_feed_twice_and_logs_every_run(spark, extract, lake):
+    feed = [*(call(block) for block in range(1, 11)), call(11, function_name=APPROVE), call(12, is_error="1")]
+    extract.write(tokens=[token(), token("idle")], raw_transactions=feed)
+    plans = executed_plans(spark, lambda: ingest.ingest(extract, lake, TWO_ROWS, catch_up=True))
+    assert sum("raw_transactions" in plan for plan in plans) == 2
+    assert any("GreaterThanOrEqual(block,9), LessThanOrEqual(block,10)" in plan for plan in plans)
+
+    log = lake.ingest_log.read().where("token = 'AAA'").orderBy("run")
+    figures = log.select("fetched", "approvals", "failed", "saved", "new_head", "new_floor", "waiting_rows").collect()
+    backfills = [(2, 0, 0, 2, 12, floor, floor - 1) for floor in (9, 7, 5, 3, 1)]
+    assert list(map(tuple, figures)) == [(2, 1, 1, 0, 12, 11, 10), *backfills, (0, 0, 0, 0, 12, 1, 0)]
+    assert lake.ingest_log.read().where("token = 'idle' AND fetched = 0").count() == 7
+
+
+def test_unknown_columns_reach_bronze_whatever_their_names(spark, extract, lake, tmp_path, as_if_huge):
+    extract.write(tokens=[token()])
+    landed = Inputs(spark, str(tmp_path / "landed"))
+    for name in ("tokens", "contract_creations", "creation_txs"):
+        getattr(extract, name)().write.parquet(f"{landed.folder}/{name}.parquet")
+    extra = {"fee.cap": F.lit(9), "block": F.lit(""), "month": F.lit("May"), "unset": F.lit(None).cast("string")}
+    later = extract.table(schemas.FEED, [call(2), call("bad")]).withColumns(extra)
+    for delivery in (extract.table(schemas.FEED, [call(1)]).drop("method_id"), later):
+        delivery.write.mode("append").parquet(f"{landed.folder}/raw_transactions.parquet")
+
+    ingest.ingest(landed, lake)
+    stored = lake.bronze.read().orderBy("block_number").select("month", "method_id", "extra_fields").collect()
+    assert list(map(tuple, stored)) == [
+        ("2024-01", None, {}),
+        ("2024-01", "0xa9059cbb", {"fee.cap": "9", "block": "", "month": "May"}),
+    ]
+    assert cleaning.project_bronze(later.drop("month")).first().extra_fields == {"fee.cap": "9", "block": ""}
+
+
 def test_budgets_must_be_positive():
     with pytest.raises(ValueError):
         Budgets(forward=0)

@@ -1,12 +1,13 @@
 """Reading explorer responses. The damaged bodies are made up for these tests."""
 
 import json
+import os
 
 from ledgerloom import schemas
 from ledgerloom.operators import pages
 from ledgerloom.plans.pages import ingest_landed
 from ledgerloom.sources.lake import landing_zone
-from tests.building import APPROVE, call, page, record, success
+from tests.building import APPROVE, call, data_files, page, record, success
 from tests.comparing import assert_same_rows
 
 NOTHING_FOUND = '{"status": "0", "message": "No transactions found", "result": []}'
@@ -20,6 +21,9 @@ OUTCOMES = {
     '{"status": "1", "result": ""}': ("error", 0, None, ""),
     '{"status": "1", "result": {"a": 1}}': ("error", 0, None, None),
     '{"status": "0", "result": 7}': ("error", 0, None, None),
+    '{"status": "0", "message": 1.50, "result": 7.5}': ("error", 0, "1.50", None),
+    '{"status":"0","message":"NOTOK","x":1,"x":2,"result":"rate limit"}': ("error", 0, "NOTOK", "rate limit"),
+    '{"status": "0", "result": ["a"]}': ("error", 0, None, None),
     '{"Status": "1", "result": []}': ("error", 0, None, None),
     "{}": ("error", 0, None, None),
 }
@@ -39,6 +43,8 @@ UNREADABLE = [
     '{"status": "1", "result": [],}',
     '{"status": "1", "result": [{"a": tru}]}',
     '{"status": "1", "result": [], "x": NaN}',
+    '{"status": "1", "result": [{"a": 01.5}]}',
+    '{"status": "1", "result": [{1.5: 2}]}',
 ]
 
 
@@ -62,6 +68,31 @@ def test_records_keep_their_text_and_unknown_fields(extract):
     ]
 
 
+def test_numbers_keep_their_spelling_and_strings_are_no_records(extract):
+    fields = r'"value": -0, "gas" : 1e3, "nonce":1.50, "input": "\\\": 1.0, [\"a\"]", "logs": ["a", 2.50, {"b": "1.0"}]'
+    body = '{"status": "1", "result": [{%s}, %s]}' % (fields, json.dumps(json.dumps(record(call()))))
+    responses = classified(extract, [page(body)])
+    found = pages.unwrap_pages(responses).select("value", "gas", "nonce", "input", "extra_fields.logs").collect()
+    assert list(map(tuple, found)) == [("-0", "1e3", "1.50", r'\": 1.0, ["a"]', '["a",2.50,{"b":"1.0"}]'), (None,) * 5]
+    assert {row.absent for row in pages.schema_drift(responses).collect()} == {0}
+
+
+def test_finished_files_are_not_read_again(spark, extract, lake, tmp_path):
+    zone = landing_zone(spark, str(tmp_path / "the landing"))
+    zone.append(extract.table(schemas.PAGES, [page(success(record(call(1))), token="A/B %")]))
+    ingest_landed(zone.path, lake)
+
+    # With its size and time unchanged, the file passes for the finished one. Reading it would fail the job.
+    (finished,) = data_files(zone.path)
+    before = finished.stat()
+    finished.write_bytes(b"?" * before.st_size)
+    os.utime(finished, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    zone.append(extract.table(schemas.PAGES, [page(success(record(call(2))))]))
+    ingest_landed(zone.path, lake)
+    assert_same_rows(lake.bronze.read().select("token", "block_number").collect(), [("A/B %", "1"), ("AAA", "2")])
+
+
 def test_coverage_merges_touching_ranges_and_distrusts_full_pages(extract):
     landed = [
         page(success(), 10, 19),

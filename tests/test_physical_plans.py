@@ -8,9 +8,11 @@ from ledgerloom import schemas
 from ledgerloom.operators import pages
 from ledgerloom.operators.cleaning import to_bronze
 from ledgerloom.operators.registry import Token, listed, token_registry
+from ledgerloom.plans.report import publish_report
 from ledgerloom.queries import decoding, ingestion, reports, wallets
+from ledgerloom.scaling.ordering import top_addresses
 from ledgerloom.sources.inputs import Inputs
-from tests.building import transfer
+from tests.building import executed_plans, scans_of, transfer
 
 # A query, and the most shuffles that it may take.
 SHUFFLES = {
@@ -61,8 +63,28 @@ def test_leaderboards_are_cut_before_the_shuffle(spark, sample_folder, plan_of):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan_of(wallets.top_holders(spark, sample_folder)))
 
 
+def test_long_leaderboards_are_cut_in_shards_first(extract, plan_of):
+    rows = extract.table("token string, address string, n long", [("AAA", f"{n:04}", n // 2) for n in range(3000)])
+    leaders = top_addresses(rows, "n", 1001)
+    assert re.search(r"hashpartitioning\(token#\d+, shard", plan_of(leaders))
+    expected = sorted(range(3000), key=lambda n: (-(n // 2), n))[:1001]
+    assert [int(row.address) for row in leaders.orderBy("place").collect()] == expected
+
+
+def test_a_report_scans_for_its_medians_twice_however_large_the_groups(spark, extract, lake, as_if_huge):
+    values = [1 + number * 1e-9 for number in range(101)]
+    rows = [transfer(f"2024-0{1 + (value > values[40])}-01", "a", "b", 1, value=value) for value in values]
+    extract.write(token_transfers=rows)
+    plans = executed_plans(spark, lambda: publish_report(extract.transfers(), lake))
+    assert scans_of("token_transfers.parquet", plans) == 2
+    assert lake.token_overview.read().first().median_value == values[50]
+    monthly = [row.med_transfer_size for row in lake.monthly_metrics.read().orderBy("month").collect()]
+    assert monthly == [values[20], (values[70] + values[71]) / 2]
+
+
 def test_filters_do_not_parse_a_page_again(spark, sample_folder, plan_of):
-    bronze = to_bronze(pages.unwrap_pages(pages.classify_pages(Inputs(spark, sample_folder).pages())))
+    unwrapped = pages.unwrap_pages(pages.classify_pages(Inputs(spark, sample_folder).pages()))
+    bronze = to_bronze(pages.page_records(unwrapped))
     assert plan_of(bronze).count("from_json(") == 3
 
 

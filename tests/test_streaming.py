@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ledgerloom import schemas
+from ledgerloom import limits, schemas
 from ledgerloom.queries import streams_sql
+from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.tables import Table
 from ledgerloom.streaming import analytics, decoding, ingestion, runner
 from ledgerloom.streaming.replay import split_in_order
 from tests import awkward
-from tests.building import call, token
+from tests.building import call, configured, data_files, token, transfer
 from tests.comparing import assert_same_rows, connect
 
 
@@ -88,3 +89,42 @@ def test_daily_counts_forget_old_days(spark, extract, lake):
     counts = lake.daily_feed_counts.read().selectExpr("string(date_utc)", "fetched", "transactions")
     assert_same_rows(counts.collect(), [(day, 15, 10) for day in days])
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [10]
+
+
+def test_rows_of_a_lagging_token_are_counted_as_late_and_set_aside(spark, extract, lake):
+    landing = Table(spark, f"{lake.root}/landing", schemas.FEED)
+    lagging = [call(day="2024-01-03", token="BBB") for _ in range(3)]
+    tokens = extract.table(schemas.TOKENS, [token(), token("BBB")])
+    for rows in ([call(day="2024-01-15")], [*lagging, call(day="2024-01-15")]):
+        landing.append(extract.table(schemas.FEED, rows))
+        ingestion.stream_daily_counts(landing.read_stream(), tokens, lake).awaitTermination()
+
+    counts = lake.daily_feed_counts.read().select("token", "fetched", "transactions", "late")
+    assert_same_rows(counts.collect(), [("AAA", 2, 2, 0), ("BBB", 3, 0, 3)])
+    assert {row.tx_hash for row in lake.late_feed_rows.read().collect()} == {row["tx_hash"] for row in lagging}
+
+
+@pytest.mark.parametrize(
+    "job, table", [(analytics.stream_wallet_stats, "live_wallet_stats"), (analytics.stream_ledger, "live_ledger")]
+)
+def test_a_batch_of_one_transfer_rewrites_two_buckets_at_most(spark, extract, lake, job, table):
+    def deliver(rows):
+        lake.transfers.append(extract.table(schemas.SILVER_TRANSFERS, rows))
+        job(lake.transfers.read_stream(), extract.table(schemas.TOKENS, [token()]), lake).awaitTermination()
+        return data_files(getattr(lake, table).path)
+
+    before = deliver([transfer("2024-01-01", "mint", f"wallet {number}", 1) for number in range(200)])
+    after = deliver([transfer("2023-12-01", "wallet 1", "wallet 2", 1)])
+    assert len(before) == 16 and len(before - after) in (1, 2)
+    with configured(spark, {limits.WALLET_BUCKETS: "32"}), pytest.raises(runner.StaleProgress, match="buckets"):
+        deliver([])
+
+
+def test_the_state_of_the_transfer_stream_holds_only_keys_and_times(spark, extract, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.bronze.append(extract.table(schemas.BRONZE, [call()]))
+    tokens = extract.table(schemas.TOKENS, [token()])
+    decoding.stream_transfers(lake.bronze.read_stream(), tokens, lake).awaitTermination()
+    state = spark.read.format("statestore").load(lake.checkpoint("transfers"))
+    assert state.select("key.*").columns == ["tx_hash", "token"]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
