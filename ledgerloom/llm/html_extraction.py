@@ -23,7 +23,11 @@ INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 Weights = Mapping[tuple[str, str], float]
 
 # The log-odds of being content that a word and a tag have in each zone before any page is seen.
-_PRIOR_ODDS = {INSIDE: (4.0, 0.0), OUTSIDE: (-4.0, -4.0), UNMARKED: (1.0, -1.0)}
+_PRIOR_ODDS = {INSIDE: (4.0, 0.0), OUTSIDE: (-4.0, -4.0), UNMARKED: (1.0, -3.0)}
+# On an unmarked page, the words of links are likely a menu's, and the tags that occur within running text cost little.
+_UNMARKED_PRIOR_ODDS = {"a": -1.0, "<furniture>": -1.0} | dict.fromkeys(
+    "<p> <inline> <h1> <h2> <h3> <h4> <h5> <h6> <blockquote> <pre>".split(), -0.1
+)
 _PRIOR_TOKENS = 20
 _LEAST_WEIGHT = 0.001
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8}+)\d*+(?<=\d{9})")
@@ -99,7 +103,8 @@ def best_region(scores: Sequence[float]) -> range:
 
 def _weight(zone: str, feature: str, within: int = 0, total: int = 0) -> float:
     is_tag = feature.startswith("<")
-    prior = 1 / (1 + math.exp(-_PRIOR_ODDS[zone][is_tag]))
+    special = _UNMARKED_PRIOR_ODDS if zone == UNMARKED else {}
+    prior = 1 / (1 + math.exp(-special.get(feature, _PRIOR_ODDS[zone][is_tag])))
     odds = math.log((within + _PRIOR_TOKENS * prior) / (total - within + _PRIOR_TOKENS * (1 - prior)))
     return min(odds, -_LEAST_WEIGHT) if is_tag else max(odds, _LEAST_WEIGHT)
 

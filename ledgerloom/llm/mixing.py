@@ -51,8 +51,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     # Sources fill up in this order. Whichever are taken to be full, the rest get no more than the true level.
     filling = Window.orderBy(F.expr("try_divide(capacity, weight)"), "source")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum("capacity").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("capacity")
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
+    so_far = filling.rowsBetween(Window.unboundedPreceding, 0)
+    full = F.sum("capacity").over(so_far) - F.col("capacity")
+    open_weight = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
     budget = F.sum("source_size").over(everything) * share
     levels = sources.withColumn("level", F.try_divide(budget - full, open_weight))
     target = F.least(F.col("capacity"), F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0)))

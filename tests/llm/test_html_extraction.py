@@ -29,6 +29,7 @@ CASES = {
         "unbroken line\none\ntwo\nlast"
     ),
     f"<body class='has-sidebar'><form><div class='with-nav'><p>{BODY}</p></div><aside>no</aside></form>": BODY,
+    f"<div>{MENU}</div><div><h1>T</h1><p><b>{BODY}<br><p>End.</p></div><div>All rights kept.</div>": f"T\n{BODY}\nEnd.",
     "just words": "just words",
     f"<p>&#{'9' * 5000};": "�",
     "<div><script>never closed": "",
