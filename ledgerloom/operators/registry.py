@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import share_of_supply
-from ledgerloom.scaling.joins import broadcast_if_small
+from ledgerloom.scaling.joins import broadcast_if_small, lookup
 
 DEFAULT_DECIMALS = 18
 
@@ -56,17 +56,24 @@ def chosen(tokens: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
 
 def listed(rows: DataFrame, tokens: DataFrame) -> DataFrame:
     """The rows whose token is in the registry."""
-    return rows.join(broadcast_if_small(tokens.select("token")), "token", "left_semi")
+    return _join_registry(rows, tokens.select("token"), "left_semi")
 
 
 def with_units(rows: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add the token's ``decimals`` and ``unit``, the number of base units in a whole token."""
-    return rows.join(broadcast_if_small(_units(tokens).drop("supply")), "token")
+    return _join_registry(rows, _units(tokens).drop("supply"))
 
 
 def with_class_bounds(rows: DataFrame, tokens: DataFrame, bounds: WealthBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Add ``unit`` and the exact balances ``retail_from``, ``holder_from`` and ``whale_from``, in base units."""
-    return rows.join(broadcast_if_small(_units(tokens).select("token", "unit", *_class_starts(bounds))), "token")
+    return _join_registry(rows, _units(tokens).select("token", "unit", *_class_starts(bounds)))
+
+
+def _join_registry(rows: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:
+    """If the registry is too large to broadcast, busy tokens are split. A stream cannot be sampled to find them."""
+    if rows.isStreaming:
+        return rows.join(broadcast_if_small(registry), "token", how)
+    return lookup(rows, registry, ["token"], how)
 
 
 @cache

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import limits
 from ledgerloom.functions.columns import ColumnOrName
-from ledgerloom.scaling.joins import lookup
+from ledgerloom.scaling.joins import is_small, lookup
 from ledgerloom.sources.scratch import materialize
 
 # Histogram cells for each doubling of the value, in successive passes. A double has 2^52 values in a doubling, so a
@@ -77,6 +77,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
         candidates = candidates.withColumn("cell", _log_cell(resolution))
         middle = materialize(_middle_cells(candidates, keys))
         skipped = middle.select(*keys, "cell", "below", "above")
+        if not is_small(middle) and resolution == _CELLS_PER_DOUBLING[0]:
+            # The join would read the rows once more, to find its busy keys.
+            candidates = materialize(candidates)
         candidates = lookup(candidates.drop("below", "above"), skipped, [*keys, "cell"])
         if middle.where(f"size > {task_rows} AND lowest < highest").isEmpty():
             break

@@ -1,11 +1,12 @@
 """Queries on a few rows each, with results that were worked out by hand."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from ledgerloom.operators import wallets as wallet_figures
-from ledgerloom.queries import decoding, ingestion, wallets
+from ledgerloom.queries import decoding, ingestion, network, reports, wallets
 from tests.building import (
     APPROVE,
     CONTRACT,
@@ -111,17 +112,65 @@ def test_function_distribution_and_signature_recovery(check):
     check(decoding.signature_recovery, guesses, bronze_calls=calls)
 
 
-def test_wallet_figures_of_one_short_history(check):
-    days = [date(2024, 1, day) for day in (1, 2, 5)]
-    history = [transfer("2024-01-01", "mint", "a", 2_000_000), transfer("2024-01-02", "a", "b", 50)]
-    history += [transfer("2024-01-05", "b", "a", 50)]
-    spells = [("AAA", "a", days[0], None, None, 2e6), ("AAA", "b", days[1], days[2], 3, 50.0)]
-    check(wallets.holding_spells, spells, token_transfers=history)
-    check(wallets.negative_balance_audit, [("AAA", "mint", days[0], -2e6, days[0], -2e6)])
-    peaks = [("AAA", 1, "a", 2e6, days[0]), ("AAA", 2, "b", 50.0, days[1]), ("AAA", 3, "mint", -2e6, days[0])]
-    check(wallets.top_peak_balances, peaks)
-    partners = [("AAA", "mint", 1, 0, 0, 1), ("AAA", "a", 1, 2, 1, 2), ("AAA", "b", 1, 1, 1, 1)]
-    check(wallets.wallet_counterparties, partners)
+def test_one_call_taken_apart(check):
+    signature = "mint(address to, uint256 amount, bool)"
+    parameters = [(0, "address", "to"), (1, "uint256", "amount"), (2, "bool", "param_2")]
+    calls = [call(ingest_seq=1, function_name=signature.upper(), input=calldata(0xAB, 2**255, "00"))] * 2
+    check(decoding.signature_catalog, [(signature, *parameter, 3, 2) for parameter in parameters], bronze_calls=calls)
+    values = [("address", address(0xAB)), ("integer", str(2**255)), ("short", "Error: chunk too short (00)")]
+    check(decoding.call_arguments, [(1, *parameter, *value) for parameter, value in zip(parameters, values)])
+    check(decoding.call_fields, [(1, False, None, address(0xAB), str(2**255))])
+
+
+# With a supply of 10^9, retail begins at 10 and whales at 10^6.
+JAN_30, JAN_31, FEB_1, FEB_2 = (date(2024, 1, 30) + timedelta(days) for days in range(4))
+HISTORY = [
+    transfer("2024-01-30", "mint", "a", 2_000_000),
+    transfer("2024-01-31", "a", "b", 50, caller="router"),
+    transfer("2024-02-02", "b", "a", 50),
+]
+FIGURES_OF_HISTORY = {
+    wallets.holding_spells: [("a", JAN_30, None, None, 2e6), ("b", JAN_31, FEB_2, 2, 50.0)],
+    wallets.negative_balance_audit: [("mint", JAN_30, -2e6, JAN_30, -2e6)],
+    wallets.top_peak_balances: [(1, "a", 2e6, JAN_30), (2, "b", 50.0, JAN_31), (3, "mint", -2e6, JAN_30)],
+    wallets.wallet_counterparties: [("mint", 1, 0, 0, 1), ("a", 1, 2, 1, 2), ("b", 1, 1, 1, 1)],
+    wallets.latest_wallet_state: [
+        ("mint", JAN_30, -2e6, -2e6, "Dust", "Out", "Just Joined"),
+        ("a", FEB_2, 50.0, 2e6, "Whale", "In", "Accumulating"),
+        ("b", FEB_2, -50.0, 0.0, "Dust", "Out", "Completely Sold"),
+    ],
+    wallets.wealth_class_transitions: [
+        *(("2024-01", "New", reached, 1, 1) for reached in ("Dust", "Retail", "Whale")),
+        *((month, "Whale", "Whale", 1, 1) for month in ("2024-01", "2024-02")),
+        ("2024-02", "Retail", "Dust", 1, 1),
+    ],
+    wallets.daily_holder_census: [
+        (JAN_30, 1, 0, 0, 1, 2),
+        *((day, 1, 1, 0, 1, 3) for day in (JAN_31, FEB_1)),
+        (FEB_2, 2, 0, 0, 1, 3),
+    ],
+    wallets.month_end_balances: [
+        *((month, "mint", -2e6, Decimal(-2_000_000), JAN_30) for month in ("2024-01", "2024-02")),
+        ("2024-01", "a", 1_999_950.0, Decimal(1_999_950), JAN_31),
+        ("2024-01", "b", 50.0, Decimal(50), JAN_31),
+        ("2024-02", "a", 2e6, Decimal(2_000_000), FEB_2),
+    ],
+    reports.rolling_activity: [(JAN_30, 2, 2, 2, 1), (JAN_31, 2, 3, 3, 2), (FEB_1, 0, 3, 3, 2), (FEB_2, 2, 3, 3, 3)],
+    reports.cohort_retention: [("2024-01", 0, 3, 3, 1.0), ("2024-01", 1, 2, 3, 2 / 3)],
+    reports.delegated_callers: [("router", 1, 1, 1, 50.0, JAN_31, JAN_31, 1.0)],
+    network.funding_roots: [("mint", None, "mint", 0), ("a", "mint", "mint", 1), ("b", "a", "mint", 2)],
+}
+
+
+@pytest.mark.parametrize("query", FIGURES_OF_HISTORY)
+def test_figures_of_one_short_history(check, query):
+    check(query, [("AAA", *row) for row in FIGURES_OF_HISTORY[query]], token_transfers=HISTORY)
+
+
+def test_holder_overlap(check):
+    other = [transfer("2024-01-01", "mint", holder, 100, token="BBB") for holder in "ab"]
+    tables = {"tokens": [token(), token("BBB")], "token_transfers": HISTORY + other}
+    check(wallets.holder_overlap, [("AAA", "BBB", 1, 2, 1, 0.5)], **tables)
 
 
 def test_ties_at_the_cut_go_by_address_with_null_last(extract):
