@@ -37,6 +37,8 @@ def spark():
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny jobs, which never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
