@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.scaling.joins import broadcast_if_small
@@ -33,6 +33,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
+def with_span_numbers(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Add ``span``, a number that the ranges of one document share if they overlap or touch, also through others."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = rows.withColumn("opens", F.coalesce(F.col(start) > reached, F.lit(True)))
+    return opened.withColumn("span", F.count_if("opens").over(in_order)).drop("opens")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """``materialize`` the rows and free the shuffle files behind them, which can be as large as the corpus."""
     settings = rows.sparkSession.conf

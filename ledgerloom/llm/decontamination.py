@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Batches, lists, map_batches, slices, structs
-from ledgerloom.llm.corpus import ROW_KEY, row_key, store, text_or_empty, with_copies
+from ledgerloom.llm.corpus import ROW_KEY, row_key, store, text_or_empty, with_copies, with_span_numbers
 from ledgerloom.llm.words import LETTERS_AND_DIGITS, Words, bounds_of, run_starts, runs
 from ledgerloom.scaling.joins import lookup
 
@@ -178,11 +178,8 @@ def _extended_hits(probes: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _merged_spans(hits: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*ROW_KEY).orderBy("first_word", "end_word", "item")
-    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = hits.withColumn("opens", F.coalesce(F.col("first_word") > reached, F.lit(True)))
-    numbered = opened.withColumn("span", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = numbered.groupBy(*ROW_KEY, "span").agg(
+    touching = with_span_numbers(hits, "first_word", "end_word").groupBy(*ROW_KEY, "span")
+    spans = touching.agg(
         F.expr("min(first_word) AS first_word"), F.expr("max(end_word) AS end_word"), F.expr("collect_set(item) items")
     )
     return spans.groupBy(*ROW_KEY).agg(
