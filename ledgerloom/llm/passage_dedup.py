@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import bind
 from ledgerloom.llm.batches import Batches, lists, map_batches, slices, structs
 from ledgerloom.llm.clustering import BlockSize, candidate_groups, verified_classes, with_class
-from ledgerloom.llm.corpus import ROW_KEY, row_key, store, stored_for_now, text_or_empty
+from ledgerloom.llm.corpus import ROW_KEY, row_key, store, stored_for_now, text_or_empty, with_span_numbers
 from ledgerloom.llm.similarity import Similarity, minhash_bands, tune_bands
 from ledgerloom.llm.words import Words, run_starts, runs
 from ledgerloom.scaling.graphs import union_all
@@ -36,6 +36,7 @@ _OUTLINE = (
     " paragraphs array<struct<start: int, end: int, digest: binary, size: bigint, keys: array<bigint>>>,"
     " stretches array<struct<start: int, end: int, anchor: bigint, content: bigint>>"
 )
+_SPANS_PER_LANE = 2000
 _SEPARATORS = bytes(range(0x21))
 
 
@@ -69,14 +70,15 @@ def repeated_spans(docs: DataFrame, rules: PassageRules = PassageRules(), block:
 
     groups = candidate_groups(nodes)
     candidates = nodes.join(groups, "node", "left_semi").select(*_SPAN, "node", "keys")
-    doubtful = stretches.where("NOT all_equal").select(*_SPAN, "anchor")
+    # A stretch that is not repeated whole may still share some of its runs with another that has its anchor.
+    doubtful = stretches.where("NOT is_later AND NOT all_equal").select(*_SPAN, "anchor", "lanes")
     excerpts = _excerpts(docs, candidates.unionByName(doubtful, allowMissingColumns=True))
 
     texts = excerpts.where("node IS NOT NULL").select("node", "keys", "text")
     classes = verified_classes(groups, texts, Similarity(rules.shingle_words, rules.threshold), block)
     found = [
         _later_paragraphs(paragraphs, nodes, classes),
-        stretches.where("all_equal AND owner > keeper"),
+        stretches.where("is_later"),
         _later_runs(excerpts.where("anchor IS NOT NULL"), rules.min_words),
     ]
     return store(_merged(union_all(spans.select(*_SPAN) for spans in found)))
@@ -143,11 +145,28 @@ def _later_paragraphs(paragraphs: DataFrame, nodes: DataFrame, classes: DataFram
 
 
 def _colliding_stretches(stretches: DataFrame) -> DataFrame:
-    """The stretches whose anchor occurs in several documents. Where they are ``all_equal``, no text need be read."""
-    anchors = stretches.groupBy("anchor").agg(F.expr("min(owner) AS keeper"), F.expr("max(owner) AS last"))
-    colliding = store(lookup(stretches, store(anchors.where("last > keeper").drop("last")), ["anchor"]))
-    kinds = colliding.groupBy("anchor").agg(F.expr("min(content) = max(content) AS all_equal"))
-    return store(lookup(colliding.drop("content"), store(kinds), ["anchor"]))
+    """The stretches whose anchor occurs in several documents, marked by ``_mark_later``, and if ``all_equal`` there."""
+    anchors = stretches.groupBy("anchor").agg(
+        F.expr("min(owner) < max(owner) AS is_shared"),
+        F.expr("min(content) = max(content) AS all_equal"),
+        F.expr(f"int(ceil(count(*) / {_SPANS_PER_LANE})) AS lanes"),
+    )
+    return _mark_later(lookup(stretches, store(anchors.where("is_shared").drop("is_shared")), ["anchor"]))
+
+
+def _mark_later(spans: DataFrame) -> DataFrame:
+    """Add ``is_later``: whether a document with a lower id has a span with the same anchor and content.
+
+    The spans of a frequent anchor are first compared within each of its ``lanes``, and only the winners meet.
+    """
+
+    def compared(rows: DataFrame, *lane: Column) -> DataFrame:
+        first = F.min("owner").over(Window.partitionBy("content", "anchor", *lane))
+        return rows.withColumn("is_later", F.col("owner") > first)
+
+    in_lanes = store(compared(spans, F.expr("pmod(version, lanes)")))
+    is_open = F.expr("lanes > 1 AND NOT is_later")
+    return in_lanes.where(~is_open).unionByName(compared(in_lanes.where(is_open)))
 
 
 def _later_runs(excerpts: DataFrame, min_words: int) -> DataFrame:
@@ -159,17 +178,15 @@ def _later_runs(excerpts: DataFrame, min_words: int) -> DataFrame:
             firsts = runs(words.bounds[:-1], words.counts - min_words + 1)
             texts = words.text_of(firsts)
             origins = (words.text_starts[:-1] - batch["start"].to_numpy())[texts]
-            yield {name: batch[name].take(texts) for name in (*ROW_KEY, "anchor")} | {
+            yield {name: batch[name].take(texts) for name in (*ROW_KEY, "anchor", "lanes")} | {
                 "content": words.span_hashes(firsts, firsts + min_words).view(np.int64),
                 "start": words.starts[firsts] - origins,
                 "end": words.ends[firsts + min_words - 1] - origins,
             }
 
-    columns = "owner bigint, version bigint, anchor bigint, content bigint, start int, end int"
-    hashed = map_batches(excerpts.select(*_SPAN, "anchor", "text"), hash_runs, columns)
-    equal = hashed.groupBy("anchor", "content").agg(F.expr("min(owner) AS keeper"), F.expr("max(owner) AS last"))
-    repeated = store(equal.where("last > keeper").drop("last"))
-    return lookup(hashed, repeated, ["anchor", "content"]).where("owner > keeper")
+    columns = "owner bigint, version bigint, anchor bigint, lanes int, content bigint, start int, end int"
+    hashed = map_batches(excerpts.select(*_SPAN, "anchor", "lanes", "text"), hash_runs, columns)
+    return _mark_later(hashed).where("is_later")
 
 
 def _excerpts(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -182,17 +199,15 @@ def _excerpts(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return F.transform("spans", with_text)
 
     details = F.struct(*(name for name in spans.columns if name not in ROW_KEY))
-    wanted = store(spans.groupBy(*ROW_KEY).agg(F.collect_list(details).alias("spans")))
-    texts = docs.select(*row_key(), "text").join(broadcast_if_small(wanted), ROW_KEY).dropDuplicates(ROW_KEY)
-    return store(texts.select(*ROW_KEY, F.inline(bind(F.col("text").cast("binary"), cut_out))))
+    wanted = broadcast_if_small(store(spans.select(*ROW_KEY).distinct()))
+    texts = docs.select(*row_key(), "text").join(wanted, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    together = texts.join(spans.groupBy(*ROW_KEY).agg(F.collect_list(details).alias("spans")), ROW_KEY)
+    return store(together.select(*ROW_KEY, F.inline(bind(F.col("text").cast("binary"), cut_out))))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-    numbered = opened.withColumn("span", F.count_if("opens").over(in_order))
-    return numbered.groupBy(*ROW_KEY, "span").agg(F.expr("min(start) start"), F.expr("max(end) end")).drop("span")
+    touching = with_span_numbers(spans, "start", "end").groupBy(*ROW_KEY, "span")
+    return touching.agg(F.expr("min(start) AS start"), F.expr("max(end) AS end")).drop("span")
 
 
 def _without(text: str, cuts: list[list[int]]) -> tuple[str, int, int]:
