@@ -157,7 +157,8 @@ def page_records(chunks: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id original_id", "page_id refers_to", "payload_bytes", "payload_digest")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    resolved = lookup(revisits, originals.distinct(), ["original_id"], "left")
+    revisited = store(originals.join(revisits.select("original_id").distinct(), "original_id", "left_semi").distinct())
+    resolved = lookup(revisits, revisited, ["original_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
