@@ -31,6 +31,8 @@ _SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n")
 
 # At the first guess, these shares of the clean texts may look as bad as a suspect word and as a toxic one.
 _SUSPECT_SHARE, _TOXIC_SHARE = 0.25, 0.001
+# A telling word has a chance of e^-15 to lie in toxic texts so often, and is 20 times as common there as elsewhere.
+_TELLING_SURPRISE, _TELLING_RATIO = 15, 20
 _TRAINING_PASSES = 4
 _HARD_WORDS_PER_PASS = 800
 _MOST_TOXIC_WORDS = 2000
@@ -116,7 +118,8 @@ def fit_toxicity(
         return ToxicityModel(KernelMachine(kernel, [], np.zeros(0), 0.0), np.zeros(2), -np.inf)
 
     margins, hard = sentences.suspicion(kernel), np.zeros(0, np.int64)
-    suspects, rejected = (sentences.standing_out(margins, share) for share in (_SUSPECT_SHARE, _TOXIC_SHARE))
+    telling = sentences.telling_words()
+    suspects, rejected = (telling | sentences.standing_out(margins, share) for share in (_SUSPECT_SHARE, _TOXIC_SHARE))
     for _ in range(_TRAINING_PASSES):
         toxic, repeats = sentences.toxic_words(margins, suspects, rejected)
         clean = np.setdiff1d(sentences.clean_words(margins), hard)
@@ -172,6 +175,12 @@ class _Sentences:
         breadth = kernel.project(self.vocabulary, np.ones_like(evidence))
         return kernel.project(self.vocabulary, evidence**2) / np.maximum(breadth, 1)
 
+    def telling_words(self) -> np.ndarray:
+        """Whether each word as a whole is far too common in toxic texts for chance, even if its parts are harmless."""
+        odds = self._toxic_texts.sum() / self.clean_texts.sum()
+        surprise = self._toxic_texts * np.log1p(1 / odds)
+        return (surprise > _TELLING_SURPRISE) & (self._toxic_texts > _TELLING_RATIO * odds * self.clean_texts)
+
     def standing_out(self, margins: np.ndarray, share: float) -> np.ndarray:
         """Whether each word's margin is above the highest in all but a share of the clean texts."""
         return margins > np.quantile(self._highest(margins)[~self.is_toxic], 1 - share)
