@@ -4,20 +4,28 @@ A join with a row for every n-gram of every document would shuffle many times th
 keys and sends each shard of the key space one compressed packet. The shard sums its packets and answers each with the
 totals in the same order. A key reaches its shard once for each block however frequent it is, and no table of counts
 is broadcast or collected.
+
+With very many shards, packets would shrink to single keys. Blocks then ask relays, each of which merges the packets of
+some blocks for a wide range of keys and asks on like a block. So the number of packets stays in proportion to the text.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import store
+from ledgerloom.llm.corpus import store, stored_for_now
 from ledgerloom.llm.words import bounds_of, run_starts
 
 QUESTIONS = "block bigint, shard bigint, keys binary, counts binary"
 
+_ANSWERS = "block bigint, shard bigint, totals binary"
+_MOST_PACKETS_FROM_ONE_BLOCK = 2**14
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal significance are put together, where most of them are alike."""
@@ -35,23 +43,52 @@ def unpack(packed: bytes) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
-def questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> list[dict]:
-    """A block's packets, from its distinct keys in ascending order and a row of counts for each."""
-    owners = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    firsts = run_starts(owners)
-    return [
-        {"block": block, "shard": shard, "keys": pack(own_keys), "counts": pack(own_counts)}
-        for shard, own_keys, own_counts in zip(
-            owners[firsts].tolist(), np.split(keys, firsts[1:]), np.split(counts, firsts[1:])
-        )
-    ]
+@dataclass(frozen=True)
+class Exchange:
+    """The route of the packets. Each step divides the ranges of keys by ``fan_out``; this one has ``shards``."""
+
+    fan_out: int
+    shards: int
+    further_steps: int
+
+    @classmethod
+    def between(cls, blocks: int) -> "Exchange":
+        """The shortest route on which every task gets about as many keys as one of that many full blocks has."""
+        steps = max(math.ceil(math.log(blocks, _MOST_PACKETS_FROM_ONE_BLOCK)), 1)
+        fan_out = math.ceil(blocks ** (1 / steps))
+        return cls(fan_out, fan_out, steps - 1)
+
+    def questions(self, block: int, keys: np.ndarray, counts: np.ndarray) -> list[dict]:
+        """A block's packets, from its distinct keys in ascending order and a row of counts for each."""
+        owners = (keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+        firsts = run_starts(owners)
+        return [
+            {"block": block, "shard": shard, "keys": pack(own_keys), "counts": pack(own_counts)}
+            for shard, own_keys, own_counts in zip(
+                owners[firsts].tolist(), np.split(keys, firsts[1:]), np.split(counts, firsts[1:])
+            )
+        ]
+
+    def with_answers(self, blocks: DataFrame, asked: DataFrame) -> DataFrame:
+        """Add to each block the ``answers`` to its questions, for ``totals`` to read."""
+        in_order = F.expr("sort_array(collect_list(struct(shard, totals))).totals AS answers")
+        return blocks.join(self._answers(asked).repartition("block").groupBy("block").agg(in_order), "block", "left")
+
+    def _answers(self, asked: DataFrame) -> DataFrame:
+        if not self.further_steps:
+            return store(asked.groupBy("shard").applyInArrow(_answer, _ANSWERS))
 
+        onward = Exchange(self.fan_out, self.shards * self.fan_out, self.further_steps - 1)
 
-def with_answers(blocks: DataFrame, asked: DataFrame) -> DataFrame:
-    """Add to each block the ``answers`` to its questions, for ``totals`` to read."""
-    answers = store(asked.groupBy("shard").applyInArrow(_answer, "block bigint, shard bigint, totals binary"))
-    in_order = F.expr("sort_array(collect_list(struct(shard, totals))).totals AS answers")
-    return blocks.join(answers.repartition("block").groupBy("block").agg(in_order), "block", "left")
+        def ask_on(packets: pa.Table) -> pa.Table:
+            merged = _Merged(packets)
+            return pa.Table.from_pylist(onward.questions(packets["relay"][0].as_py(), merged.keys, merged.counts))
+
+        relays = self.fan_out**self.further_steps
+        relay = F.expr(f"shard * {relays} + pmod(xxhash64(block), {relays})")
+        with stored_for_now(asked.withColumn("relay", relay)) as packets:
+            replies = onward._answers(packets.groupBy("relay").applyInArrow(ask_on, QUESTIONS))
+            return store(packets.groupBy("relay").cogroup(replies.groupBy("block")).applyInArrow(_pass_back, _ANSWERS))
 
 
 def totals(answers: Sequence[bytes] | None, shape: tuple[int, int]) -> np.ndarray:
@@ -59,16 +96,33 @@ def totals(answers: Sequence[bytes] | None, shape: tuple[int, int]) -> np.ndarra
     return np.concatenate([np.zeros(0, np.int64), *map(unpack, answers or [])]).reshape(shape)
 
 
+class _Merged:
+    """The distinct ``keys`` of some packets in ascending order, and their summed ``counts``."""
+
+    def __init__(self, packets: pa.Table):
+        self._senders = packets.select(["block", "shard"])
+        keys, counts = ([unpack(packet.as_py()) for packet in packets[column]] for column in ("keys", "counts"))
+        self._bounds = bounds_of([len(own) for own in keys])
+        keys = np.concatenate(keys).view(np.uint64)
+        self._order = np.argsort(keys, kind="stable")
+        firsts = run_starts(keys[self._order])
+        self._repeats = np.diff(firsts, append=len(keys))
+        self.keys = keys[self._order[firsts]]
+        self.counts = np.add.reduceat(np.concatenate(counts).reshape(len(keys), -1)[self._order], firsts)
+
+    def answers(self, counts: np.ndarray) -> pa.Table:
+        """For each packet, the given counts of its own keys."""
+        as_asked = np.empty((len(self._order), counts.shape[1]), np.int64)
+        as_asked[self._order] = np.repeat(counts, self._repeats, axis=0)
+        packed = [pack(own) for own in np.split(as_asked, self._bounds[1:-1])]
+        return self._senders.append_column("totals", pa.array(packed, pa.binary()))
+
+
 def _answer(packets: pa.Table) -> pa.Table:
-    def unpacked(column: str) -> Iterator[np.ndarray]:
-        return (unpack(packet.as_py()) for packet in packets[column])
-
-    keys = list(unpacked("keys"))
-    bounds = bounds_of([len(own) for own in keys])
-    keys = np.concatenate(keys)
-    order = np.argsort(keys, kind="stable")
-    firsts = run_starts(keys[order])
-    counts = np.concatenate(list(unpacked("counts"))).reshape(len(keys), -1)
-    counts[order] = np.repeat(np.add.reduceat(counts[order], firsts), np.diff(firsts, append=len(keys)), axis=0)
-    answers = pa.array([pack(own) for own in np.split(counts, bounds[1:-1])], pa.binary())
-    return packets.select(["block", "shard"]).append_column("totals", answers)
+    merged = _Merged(packets)
+    return merged.answers(merged.counts)
+
+
+def _pass_back(packets: pa.Table, replies: pa.Table) -> pa.Table:
+    merged = _Merged(packets)
+    return merged.answers(totals(replies.sort_by("shard")["totals"].to_pylist(), merged.counts.shape))

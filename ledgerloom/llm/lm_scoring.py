@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import counting
 from ledgerloom.llm.batches import Batches, map_batches, slices
 from ledgerloom.llm.corpus import store, stored_for_now, text_or_empty
-from ledgerloom.llm.counting import pack, unpack
+from ledgerloom.llm.counting import Exchange, pack, unpack
 from ledgerloom.llm.words import BETWEEN_SPACES, Words, bounds_of, runs, scramble
 
 # Sentence punctuation separates words. Other symbols stay in them, since they tell prose from junk.
@@ -59,20 +59,19 @@ def cross_entropy_difference(
 
     numbered = map_batches(texts, number_words, _BLOCK).withColumn("block", F.monotonically_increasing_id())
     with stored_for_now(numbered) as blocks:
-        # A shard gets about as many keys as a block has words.
-        shards = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) * 6 // block_bytes
-        blocks = _in_shared_vocabulary(blocks, model.min_count, shards)
+        exchange = Exchange.between(1 + (blocks.agg(F.sum("size")).first()[0] or 0) // block_bytes)
+        blocks = _in_shared_vocabulary(blocks, model.min_count, exchange)
     outcomes = round(blocks.agg(F.sum("known_words")).first()[0] or 0) + len([_END, _UNKNOWN])
 
     def count_ngrams(batches: Batches) -> Iterator[list[dict]]:
         for block in _blocks(batches):
-            yield _Ngrams(block, model.order).questions(shards)
+            yield _Ngrams(block, model.order).questions(exchange)
 
     def score_documents(batches: Batches) -> Iterator[dict]:
         for block in _blocks(batches):
             yield _Ngrams(block, model.order).scores(model.strength, outcomes)
 
-    answered = counting.with_answers(blocks, map_batches(blocks, count_ngrams, counting.QUESTIONS))
+    answered = exchange.with_answers(blocks, map_batches(blocks, count_ngrams, counting.QUESTIONS))
     return map_batches(answered, score_documents, _SCORES)
 
 
@@ -85,7 +84,7 @@ def _block_of(batch: pa.RecordBatch) -> dict:
         "lengths": pack(words.counts),
         "vocabulary": pack(vocabulary),
         "words": pack(numbers),
-        "size": len(numbers) + batch.num_rows,
+        "size": len(words.data),
     }
 
 
@@ -98,7 +97,7 @@ def _both_counts(numbers: np.ndarray, in_target: np.ndarray, size: int) -> np.nd
     return np.column_stack([np.bincount(numbers[in_target], minlength=size), np.bincount(numbers, minlength=size)])
 
 
-def _in_shared_vocabulary(blocks: DataFrame, min_count: int, shards: int) -> DataFrame:
+def _in_shared_vocabulary(blocks: DataFrame, min_count: int, exchange: Exchange) -> DataFrame:
     """Turn the words that are too rare in the target into the unknown word.
 
     ``known_words`` credits a block with its share of each known word's occurrences, so it sums to their number.
@@ -110,7 +109,7 @@ def _in_shared_vocabulary(blocks: DataFrame, min_count: int, shards: int) -> Dat
         return vocabulary, _both_counts(unpack(block["words"]), in_target, len(vocabulary))
 
     def count_words(batches: Batches) -> Iterator[list[dict]]:
-        return (counting.questions(block["block"], *own_counts(block), shards) for block in _blocks(batches))
+        return (exchange.questions(block["block"], *own_counts(block)) for block in _blocks(batches))
 
     def mark_unknown(batches: Batches) -> Iterator[list[dict]]:
         for block in _blocks(batches):
@@ -120,7 +119,7 @@ def _in_shared_vocabulary(blocks: DataFrame, min_count: int, shards: int) -> Dat
             share = float(np.sum(own[known, 1] / in_background[known]))
             yield [block | {"vocabulary": pack(np.where(known, vocabulary, _UNKNOWN)), "known_words": share}]
 
-    answered = counting.with_answers(blocks, map_batches(blocks, count_words, counting.QUESTIONS))
+    answered = exchange.with_answers(blocks, map_batches(blocks, count_words, counting.QUESTIONS))
     return store(map_batches(answered, mark_unknown, f"{_BLOCK}, block bigint, known_words double"))
 
 
@@ -149,13 +148,13 @@ class _Ngrams:
         self._keys = np.sort(np.concatenate([distinct for distinct, _ in numbered]))
         self._numbers = [np.searchsorted(self._keys, distinct)[numbers] for distinct, numbers in numbered]
 
-    def questions(self, shards: int) -> list[dict]:
+    def questions(self, exchange: Exchange) -> list[dict]:
         """The block's counts, addressed to the shards."""
         counts = sum(
             _both_counts(numbers, self._in_target[self._has(length)], len(self._keys))
             for length, numbers in enumerate(self._numbers)
         )
-        return counting.questions(self._block["block"], self._keys, counts, shards)
+        return exchange.questions(self._block["block"], self._keys, counts)
 
     def scores(self, strength: float, outcomes: int) -> dict:
         """The result columns for the block's documents."""

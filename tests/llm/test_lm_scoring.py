@@ -45,8 +45,9 @@ def assert_agrees(extract, rows, model=NgramModel(), **settings):
     return {row.doc_id: row.score for row in scored}
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 2**20), (2, 300), (3, 1000)])
-def test_scores_at_any_order_and_block_size(extract, order, block_bytes):
+@pytest.mark.parametrize("order, block_bytes, fan_out", [(1, 2**20, 99), (2, 300, 3), (3, 1000, 99)])
+def test_scores_at_any_order_and_block_size(extract, monkeypatch, order, block_bytes, fan_out):
+    monkeypatch.setattr(counting, "_MOST_PACKETS_FROM_ONE_BLOCK", fan_out)
     chance = random.Random(order)
     styles = {"wanted": "The cat sat on a mat", "other": "buy buy now a deal"}
     kinds = [chance.choice(list(styles)) for _ in range(40)]
