@@ -69,7 +69,7 @@ def repeated_spans(docs: DataFrame, rules: PassageRules = PassageRules(), block:
         paragraphs = store(paragraphs.select(*_SPAN, "digest"))
 
     groups = candidate_groups(nodes)
-    candidates = nodes.join(groups, "node", "left_semi").select(*_SPAN, "node", "keys")
+    candidates = nodes.join(broadcast_if_small(groups), "node", "left_semi").select(*_SPAN, "node", "keys")
     # A stretch that is not repeated whole may still share some of its runs with another that has its anchor.
     doubtful = stretches.where("NOT is_later AND NOT all_equal").select(*_SPAN, "anchor", "lanes")
     excerpts = _excerpts(docs, candidates.unionByName(doubtful, allowMissingColumns=True))
@@ -157,16 +157,14 @@ def _colliding_stretches(stretches: DataFrame) -> DataFrame:
 def _mark_later(spans: DataFrame) -> DataFrame:
     """Add ``is_later``: whether a document with a lower id has a span with the same anchor and content.
 
-    The spans of a frequent anchor are first compared within each of its ``lanes``, and only the winners meet.
+    Spans are compared within each of their anchor's ``lanes``. Only a frequent anchor has several to reconcile.
     """
-
-    def compared(rows: DataFrame, *lane: Column) -> DataFrame:
-        first = F.min("owner").over(Window.partitionBy("content", "anchor", *lane))
-        return rows.withColumn("is_later", F.col("owner") > first)
-
-    in_lanes = store(compared(spans, F.expr("pmod(version, lanes)")))
+    in_lane = Window.partitionBy("content", "anchor", F.expr("pmod(version, lanes)"))
+    marked = store(spans.withColumn("is_later", F.col("owner") > F.min("owner").over(in_lane)))
     is_open = F.expr("lanes > 1 AND NOT is_later")
-    return in_lanes.where(~is_open).unionByName(compared(in_lanes.where(is_open)))
+    keepers = store(marked.where(is_open).groupBy("content", "anchor").agg(F.expr("min(owner) AS keeper")))
+    winners = lookup(marked.where(is_open), keepers, ["content", "anchor"])
+    return marked.where(~is_open).unionByName(winners.withColumn("is_later", F.expr("owner > keeper")).drop("keeper"))
 
 
 def _later_runs(excerpts: DataFrame, min_words: int) -> DataFrame:
