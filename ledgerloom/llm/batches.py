@@ -21,10 +21,21 @@ SLICE_BYTES = 2**20
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the Python workers with this library, and give the session small Arrow batches unless it has chosen.
+
+    An executor holds several copies of each batch outside its heap, so Spark's 64 MB would cost it hundreds.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4_000_000)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors' Python workers, once for each application."""
     if spark.sparkContext in _supplied:
         return
@@ -42,7 +53,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[dict | list[dict]]], columns: str) -> DataFrame:
     """``mapInArrow`` for a task that yields each result as a dictionary of columns or as a list of rows."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -50,11 +61,18 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[dict | list[
         for result in task(batches):
             build = pa.RecordBatch.from_pydict if isinstance(result, dict) else pa.RecordBatch.from_pylist
             yield build(result, schema=arrow_schema)
+        release_memory()
 
     run.__name__ = task.__name__
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker serves many kinds of task, and its allocators cannot use each other's spare."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``size`` bytes of text. A longer text comes whole and alone."""
     for batch in batches:

@@ -20,7 +20,7 @@ from ledgerloom.scaling.joins import broadcast_if_small
 
 COLUMNS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import ship_library, slices
+from ledgerloom.llm.batches import prepare_workers, release_memory, slices
 from ledgerloom.llm.corpus import store, text_or_empty
 from ledgerloom.llm.string_kernel import FEATURE_BITS, KernelMachine, SubsequenceKernel
 from ledgerloom.llm.words import bounds_of, run_starts
@@ -37,7 +37,7 @@ _TRAINING_PASSES = 4
 _HARD_WORDS_PER_PASS = 800
 _MOST_TOXIC_WORDS = 2000
 _COST = 10.0
-_MOST_REMEMBERED = 500_000
+_MOST_REMEMBERED = 150_000
 
 
 def words_of(text: str) -> list[str]:
@@ -67,12 +67,13 @@ class ToxicityModel:
 
     def score_column(self, spark: SparkSession, column: str = "text") -> Column:
         """The score of a text column."""
-        ship_library(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             parts = slices(pa.record_batch({"text": texts}) for texts in columns)
-            return map(pa.array, self.scores(part["text"].to_pylist() for part in parts))
+            yield from map(pa.array, self.scores(part["text"].to_pylist() for part in parts))
+            release_memory()
 
         # This keeps Spark from evaluating the costly function again for each use of its result.
         return toxicity.asNondeterministic()(text_or_empty(column))
