@@ -40,7 +40,8 @@ def kept_by_brute_force(texts):
     ]
 
 
-def test_the_words_removed_are_those_of_brute_force(extract):
+def test_the_words_removed_are_those_of_brute_force(extract, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_SPANS_PER_LANE", 10)
     chance = random.Random(1)
 
     def piece():
