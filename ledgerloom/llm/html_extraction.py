@@ -66,8 +66,9 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """``(page_id, url, text)`` for every row: the blocks of the page's best region, one to a line.
 
     Character references are decoded and white space within a block becomes one space. Menus, adverts, forms, comments
-    and other furniture are left out even inside the region. Null, empty and wordless pages give the empty text. Pages
-    of any length are read whole. Null and repeated ids and urls pass through, and other columns are ignored.
+    and other furniture are left out even inside the region. Null and empty pages, and those with nothing but furniture,
+    give the empty text. Pages of any length are read whole. Null and repeated ids and urls pass through, other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Batches) -> Iterator[dict]:
@@ -110,7 +111,8 @@ def _weight(zone: str, feature: str, within: int = 0, total: int = 0) -> float:
 
 
 def _zones(tokens: Sequence[Token]) -> list[str]:
-    landmark = max((token.landmark for token in tokens if token.text.strip()), default=0)
+    """Each token's zone. An article of nothing but links is a teaser for another page, and marks nothing."""
+    landmark = max((token.landmark for token in tokens if token.landmark and token.is_prose), default=0)
     return [UNMARKED if not landmark else INSIDE if token.landmark >= landmark else OUTSIDE for token in tokens]
 
 

@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _CLOSING = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _UNPARSED}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Whichever comes first: the end of a form, or a sign that the form is wrapped around a whole page.
+_FORM_END_OR_PAGE = re.compile(r"</?form\b|(<(?:article|aside|h1|main|nav)[\s>]|__VIEWSTATE)|\Z", re.IGNORECASE)
 
 MAIN, ARTICLE = 1, 2
 
@@ -57,6 +59,11 @@ class Token(NamedTuple):
     text: str
     ends_block: bool
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether the token has words that are not a link's."""
+        return self.feature != "a" and bool(self.text.strip())
+
 
 class _Element(NamedTuple):
     name: str
@@ -70,8 +77,12 @@ class _Element(NamedTuple):
 def tokens_of(html: str) -> list[Token]:
     """The tokens of a page, in time proportional to its length however broken its markup is."""
     tokens = list(_scan(html, trust_names=True))
-    # Some sites wrap everything in a form, or in an element named like furniture.
-    return tokens if any(token.text.strip() for token in tokens) else list(_scan(html, trust_names=False))
+    if any(token.is_prose or token.landmark and token.feature != "<furniture>" for token in tokens):
+        return tokens
+    # Some sites wrap everything in an element named like furniture. An article or a title within gives that away.
+    unwrapped = list(_scan(html, trust_names=False))
+    is_wrapped = any(token.is_prose and (token.landmark or token.feature == "h1") for token in unwrapped)
+    return unwrapped if is_wrapped else tokens
 
 
 def _scan(html: str, trust_names: bool) -> Iterator[Token]:
@@ -102,6 +113,8 @@ def _scan(html: str, trust_names: bool) -> Iterator[Token]:
         elif name in _CLOSING:
             at = at if attributes.endswith("/") else _CLOSING[name].search(html, at).end()
             continue
+        elif name == "form" and not inner.landmark and _FORM_END_OR_PAGE.search(html, at)[1]:
+            continue
         else:
             while name in _BLOCKS and (stack[-1].block in ("p", "head") or stack[-1].block in _ENDS.get(name, ())):
                 close(stack[-1].block)
@@ -126,9 +139,9 @@ def _opened(parent: _Element, name: str, attributes: str, trust_names: bool) ->
     is_furniture = (
         parent.is_furniture
         or is_hidden
-        or (name in _FURNITURE and (trust_names or name != "form"))
+        or name in _FURNITURE
         or (name == "header" and not parent.landmark)
-        or (is_named_furniture and trust_names and name not in ("html", "body", "main"))
+        or (is_named_furniture and (trust_names or parent.landmark > 0) and name not in ("html", "body", "main"))
     )
     return _Element(
         name,

@@ -30,6 +30,13 @@ CASES = {
     ),
     f"<body class='has-sidebar'><form><div class='with-nav'><p>{BODY}</p></div><aside>no</aside></form>": BODY,
     f"<div>{MENU}</div><div><h1>T</h1><p><b>{BODY}<br><p>End.</p></div><div>All rights kept.</div>": f"T\n{BODY}\nEnd.",
+    f"<nav>{MENU}</nav><div class=ad>{BODY}</div><article><h1></h1></article><footer>Legal</footer>": "",
+    f"<div class=cookie-notice><p>{BODY}</div><form><p>Sign up</p><input></form><div id=sidebar>More</div>": "",
+    f"<a href=#top>Skip</a><div class=content-sidebar-wrap><article><p>{BODY}<div class=ad>Buy</div><p>End.": (
+        f"{BODY}\nEnd."
+    ),
+    f"Welcome<form id=page><nav>{MENU}</nav><article><p>{BODY}</article></form>": BODY,
+    f"<main><div><h1>T</h1><p>{BODY}</p></div></main><article><a href=/next>Another story</a></article>": f"T\n{BODY}",
     "just words": "just words",
     f"<p>&#{'9' * 5000};": "�",
     "<div><script>never closed": "",
@@ -41,7 +48,7 @@ def test_pages_of_many_shapes(html):
     assert main_text(html, {}) == CASES[html]
 
 
-@pytest.mark.parametrize("fragment", ["<div>", "</p>", "<b>", "<a b='", "<!--", "<", "<li><b>", "<p a=b "])
+@pytest.mark.parametrize("fragment", ["<div>", "</p>", "<b>", "<a b='", "<!--", "<", "<li><b>", "<p a=b ", "<form>"])
 def test_broken_markup_takes_linear_time(fragment):
     assert main_text("word " + fragment * 50_000, {}).startswith("word")
 
