@@ -44,6 +44,8 @@ _FIELDS = {
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LONGEST_HEAD = 2**20
 _BATCH_BYTES = 2**22
 _READ_COLUMNS = (
@@ -171,7 +173,9 @@ def _uuid_of(name: Column) -> Column:
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     parts = urlsplit(uri)
-    return (fs.LocalFileSystem(), unquote(parts.path)) if parts.scheme == "file" else fs.FileSystem.from_uri(uri)
+    if parts.scheme == "file":
+        return fs.LocalFileSystem(), unquote(parts.path)
+    return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(parts.scheme, parts.scheme) + uri[len(parts.scheme) :])
 
 
 def _write_records(rows: Iterable[dict], stream: BinaryIO, level: int) -> int:

@@ -4,6 +4,7 @@ import gzip
 import re
 from base64 import b32encode
 from hashlib import sha1, sha256
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -84,6 +85,12 @@ def test_missing_chunks_are_refused(extract, tmp_path):
     assert not list(tmp_path.glob("out/*.warc.gz"))
 
 
+@pytest.mark.parametrize("scheme, in_arrow", [("s3a", "s3"), ("s3", "s3"), ("hdfs", "hdfs"), ("gs", "gs")])
+def test_remote_folders_are_opened_under_the_scheme_that_arrow_knows(monkeypatch, scheme, in_arrow):
+    monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=str)))
+    assert warc._locate(f"{scheme}://store/archives") == f"{in_arrow}://store/archives"
+
+
 def test_an_empty_table(spark, extract, tmp_path):
     warc.write_archives(warc.page_chunks(pages(extract, [])), str(tmp_path / "out"))
     assert warc.page_records(warc.read_chunks(spark, str(tmp_path / "out"))).collect() == []
