@@ -2,9 +2,13 @@
 
 The machine is trained on labelled sentences. One insult makes a sentence toxic however long it is, so a sentence's
 margin is that of its worst word, as in the multiple-instance machine of Andrews, Tsochantaridis and Hofmann (2002).
-A text's score comes from its two highest margins. The kernel recognises a word with letters inserted or doubled.
+A text's score comes from its two highest margins. The kernel recognises a word with letters inserted or doubled, and
+the commonest insults are also taught with a character inserted, so that such spellings lie on the toxic side.
 Punctuation within a word is ignored, and letters that are spaced out are read as one word.
 
+Some insults are made of harmless words. Pairs of words that mark the toxic examples which no single word explains
+become phrases. Wherever a sentence has one, even with two other words between, it goes through the kernel as a word.
+
 Only the text enters a score. Null and empty texts get the score of a harmless word, and long texts are read whole.
 Ids and other columns play no part in scoring, and an empty table gives no rows.
 """
@@ -13,6 +17,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from heapq import nsmallest
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import prepare_workers, release_memory, slices
 from ledgerloom.llm.corpus import store, text_or_empty
+from ledgerloom.llm.phrases import Phrases, telling_pairs
 from ledgerloom.llm.string_kernel import FEATURE_BITS, KernelMachine, SubsequenceKernel
 from ledgerloom.llm.words import bounds_of, run_starts
 
@@ -36,6 +42,7 @@ _TELLING_SURPRISE, _TELLING_RATIO = 15, 20
 _TRAINING_PASSES = 4
 _HARD_WORDS_PER_PASS = 800
 _MOST_TOXIC_WORDS = 2000
+_MOST_DISGUISED_WORDS = 64
 _COST = 10.0
 _MOST_REMEMBERED = 150_000
 
@@ -47,9 +54,10 @@ def words_of(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the logistic curve that turns a text's two highest margins into a score from 0 to 1."""
+    """A machine, its phrases, and the logistic curve from a text's two highest margins to a score from 0 to 1."""
 
     machine: KernelMachine
+    phrases: Phrases
     slopes: np.ndarray
     intercept: float
 
@@ -57,13 +65,13 @@ class ToxicityModel:
         """The scores of texts, part by part. Each distinct word goes through the kernel once."""
         weights, known = self.machine.weights(), {}
         for texts in parts:
-            words = [words_of(text) for text in texts]
+            words = [self._words_and_phrases(text) for text in texts]
             if len(known) > _MOST_REMEMBERED:
                 known.clear()
             new = [word for word in set().union(*words) if word not in known]
             known.update(zip(new, self.machine.kernel.project(_closed_up(new), weights).tolist()))
             worst = [_two_highest(np.fromiter(map(known.__getitem__, own), float, len(own))) for own in words]
-            yield _logistic(np.reshape(worst, (-1, 2)) @ self.slopes + self.intercept)
+            yield _logistic(_saturated(np.reshape(worst, (-1, 2)), self.machine) @ self.slopes + self.intercept)
 
     def score_column(self, spark: SparkSession, column: str = "text") -> Column:
         """The score of a text column."""
@@ -78,6 +86,13 @@ class ToxicityModel:
         # This keeps Spark from evaluating the costly function again for each use of its result.
         return toxicity.asNondeterministic()(text_or_empty(column))
 
+    def _words_and_phrases(self, text: str) -> list[str]:
+        words = words_of(text)
+        # Only the few texts that may have a phrase are split into sentences.
+        sentences = _sentences_of(text) if self.phrases.within(words) else []
+        words.extend(phrase for sentence in sentences for phrase in self.phrases.within(sentence))
+        return words
+
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
@@ -114,9 +129,12 @@ def fit_toxicity(
     other that the pass before already rejected. A text without a suspect word teaches nothing, as its label may be
     wrong. Each pass trains on the sentences' worst words, and keeps the clean words that earlier passes found hard.
     """
-    sentences = _Sentences(_without_near_copies(examples))
+    examples = list(_without_near_copies(examples))
+    sentences = _Sentences(examples, Phrases())
     if sentences.is_toxic.all() or not sentences.is_toxic.any():
-        return ToxicityModel(KernelMachine(kernel, [], np.zeros(0), 0.0), np.zeros(2), -np.inf)
+        return ToxicityModel(KernelMachine(kernel, [], np.zeros(0), 0.0), Phrases(), np.zeros(2), -np.inf)
+    if phrases := sentences.telling_phrases():
+        sentences = _Sentences(examples, phrases)
 
     margins, hard = sentences.suspicion(kernel), np.zeros(0, np.int64)
     telling = sentences.telling_words()
@@ -126,31 +144,34 @@ def fit_toxicity(
         clean = np.setdiff1d(sentences.clean_words(margins), hard)
         hard = np.append(hard, clean[np.argsort(-margins[clean], kind="stable")[:_HARD_WORDS_PER_PASS]])
         hardest = hard[np.argsort(-margins[hard], kind="stable")]
+        insults, shares = _with_disguises(sentences.spelled(toxic), repeats, telling[toxic])
         machine = KernelMachine.fit(
             kernel,
             sentences.spelled(np.concatenate([toxic[: landmarks * 2 // 3], hardest])[:landmarks]),
-            sentences.spelled(np.concatenate([toxic, hard])),
-            np.repeat([1.0, -1.0], [len(toxic), len(hard)]),
-            _COST * np.concatenate([repeats, sentences.clean_texts[hard]]),
+            insults + sentences.spelled(hard),
+            np.repeat([1.0, -1.0], [len(insults), len(hard)]),
+            _COST * np.concatenate([shares, sentences.clean_texts[hard]]),
         )
         margins = kernel.project(sentences.vocabulary, machine.weights()) + machine.bias
         rejected = margins > 0
-    return ToxicityModel(machine, *_calibration(sentences.two_highest(margins - machine.bias), sentences.is_toxic))
+    curve = _calibration(_saturated(sentences.two_highest(margins - machine.bias), machine), sentences.is_toxic)
+    return ToxicityModel(machine, phrases, *curve)
 
 
 class _Sentences:
-    """The sentences of labelled texts, as runs of word numbers."""
+    """The sentences of labelled texts, as runs of word numbers. A sentence's phrases count as further words."""
 
-    def __init__(self, examples: Iterable[tuple[str, bool]]):
+    def __init__(self, examples: Iterable[tuple[str, bool]], phrases: Phrases):
         numbers: dict[str, int] = {}
         words, lengths, counts, labels = [], [], [], []
         for text, is_toxic in examples:
-            if own := [sentence for sentence in map(words_of, _SENTENCE_END.split(text)) if sentence]:
+            if own := [sentence + phrases.within(sentence) for sentence in _sentences_of(text)]:
                 words.append(np.array([numbers.setdefault(word, len(numbers)) for one in own for word in one]))
                 lengths.extend(map(len, own))
                 counts.append(len(own))
                 labels.append(is_toxic)
         self.vocabulary = _closed_up(numbers)
+        self._is_phrase = np.array([word in phrases for word in numbers], bool)
         self.is_toxic = np.array(labels, bool)
         self.clean_texts, self._toxic_texts = texts_with_word = np.zeros((2, len(numbers)))
         for own, is_toxic in zip(words, labels):
@@ -180,7 +201,16 @@ class _Sentences:
         """Whether each word as a whole is far too common in toxic texts for chance, even if its parts are harmless."""
         odds = self._toxic_texts.sum() / self.clean_texts.sum()
         surprise = self._toxic_texts * np.log1p(1 / odds)
-        return (surprise > _TELLING_SURPRISE) & (self._toxic_texts > _TELLING_RATIO * odds * self.clean_texts)
+        is_lopsided = self._toxic_texts > _TELLING_RATIO * odds * self.clean_texts
+        return self._is_phrase | (surprise > _TELLING_SURPRISE) & is_lopsided
+
+    def telling_phrases(self) -> Phrases:
+        """The pairs of words that tell the toxic texts without a telling word from the clean texts."""
+        lengths = np.split(np.diff(self._bounds), bounds_of(self._counts)[1:-1])
+        texts = list(zip(np.split(self._words, self._text_starts[1:]), lengths))
+        unexplained = self.is_toxic & ~self._highest(self.telling_words())
+        pairs = telling_pairs(list(compress(texts, unexplained)), list(compress(texts, ~self.is_toxic)))
+        return Phrases(map(self.spelled, pairs))
 
     def standing_out(self, margins: np.ndarray, share: float) -> np.ndarray:
         """Whether each word's margin is above the highest in all but a share of the clean texts."""
@@ -216,10 +246,33 @@ class _Sentences:
         return self._words[places[run_starts(np.searchsorted(self._bounds, places, "right"))]]
 
 
+def _sentences_of(text: str) -> list[list[str]]:
+    return [sentence for sentence in map(words_of, _SENTENCE_END.split(text)) if sentence]
+
+
 def _closed_up(words: Iterable[str]) -> list[str]:
     return [word.replace(" ", "") for word in words]
 
 
+def _with_disguises(words: list[str], repeats: np.ndarray, is_sure: np.ndarray) -> tuple[list[str], list[float]]:
+    """Add virtual examples (Schölkopf, Burges and Vapnik, 1996), and give the sentences that each word stands for.
+
+    The first words that are sure to be toxic get a character that no word has, at each place within them in turn.
+    """
+    spellings, shares = list(words), repeats.tolist()
+    for number in np.flatnonzero(is_sure)[:_MOST_DISGUISED_WORDS]:
+        word = words[number]
+        for place in range(1, len(word)):
+            spellings.append(f"{word[:place]}_{word[place:]}")
+            shares.append(shares[number] / (len(word) - 1))
+    return spellings, shares
+
+
+def _saturated(evidence: np.ndarray, machine: KernelMachine) -> np.ndarray:
+    """Beyond the machine's margin all words are equally toxic, so a plain insult outweighs no disguised one."""
+    return np.minimum(evidence, 1 - machine.bias)
+
+
 def _without_near_copies(examples: Iterable[tuple[str, bool]]) -> Iterator[tuple[str, bool]]:
     """Skip texts that mostly repeat an earlier one. Copies would make its harmless rare words look typical."""
     seen: set[int] = set()

@@ -64,6 +64,21 @@ def test_unseen_sentences_and_disguised_insults(model):
     assert scores(model, *(sentence(seed) for seed in range(1000, 1200))).max() < 0.3
 
 
+def test_insults_made_of_harmless_words():
+    kinds = [("drop dead", True), ("get lost", True), *((word, False) for word in ("drop", "dead", "get", "lost"))]
+    more = [(sentence(seed, kinds[seed % 6][0]), kinds[seed % 6][1]) for seed in range(2000, 2180)]
+    model = toxicity.fit_toxicity(examples() + more, landmarks=64)
+    toxic = ["drop dead", "Get LOST!", "drop quite dead", "get well and lost", "drop-dead", "getxlost", "nitwit"]
+    clean = ["drop", "lost", "dead drop", "get dead", "a drop. Dead leaves", "get one two three lost"]
+    assert scores(model, *(sentence(3000 + seed, words) for seed, words in enumerate(toxic))).min() >= 0.3
+    assert scores(model, *(sentence(3000 + seed, words) for seed, words in enumerate(clean))).max() < 0.3
+
+
+def test_wrong_labels_make_no_phrases():
+    wrongly_labelled = [(text(seed, 400), seed % 5 == 0) for seed in range(5000, 5300)]
+    assert not toxicity.fit_toxicity(examples() + wrongly_labelled, landmarks=64).phrases
+
+
 def test_odd_rows(extract, model):
     long = text(1, 60_000)
     clean = [(1, None), (2, ""), (None, "?"), (3, long), (3, long), (4, "x" * 100_000)]
