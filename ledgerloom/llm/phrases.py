@@ -32,9 +32,13 @@ class Phrases:
         first, _, second = phrase.partition(" ")
         return second in self._seconds.get(first, ())
 
+    def may_begin_in(self, words: Sequence[str]) -> bool:
+        """Whether any of the words is the first of a phrase."""
+        return bool(self._seconds) and not self._seconds.keys().isdisjoint(words)
+
     def within(self, words: Sequence[str]) -> list[str]:
         """Each occurrence of a phrase, as its two words with a space between."""
-        if not self or self._seconds.keys().isdisjoint(words):
+        if not self.may_begin_in(words):
             return []
         return [
             f"{first} {second}"

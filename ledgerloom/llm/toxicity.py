@@ -13,7 +13,6 @@ Only the text enters a score. Null and empty texts get the score of a harmless w
 Ids and other columns play no part in scoring, and an empty table gives no rows.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from heapq import nsmallest
@@ -27,14 +26,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import prepare_workers, release_memory, slices
 from ledgerloom.llm.corpus import store, text_or_empty
+from ledgerloom.llm.margins import WorstWords, closed_up, sentences_of, two_highest
 from ledgerloom.llm.phrases import Phrases, telling_pairs
 from ledgerloom.llm.string_kernel import FEATURE_BITS, KernelMachine, SubsequenceKernel
 from ledgerloom.llm.words import bounds_of, run_starts
 
-_SYMBOLS = re.compile(r"[^\w\s]+")
-_WORD = re.compile(r"(?:\S ){2,15}\S(?!\S)|\S{1,32}")
-_SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n")
-
 # At the first guess, these shares of the clean texts may look as bad as a suspect word and as a toxic one.
 _SUSPECT_SHARE, _TOXIC_SHARE = 0.25, 0.001
 # A telling word has a chance of e^-15 to lie in toxic texts so often, and is 20 times as common there as elsewhere.
@@ -44,12 +40,6 @@ _HARD_WORDS_PER_PASS = 800
 _MOST_TOXIC_WORDS = 2000
 _MOST_DISGUISED_WORDS = 64
 _COST = 10.0
-_MOST_REMEMBERED = 150_000
-
-
-def words_of(text: str) -> list[str]:
-    """The words that the kernel compares. A very long one counts as several."""
-    return _WORD.findall(_SYMBOLS.sub("", text.lower().replace("_", "")))
 
 
 @dataclass(frozen=True)
@@ -62,16 +52,10 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, parts: Iterable[Sequence[str]]) -> Iterator[np.ndarray]:
-        """The scores of texts, part by part. Each distinct word goes through the kernel once."""
-        weights, known = self.machine.weights(), {}
+        """The scores of texts, part by part."""
+        worst = WorstWords(self.machine, self.phrases)
         for texts in parts:
-            words = [self._words_and_phrases(text) for text in texts]
-            if len(known) > _MOST_REMEMBERED:
-                known.clear()
-            new = [word for word in set().union(*words) if word not in known]
-            known.update(zip(new, self.machine.kernel.project(_closed_up(new), weights).tolist()))
-            worst = [_two_highest(np.fromiter(map(known.__getitem__, own), float, len(own))) for own in words]
-            yield _logistic(_saturated(np.reshape(worst, (-1, 2)), self.machine) @ self.slopes + self.intercept)
+            yield _logistic(_saturated(worst.of(texts), self.machine) @ self.slopes + self.intercept)
 
     def score_column(self, spark: SparkSession, column: str = "text") -> Column:
         """The score of a text column."""
@@ -86,13 +70,6 @@ class ToxicityModel:
         # This keeps Spark from evaluating the costly function again for each use of its result.
         return toxicity.asNondeterministic()(text_or_empty(column))
 
-    def _words_and_phrases(self, text: str) -> list[str]:
-        words = words_of(text)
-        # Only the few texts that may have a phrase are split into sentences.
-        sentences = _sentences_of(text) if self.phrases.within(words) else []
-        words.extend(phrase for sentence in sentences for phrase in self.phrases.within(sentence))
-        return words
-
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
@@ -165,12 +142,12 @@ class _Sentences:
         numbers: dict[str, int] = {}
         words, lengths, counts, labels = [], [], [], []
         for text, is_toxic in examples:
-            if own := [sentence + phrases.within(sentence) for sentence in _sentences_of(text)]:
+            if own := [sentence + phrases.within(sentence) for sentence in sentences_of(text)]:
                 words.append(np.array([numbers.setdefault(word, len(numbers)) for one in own for word in one]))
                 lengths.extend(map(len, own))
                 counts.append(len(own))
                 labels.append(is_toxic)
-        self.vocabulary = _closed_up(numbers)
+        self.vocabulary = closed_up(numbers)
         self._is_phrase = np.array([word in phrases for word in numbers], bool)
         self.is_toxic = np.array(labels, bool)
         self.clean_texts, self._toxic_texts = texts_with_word = np.zeros((2, len(numbers)))
@@ -234,7 +211,7 @@ class _Sentences:
 
     def two_highest(self, values: np.ndarray) -> np.ndarray:
         """The two highest values among the words of each text."""
-        return np.array([_two_highest(own) for own in np.split(values[self._words], self._text_starts[1:])])
+        return two_highest(values[self._words], np.diff(self._text_starts, append=len(self._words)))
 
     def _highest(self, margins: np.ndarray) -> np.ndarray:
         return np.maximum.reduceat(margins[self._words], self._text_starts)
@@ -246,14 +223,6 @@ class _Sentences:
         return self._words[places[run_starts(np.searchsorted(self._bounds, places, "right"))]]
 
 
-def _sentences_of(text: str) -> list[list[str]]:
-    return [sentence for sentence in map(words_of, _SENTENCE_END.split(text)) if sentence]
-
-
-def _closed_up(words: Iterable[str]) -> list[str]:
-    return [word.replace(" ", "") for word in words]
-
-
 def _with_disguises(words: list[str], repeats: np.ndarray, is_sure: np.ndarray) -> tuple[list[str], list[float]]:
     """Add virtual examples (Schölkopf, Burges and Vapnik, 1996), and give the sentences that each word stands for.
 
@@ -284,11 +253,6 @@ def _without_near_copies(examples: Iterable[tuple[str, bool]]) -> Iterator[tuple
         seen.update(marks)
 
 
-def _two_highest(values: np.ndarray) -> np.ndarray:
-    """Missing words, and words that count against toxicity, count as zero."""
-    return np.sort(np.append(values[values > 0], [0, 0]))[-2:]
-
-
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 

@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgerloom.llm import toxicity
+from ledgerloom.llm import margins, toxicity
+from ledgerloom.llm.phrases import Phrases
 from ledgerloom.llm.string_kernel import SubsequenceKernel
 from tests.llm.texts import documents, prose, text
 
@@ -64,6 +65,28 @@ def test_unseen_sentences_and_disguised_insults(model):
     assert scores(model, *(sentence(seed) for seed in range(1000, 1200))).max() < 0.3
 
 
+def test_a_character_may_be_inserted_anywhere(model):
+    disguised = [insult[:at] + "q" + insult[at:] for insult in INSULTS for at in range(1, len(insult))]
+    assert scores(model, *(sentence(1000 + seed, insult) for seed, insult in enumerate(disguised))).min() >= 0.3
+
+
+@pytest.mark.parametrize("slots", [4, 2**12])
+def test_remembered_pieces_give_the_margins_of_reading_each_text_alone(model, monkeypatch, slots):
+    monkeypatch.setattr(margins, "_SLOTS", slots)
+    machine, phrases, chance = model.machine, Phrases([("nit", "wit")]), random.Random(2)
+    parts = [*INSULTS, "Nit ", "wit ", "n i t ", "d i m b", "É", "x" * 33, *"a.—_\n\u00a0\x00\x1c", *" " * 8]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(600)]
+
+    def read_alone(content):
+        found = [phrase for words in margins.sentences_of(content) for phrase in phrases.within(words)]
+        words = margins.closed_up(margins.words_of(content) + found)
+        return sorted([0, 0, *machine.kernel.project(words, weights)])[-2:]
+
+    worst, weights = margins.WorstWords(machine, phrases), machine.weights()
+    found = np.vstack([worst.of(part) for part in ([], texts[:1], texts[1:300], texts[300:])])
+    assert found == pytest.approx(np.array(list(map(read_alone, texts))), abs=1e-5)
+
+
 def test_insults_made_of_harmless_words():
     kinds = [("drop dead", True), ("get lost", True), *((word, False) for word in ("drop", "dead", "get", "lost"))]
     more = [(sentence(seed, kinds[seed % 6][0]), kinds[seed % 6][1]) for seed in range(2000, 2180)]
