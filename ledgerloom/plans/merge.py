@@ -13,7 +13,8 @@ from ledgerloom.plans.process import decoded_transfers, export_transfers
 from ledgerloom.plans.profile import profile
 from ledgerloom.plans.report import report
 from ledgerloom.scaling.actions import run_together
-from ledgerloom.scaling.joins import lookup, narrowed_to
+from ledgerloom.scaling.joins import lookup, narrowed_to, without_keys
+from ledgerloom.scaling.packing import packed, unpacked
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize, scratch_space
 from ledgerloom.sources.tables import Table
@@ -31,7 +32,8 @@ def merge_bronze(
 ) -> None:
     """Decode the lake's bronze and apply its transfers as corrections, for a silver with history that bronze lacks."""
     with scratch_space(lake.spark):
-        apply_corrections(materialize(decoded_transfers(lake.bronze.read(symbols), tokens, names)), tokens, lake)
+        corrected = materialize(decoded_transfers(lake.bronze.read(symbols), tokens, names), dense=True)
+        apply_corrections(corrected, tokens, lake)
 
 
 def apply_corrections(corrected: DataFrame, tokens: DataFrame, lake: Lake) -> None:
@@ -69,16 +71,18 @@ def merge_transfers(new: DataFrame, lake: Lake) -> DataFrame:
 
     gaining = set(table.partitions_of(new))
     stored_keys = with_merge_key(table.read(_symbols(gaining))).select(*MERGE_KEY, "month")
-    outdated = materialize(lookup(stored_keys, new_keys, MERGE_KEY, "left_semi").distinct())
+    found = lookup(packed(stored_keys), packed(new_keys), MERGE_KEY, "left_semi")
+    outdated = materialize(unpacked(found.distinct()))
     matched = outdated.select(*MERGE_KEY).distinct()
     losing = set(table.partitions_of(outdated))
 
     def still_valid(partitions: set[Row]) -> DataFrame:
-        return lookup(with_merge_key(table.read_partitions(partitions)), matched, MERGE_KEY, "left_anti")
+        stored = with_merge_key(table.read_partitions(partitions))
+        return without_keys(stored, matched, MERGE_KEY).drop("hash_key")
 
     if gaining:
         emptied = losing - gaining - set(table.partitions_of(still_valid(losing - gaining)))
-        table.rewrite(still_valid(gaining | losing).unionByName(new))
+        table.rewrite(still_valid(gaining | losing).unionByName(table.grouped(new)))
         for partition in emptied:
             table.truncate(partition)
 

@@ -48,13 +48,13 @@ def correction_propagation(spark: SparkSession, folder: str) -> DataFrame:
     transfers, tokens = _transfers_and_tokens(spark, folder)
     corrected, *_ = run_together(
         spark,
-        lambda: materialize(decoded_transfers(inputs.bronze(), tokens)),
+        lambda: materialize(decoded_transfers(inputs.bronze(), tokens), dense=True),
         lambda: lake.transfers.append(inputs.transfers()),
         lambda: export_transfers(transfers, lake),
         lambda: publish_report(transfers, lake),
         lambda: publish_profiles(transfers, tokens, lake),
     )
-    before = materialize(lake.ledger.read())
+    before = materialize(lake.ledger.read().select(*ledger.WALLET_DAY, "balance_raw", "action_class"), dense=True)
     apply_corrections(corrected, tokens, lake)
     return ledger.ledger_differences(before, lake.ledger.read())
 

@@ -1,6 +1,9 @@
 """Jobs that change stored tables in place: corrections, restated ledgers and compaction."""
 
+import gzip
+import json
 import random
+import re
 
 import pytest
 
@@ -10,7 +13,7 @@ from ledgerloom.plans import merge
 from ledgerloom.plans.compaction import compact, file_counts
 from ledgerloom.plans.profile import profile
 from ledgerloom.sources.tables import Table
-from tests.building import call, configured, data_files, token, transfer
+from tests.building import address, call, configured, data_files, executed_plans, token, transfer
 from tests.comparing import assert_same_rows
 
 
@@ -46,6 +49,34 @@ def test_a_transfer_that_moves_to_another_month_counts_only_there(extract, lake)
     assert data_files(f"{lake.ledger.path}/token=BBB") == untouched
 
 
+def test_a_large_correction_shuffles_only_the_new_transfers_and_compresses_what_it_writes(spark, extract, lake):
+    stored = [transfer("2024-01-01", address(1), address(2), amount) for amount in range(1, 201)]
+    moved = transfer("2024-01-02", address(1), "Not hex", 7, tx_hash=stored[0]["tx_hash"])
+    extract.write(tokens=[token()], token_transfers=stored)
+    lake.transfers.append(extract.transfers())
+    corrected = extract.table(schemas.SILVER_TRANSFERS, [moved])
+
+    large = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.ledgerloom.plainExportBytes": "1000"}
+    with configured(spark, large):
+        plans = executed_plans(spark, lambda: merge.apply_corrections(corrected, extract.tokens(), lake))
+    (shuffling,) = (plan for plan in plans if re.search(r"\) Exchange\nInput .*block_hash#", plan))
+    assert re.search(r"Arguments: .*/_staging/", shuffling)
+    assert all(path.name.endswith(".zstd.parquet") for path in data_files(lake.transfers.path))
+
+    texts = (gzip.decompress(path.read_bytes()) for path in data_files(lake.transfers_json.path))
+    exported = [json.loads(line) for text in texts for line in text.splitlines()]
+    assert_same_rows(
+        [(row["tx_hash"], row["to_addr"], row["amount_raw"]) for row in exported],
+        [(row["tx_hash"], row["to_addr"], str(row["amount_raw"])) for row in (moved, *stored[1:])],
+    )
+    assert lake.transfers_json.read().count() == 200
+    balances = [(address(1), -20_099.0), (address(1), -20_106.0), (address(2), 20_099.0), ("Not hex", 7.0)]
+    for table in (lake.ledger, lake.top_balance_histories):
+        assert_same_rows(table.read().select("address", "balance").collect(), balances)
+    for table in (lake.wallet_stats, lake.top_holders, lake.top_active_addresses):
+        assert sorted(row.address for row in table.read().collect()) == [address(1), address(2), "Not hex"]
+
+
 def test_compaction_keeps_every_row_also_across_a_stop(extract, lake, monkeypatch):
     load = extract.table(schemas.BRONZE, [call(), call(month=None)])
     for rows in (load, load, load, extract.table(schemas.BRONZE, [call(token="BBB")])):
