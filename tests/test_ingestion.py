@@ -120,6 +120,15 @@ def test_blocks_behind_the_cursors_are_dropped_before_any_shuffle(spark, extract
     assert plan.index("exists(ranges") < re.search(r"\(\d+\) Exchange\nInput .*block#", plan).start()
 
 
+def test_a_catch_up_never_broadcasts_the_counts_of_waiting_blocks(spark, extract, lake):
+    blocks = [5_000 * number for number in range(1, 5)]
+    extract.write(tokens=[token()], raw_transactions=[call(block) for block in blocks])
+    plans = executed_plans(spark, lambda: ingest.ingest(extract, lake, TWO_ROWS, catch_up=True))
+    broadcasts = [columns for plan in plans for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan)]
+    assert broadcasts and not any("blocks#" in columns for columns in broadcasts)
+    assert [block for _, block in loaded(lake)] == blocks
+
+
 def test_a_long_catch_up_scans_the_feed_twice_and_logs_every_run(spark, extract, lake):
     feed = [*(call(block) for block in range(1, 11)), call(11, function_name=APPROVE), call(12, is_error="1")]
     extract.write(tokens=[token(), token("idle")], raw_transactions=feed)
